@@ -9,6 +9,7 @@ uses a different threshold, so a small vectorised helper formats the values.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 
 import pandas as pd
@@ -16,6 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tidepool.session import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
+
 
 def java_double_text(x: float) -> str | None:
     """Shortest round-trip text of ``x`` in plain or ``E`` notation."""

@@ -105,15 +105,17 @@ def prefix_max(df: DataFrame, value: str | Column, order_by: Sequence[str], out:
 
 
 def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str | Column,
-                      out: str, bucket: Column) -> DataFrame:
+                      out: str, bucket: Column, first_of: dict[str, str] | None = None) -> DataFrame:
     """Add ``out``: per key, the sum of ``value`` over rows up to and including each row.
 
     ``bucket`` must not decrease along ``order_by`` (for example
     ``line_no div 1_000_000`` or a :func:`range_bucketed` column).  Each
     window partition holds one key's rows of one bucket, so a key with a
     third of all rows is still spread over many tasks.  Keys compare
-    null-safely.
+    null-safely.  ``first_of`` maps output names to columns whose value at
+    the key's first row (in order) is attached to every row of the key.
     """
+    first_of = dict(first_of or {})
     value_col = F.col(value) if isinstance(value, str) else value
     tagged = df.withColumn(_BUCKET, bucket).withColumn("_scan_value", value_col)
     in_bucket = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_by)
@@ -121,12 +123,18 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     whole_bucket = Window.partitionBy(*keys, _BUCKET)
     local = (tagged.withColumn("_scan_local", F.sum("_scan_value").over(in_bucket))
              .withColumn("_scan_total", F.sum("_scan_value").over(whole_bucket)))
+    first_in_bucket = [F.min_by(src, F.struct(*order_by)).alias(f"_scan_first_{i}")
+                       for i, src in enumerate(first_of.values())]
     # One row per key and bucket, grouped where the rows already sit.
-    totals = local.groupBy(*keys, _BUCKET).agg(F.first("_scan_total").alias("_scan_total"))
+    totals = local.groupBy(*keys, _BUCKET).agg(F.first("_scan_total").alias("_scan_total"), *first_in_bucket)
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     prior = totals.select(*[F.col(k).alias(f"_scan_key_{i}") for i, k in enumerate(keys)],
                           F.col(_BUCKET).alias("_scan_prior_bucket"),
-                          F.sum("_scan_total").over(earlier).alias("_scan_prior"))
+                          F.sum("_scan_total").over(earlier).alias("_scan_prior"),
+                          *[F.first(f"_scan_first_{i}").over(whole_key).alias(name)
+                            for i, name in enumerate(first_of)])
     cond = [local[k].eqNullSafe(prior[f"_scan_key_{i}"]) for i, k in enumerate(keys)]
     cond.append(local[_BUCKET] == prior["_scan_prior_bucket"])
     joined = local.join(prior, cond, "inner")

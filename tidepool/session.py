@@ -6,9 +6,19 @@ import os
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
+def ship_with_tasks(module) -> None:
+    """Serialise a module's functions by value when they are sent to Python workers.
+
+    Modules holding Python code that runs inside tasks register themselves,
+    so the workers need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(module)
+
+
 def build_session(master: str = "local[*]", app_name: str = "tidepool",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job assumes.
