@@ -113,3 +113,75 @@ def hourly_top_items_by_sales(spark: SparkSession, data_dir: str, n: int = 3) ->
     totals = timed.groupBy("window_start_ms", "item").agg(F.sum("price").cast("bigint").alias("price"))
     ranked = top_n(totals, ["window_start_ms"], [F.col("price").desc(), F.col("item").asc()], n)
     return ranked.select(F.timestamp_millis("window_start_ms").alias("window_start"), "rank", "item", "price")
+
+
+# Sales restated in DuckDB SQL over a table named sale_msgs: one row per message.
+PARSED_SALES_SQL = r"""
+SELECT msg_offset, arrival_ts, value->>'$.item' AS item,
+       CASE WHEN json_type(value, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 THEN TRY_CAST(trunc(TRY_CAST(value->>'$.price' AS DOUBLE)) AS INTEGER)
+            WHEN json_type(value, '$.price') = 'VARCHAR' AND regexp_full_match(value->>'$.price', '[0-9]+')
+                 THEN TRY_CAST(value->>'$.price' AS INTEGER) END AS price,
+       CASE WHEN json_type(value, '$.biz_time') IN ('BIGINT', 'UBIGINT')
+                 THEN TRY_CAST(value->>'$.biz_time' AS BIGINT)
+            WHEN json_type(value, '$.biz_time') = 'VARCHAR' AND regexp_full_match(value->>'$.biz_time', '[0-9]+')
+                 THEN TRY_CAST(value->>'$.biz_time' AS BIGINT) END AS biz_time
+FROM (SELECT DISTINCT msg_offset, arrival_ts, value FROM sale_msgs WHERE value IS NOT NULL) m
+WHERE TRY(json_valid(value)) AND TRY(json_type(value)) = 'OBJECT'
+"""
+
+
+def _on_time_sql(size_ms: int, delay_ms: int, cut: bool) -> str:
+    ev = "(biz_time // 1000) * 1000" if cut else "biz_time"
+    return f"""
+WITH t AS (SELECT *, {ev} AS ev FROM ({PARSED_SALES_SQL}) s WHERE biz_time IS NOT NULL),
+w AS (SELECT *, max(ev) OVER (ORDER BY arrival_ts, msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay_ms} AS wm,
+             ev - (ev % {size_ms}) AS ws FROM t)
+SELECT *, coalesce(ws + {size_ms} - 1 <= wm, false) AS late FROM w
+"""
+
+
+MINUTE_ITEM_SALES_SQL = (
+    "SELECT item, sum(price) AS price, make_timestamp(ws * 1000) AS window_start FROM ("
+    + _on_time_sql(60_000, 5_000, True) + ") x WHERE NOT late GROUP BY item, ws")
+
+TEN_SECOND_ITEM_SALES_SQL = (
+    "SELECT item, sum(price) AS price, "
+    "strftime(make_timestamp(first(biz_time ORDER BY arrival_ts, msg_offset) * 1000), '%Y-%m-%d %H:%M') AS biz_time, "
+    "make_timestamp(ws * 1000) AS window_start FROM ("
+    + _on_time_sql(10_000, 5_000, True) + ") x WHERE NOT late GROUP BY item, ws")
+
+SALE_MINUTE_LABELS_SQL = (
+    "SELECT msg_offset, strftime(make_timestamp(biz_time * 1000), '%Y-%m-%d %H:%M') AS minute_label FROM ("
+    + PARSED_SALES_SQL + ") s WHERE biz_time IS NOT NULL")
+
+_FIVE_SECOND_SQL = _on_time_sql(5_000, 2_000, False).replace(
+    "WHERE biz_time IS NOT NULL", "WHERE biz_time IS NOT NULL AND item IS NOT NULL AND price IS NOT NULL")
+
+SALE_WINDOW_SUMS_ON_TIME_SQL = (
+    "SELECT item, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, "
+    "sum(price) AS price_sum, count(*) AS sales FROM (" + _FIVE_SECOND_SQL + ") x WHERE NOT late GROUP BY item, ws")
+
+SALE_LATE_ROWS_SQL = (
+    "SELECT msg_offset, item, price, biz_time, make_timestamp(ws * 1000) AS window_start FROM ("
+    + _FIVE_SECOND_SQL + ") x WHERE late")
+
+_PAIRS_SQL = (
+    "SELECT item, (rn - 1) // 2 + 1 AS pair_no, sum(price) AS s FROM ("
+    "SELECT item, price, row_number() OVER (PARTITION BY item ORDER BY arrival_ts, msg_offset) AS rn FROM ("
+    + PARSED_SALES_SQL + ") p WHERE item IS NOT NULL AND price IS NOT NULL) r "
+    "GROUP BY item, pair_no HAVING count(*) = 2")
+
+SALE_COUNT_WINDOW_AVG_SQL = "SELECT item, pair_no, s / 2.0 AS avg_price FROM (" + _PAIRS_SQL + ") q"
+
+SALE_COUNT_WINDOW_AVG_INT_SQL = (
+    "SELECT item, pair_no, CAST(trunc(s / 2.0) AS BIGINT) AS avg_price FROM (" + _PAIRS_SQL + ") q")
+
+HOURLY_TOP_ITEMS_BY_SALES_SQL = (
+    "SELECT make_timestamp(ws * 1000) AS window_start, CAST(rk AS INTEGER) AS rank, item, price FROM ("
+    "SELECT ws, item, price, row_number() OVER (PARTITION BY ws ORDER BY price DESC, item) AS rk FROM ("
+    "SELECT ev - ev % 3600000 AS ws, item, sum(price) AS price FROM ("
+    "SELECT item, price, (biz_time // 1000) * 1000 AS ev FROM (" + PARSED_SALES_SQL + ") s "
+    "WHERE item IS NOT NULL AND price IS NOT NULL AND biz_time IS NOT NULL) t GROUP BY 1, 2) g) r "
+    "WHERE rk <= 3")

@@ -98,3 +98,36 @@ def daily_domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic and number of lines per (day, domain)."""
     return traffic(spark, data_dir).groupBy("time", "domain").agg(
         F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines"))
+
+
+# Kept access-log lines restated in DuckDB SQL over a table named traffic_lines.
+PARSED_TRAFFIC_SQL = r"""
+WITH p AS (
+  SELECT line_no,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+  FROM traffic_lines),
+k AS (
+  SELECT line_no,
+         regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+         regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+         regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
+  FROM p WHERE len(parts) = 3)
+SELECT line_no, CAST(f1 AS BIGINT) AS time, f2 AS domain, CAST(f3 AS DOUBLE) AS traffic FROM k
+"""
+
+TRAFFIC_RUNNING_TOTALS_SQL = (
+    "SELECT line_no, domain, first_value(time) OVER (PARTITION BY domain ORDER BY line_no) AS first_time, "
+    "sum(traffic) OVER (PARTITION BY domain ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS traffic_total FROM (" + PARSED_TRAFFIC_SQL + ") t")
+
+TRAFFIC_TOTALS_SQL = "SELECT domain, sum(traffic) AS traffic FROM (" + PARSED_TRAFFIC_SQL + ") t GROUP BY domain"
+
+TRAFFIC_PARTITION_ROUTING_SQL = (
+    "SELECT line_no, domain, traffic, CASE WHEN domain = 'cdn-a.example' THEN 0 "
+    "WHEN domain = 'cdn-b.example' THEN 1 ELSE 2 END AS partition FROM (" + PARSED_TRAFFIC_SQL + ") t")
+
+DAILY_DOMAIN_TRAFFIC_SQL = (
+    "SELECT time, domain, sum(traffic) AS traffic, count(*) AS lines FROM ("
+    + PARSED_TRAFFIC_SQL + ") t GROUP BY time, domain")
