@@ -21,3 +21,17 @@ def bid_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("price").cast("decimal(20,2)").alias("price_total"), F.count(F.lit(1)).alias("bids"))
     return grouped.select("item", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "price_total", "bids")
+
+
+# Bids restated in DuckDB SQL over a table named bid_msgs.
+STRICT_BIDS_SQL = """
+SELECT DISTINCT msg_offset, strptime(value->>'$.bidtime', '%Y-%m-%d %H:%M:%S') AS bidtime,
+       CAST(value->>'$.price' AS DECIMAL(10, 2)) AS price, value->>'$.item' AS item
+FROM bid_msgs
+"""
+
+BID_WINDOW_TOTALS_SQL = (
+    "SELECT item, make_timestamp((epoch_us(bidtime) // 600000000) * 600000000) AS window_start, "
+    "make_timestamp((epoch_us(bidtime) // 600000000) * 600000000 + 600000000) AS window_end, "
+    "sum(price) AS price_total, count(*) AS bids FROM (" + STRICT_BIDS_SQL + ") b "
+    "WHERE bidtime IS NOT NULL GROUP BY 1, 2, 3")

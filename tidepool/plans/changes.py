@@ -36,3 +36,35 @@ def members_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of the members table after applying its change log."""
     changes = changes_of(change_msgs(spark, data_dir), "members", "member_id", "bigint")
     return current_state(changes, "member_id", MEMBERS_COLUMNS)
+
+
+# Change-log results restated in DuckDB SQL over a table named change_msgs.
+def _current_state_sql(table: str, key: str, key_type: str, columns: dict[str, str]) -> str:
+    picks = ", ".join(f"TRY_CAST(after->>'$.{c}' AS {t}) AS {c}" for c, t in columns.items() if c != key)
+    return f"""
+WITH e AS (SELECT DISTINCT msg_offset, msg_key, value FROM change_msgs WHERE value IS NOT NULL),
+g AS (SELECT TRY_CAST(coalesce(value->>'$.after.{key}', value->>'$.before.{key}', msg_key->>'$.{key}')
+                      AS {key_type}) AS {key},
+             value->>'$.op' AS op, value->'$.after' AS after, value->>'$.source.file' AS f,
+             TRY_CAST(value->>'$.source.pos' AS BIGINT) AS pos, TRY_CAST(value->>'$.source.row' AS BIGINT) AS rw,
+             msg_offset
+      FROM e WHERE value->>'$.source.table' = '{table}'),
+l AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY f DESC NULLS LAST, pos DESC NULLS LAST,
+                                   rw DESC NULLS LAST, msg_offset DESC) AS rk FROM g)
+SELECT {key}, {picks} FROM l WHERE rk = 1 AND op <> 'd'
+"""
+
+
+GOODS_CURRENT_STATE_SQL = _current_state_sql(
+    "goods", "goods_id", "VARCHAR", {"goods_id": "VARCHAR", "name": "VARCHAR", "price": "INTEGER",
+                                     "stock": "INTEGER", "descr": "VARCHAR"})
+
+MEMBERS_CURRENT_STATE_SQL = _current_state_sql(
+    "members", "member_id", "BIGINT", {"member_id": "BIGINT", "level": "INTEGER", "city": "VARCHAR",
+                                       "nick": "VARCHAR"})
+
+CDC_ENVELOPE_STREAM_SQL = """
+SELECT DISTINCT msg_offset, value FROM change_msgs
+WHERE value IS NOT NULL AND value->>'$.source.db' IN ('shopdb')
+  AND (value->>'$.source.db' || '.' || (value->>'$.source.table')) IN ('shopdb.goods')
+"""

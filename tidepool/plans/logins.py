@@ -33,3 +33,24 @@ def consecutive_failures(logins: DataFrame, within: int = WITHIN_SECONDS) -> Dat
 def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches of two consecutive failed logins of an account within three seconds."""
     return consecutive_failures(on_time_logins(load(spark, data_dir, "login_lines")))
+
+
+# Consecutive failed logins restated in DuckDB SQL over a table named login_lines.
+CONSECUTIVE_LOGIN_FAILURES_SQL = r"""
+WITH p AS (
+  SELECT line_no,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+  FROM login_lines),
+q AS (SELECT line_no, parts[1] AS id, parts[3] AS state,
+             regexp_replace(parts[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS dt
+      FROM p WHERE len(parts) >= 4),
+r AS (SELECT line_no, id, state, CAST(dt AS BIGINT) AS date FROM q WHERE regexp_full_match(dt, '[+-]?[0-9]+')),
+w AS (SELECT *, max(date) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM r),
+k AS (SELECT * FROM w WHERE NOT coalesce(date <= mx - 5, false)),
+l AS (SELECT *, lag(date) OVER s AS pd, lag(line_no) OVER s AS pl, lag(state) OVER s AS ps
+      FROM k WINDOW s AS (PARTITION BY id ORDER BY date, line_no))
+SELECT id, pd AS first_date, date AS second_date, pl AS first_line_no, line_no AS second_line_no
+FROM l WHERE state = 'failure' AND ps = 'failure' AND date - pd < 3
+"""

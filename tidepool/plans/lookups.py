@@ -22,3 +22,7 @@ def jdbc_table_read(spark: SparkSession, data_dir: str, url: str | None = None,
     append(load(spark, data_dir, "ip_ranges"), url, table)
     rows = read_partitioned(spark, url, table, "range_id", num_partitions)
     return rows.select("range_id", "ip_from", "ip_to", "province", "city")
+
+
+# The stored table read back holds exactly the rows of ip_ranges.
+STORED_RANGES_SQL = "SELECT range_id, ip_from, ip_to, province, city FROM ip_ranges"

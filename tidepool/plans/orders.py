@@ -97,3 +97,55 @@ def order_json_publish(spark: SparkSession, data_dir: str, topic: str = ORDER_TO
         wide, topic, "uid", "order_id",
         F.date_format("add_time", "yyyy-MM-dd HH:mm:ss").alias("add_time"),
         "name", "goods_id", "price", "num")
+
+
+# Orders and lines restated in DuckDB SQL over tables named order_msgs and order_detail_msgs.
+PARSED_ORDERS_SQL = r"""
+SELECT msg_offset AS order_offset, value->>'$.uid' AS uid, value->>'$.order_id' AS order_id,
+       make_timestamp((add_time // 1000) * 1000 * 1000) AS order_ts
+FROM (SELECT msg_offset, value,
+             CASE WHEN json_type(value, '$.add_time') IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(value->>'$.add_time' AS BIGINT)
+                  WHEN json_type(value, '$.add_time') = 'VARCHAR' AND regexp_full_match(value->>'$.add_time', '[0-9]+')
+                       THEN TRY_CAST(value->>'$.add_time' AS BIGINT) END AS add_time
+      FROM (SELECT DISTINCT msg_offset, value FROM order_msgs WHERE value IS NOT NULL) m
+      WHERE TRY(json_valid(value)) AND TRY(json_type(value)) = 'OBJECT') o
+WHERE value->>'$.order_id' IS NOT NULL AND add_time IS NOT NULL
+"""
+
+PARSED_DETAILS_SQL = r"""
+SELECT msg_offset AS detail_offset, arrival_ts AS detail_ts, value->>'$.order_id' AS order_id,
+       value->>'$.goods_id' AS goods_id, value->>'$.name' AS name,
+       CASE WHEN json_type(value, '$.prince') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(value->>'$.prince' AS DOUBLE) END AS price,
+       CASE WHEN json_type(value, '$.num') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(value->>'$.num' AS INTEGER) END AS num
+FROM (SELECT DISTINCT msg_offset, arrival_ts, value FROM order_detail_msgs WHERE value IS NOT NULL) m
+WHERE TRY(json_valid(value)) AND TRY(json_type(value)) = 'OBJECT'
+"""
+
+_PAIRS_SQL = (
+    "SELECT o.order_offset, d.detail_offset, o.uid, o.order_id, o.order_ts, d.detail_ts, d.name, d.goods_id, "
+    "d.price, d.num FROM (" + PARSED_ORDERS_SQL + ") o LEFT JOIN (" + PARSED_DETAILS_SQL + ") d "
+    "ON o.order_id = d.order_id AND d.detail_ts BETWEEN o.order_ts - INTERVAL 10 MINUTE "
+    "AND o.order_ts + INTERVAL 10 MINUTE")
+
+ORDER_DETAIL_INTERVAL_JOIN_SQL = (
+    "SELECT order_offset, detail_offset, uid, order_id, order_ts AS add_time, name, goods_id, price, num FROM ("
+    + _PAIRS_SQL + ") p")
+
+ORDER_WIDE_UPSERT_SQL = (
+    "SELECT uid, order_id, order_ts AS add_time, name, goods_id, price, num FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY detail_offset IS NOT NULL DESC, "
+    "detail_ts DESC NULLS LAST, detail_offset DESC NULLS LAST, order_offset DESC) AS rk FROM ("
+    + _PAIRS_SQL + ") p) r WHERE rk = 1")
+
+ORDERS_WITHOUT_DETAILS_SQL = (
+    "SELECT order_offset, uid, order_id, order_ts AS add_time FROM (" + _PAIRS_SQL + ") p "
+    "WHERE detail_offset IS NULL")
+
+ORDER_REVENUE_PER_MINUTE_SQL = (
+    "SELECT time_bucket(INTERVAL 1 MINUTE, order_ts) AS window_start, count(*) AS orders, "
+    "sum(matched) AS matched_orders, coalesce(sum(revenue), 0.0) AS revenue FROM ("
+    "SELECT order_offset, order_ts, max(CASE WHEN detail_offset IS NULL THEN 0 ELSE 1 END) AS matched, "
+    "sum(price * num) AS revenue FROM (" + _PAIRS_SQL + ") p GROUP BY order_offset, order_ts) o GROUP BY 1")

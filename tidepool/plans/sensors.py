@@ -67,3 +67,45 @@ def sensor_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = sensors(spark, data_dir).groupBy(F.window("arrival_ts", "5 seconds").alias("w"))
     return grouped.agg(F.max("temperature").alias("max_temperature")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "max_temperature")
+
+
+# Accepted sensor readings restated in DuckDB SQL over a table named sensor_lines.
+PARSED_SENSORS_SQL = r"""
+WITH p AS (
+  SELECT line_no, arrival_ts,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+  FROM sensor_lines),
+k AS (
+  SELECT line_no, arrival_ts,
+         regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id,
+         regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_text,
+         TRY_CAST(regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) AS temperature
+  FROM p WHERE len(parts) = 3)
+SELECT line_no, arrival_ts, id, CAST(ts_text AS BIGINT) AS timestamp, temperature FROM k
+WHERE regexp_full_match(ts_text, '[+-]?[0-9]+') AND temperature IS NOT NULL AND isfinite(temperature)
+"""
+
+SENSOR_TABLE_SQL = "SELECT line_no, id, timestamp, temperature FROM (" + PARSED_SENSORS_SQL + ") s"
+
+
+def _window_sql(seconds: int) -> str:
+    return f"make_timestamp((epoch_us(arrival_ts) // {seconds * 1_000_000}) * {seconds * 1_000_000})"
+
+
+SENSOR_PROC_WINDOW_SUMS_SQL = (
+    f"SELECT id, {_window_sql(5)} AS window_start, sum(temperature) AS temperature_sum, count(*) AS readings "
+    "FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1, 2")
+
+SENSOR_PROC_WINDOW_COUNTS_SQL = (
+    f"SELECT id, {_window_sql(10)} AS window_start, count(*) AS readings "
+    "FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1, 2")
+
+GLOBAL_PROC_WINDOW_SUMS_SQL = (
+    f"SELECT {_window_sql(5)} AS window_start, count(*) AS readings, sum(temperature) AS temperature_sum "
+    "FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1")
+
+SENSOR_WINDOW_MAX_SQL = (
+    f"SELECT {_window_sql(5)} AS window_start, {_window_sql(5)} + INTERVAL 5 SECOND AS window_end, "
+    "max(temperature) AS max_temperature FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1")

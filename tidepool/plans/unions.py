@@ -23,3 +23,14 @@ def co_map_union(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = load(spark, data_dir, "word_lines")
     numbers = sales(spark, data_dir).where(F.col("price").isNotNull())
     return co_map(texts, numbers)
+
+
+# The merged stream restated in DuckDB SQL over tables word_lines and sale_msgs.
+def _co_map_sql() -> str:
+    from tidepool.plans.sales import PARSED_SALES_SQL
+    return ("SELECT 'text' AS source, line_no AS ref, upper(line) AS value FROM word_lines UNION ALL "
+            "SELECT 'number' AS source, msg_offset AS ref, CAST(CAST(price AS BIGINT) * 10 AS VARCHAR) AS value "
+            "FROM (" + PARSED_SALES_SQL + ") s WHERE price IS NOT NULL")
+
+
+CO_MAP_UNION_SQL = _co_map_sql()

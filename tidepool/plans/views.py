@@ -119,3 +119,56 @@ def leader_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = N
     target = out_dir or fresh_dir(spark, "leader_lines")
     write_lines(leader_lines(url_running_leader(spark, data_dir)), target)
     return read_lines(spark, target)
+
+
+# Click-stream results restated in DuckDB SQL over a table named page_views.
+_SLIDING_PAIRS_SQL = """
+WITH v AS (SELECT seq, url, ts,
+                  max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
+           FROM page_views WHERE ts IS NOT NULL AND url IS NOT NULL),
+p AS (SELECT url, ts - (ts % 5000) - s AS ws, wm FROM v, (VALUES (0), (5000)) AS t(s))
+SELECT url, ws, ws + 10000 AS we FROM p WHERE NOT coalesce(ws + 10000 - 1 <= wm, false)
+"""
+
+URL_VIEW_COUNTS_SLIDING_SQL = (
+    "SELECT url, count(*) AS views, ws AS window_start, we AS window_end FROM ("
+    + _SLIDING_PAIRS_SQL + ") p GROUP BY url, ws, we")
+
+URL_TOP_N_SQL = (
+    "SELECT ws AS window_start, we AS window_end, CAST(rk AS INTEGER) AS rank, url, views FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY ws ORDER BY views DESC, url) AS rk FROM ("
+    "SELECT url, ws, we, count(*) AS views FROM (" + _SLIDING_PAIRS_SQL + ") p GROUP BY url, ws, we) c) r "
+    "WHERE rk <= 3")
+
+VIEW_WATERMARK_TRACE_SQL = """
+SELECT seq, user_name, url, ts, wm AS watermark, coalesce(ts <= wm, false) AS behind
+FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5001 AS wm
+      FROM page_views WHERE ts IS NOT NULL) v
+"""
+
+VIEW_LATENESS_BY_HOUR_SQL = """
+SELECT make_timestamp(ws * 1000) AS window_start, count(*) AS views,
+       count(*) FILTER (WHERE coalesce(ws + 3600000 - 1 <= wm, false)) AS late_views
+FROM (SELECT ts - ts % 3600000 AS ws,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000 AS wm
+      FROM page_views WHERE ts IS NOT NULL) v
+GROUP BY ws
+"""
+
+VIEW_TIMERS_SQL = """
+SELECT user_name, 'arrival' AS kind, date_trunc('millisecond', arrival_ts) AS at FROM page_views
+UNION ALL
+SELECT DISTINCT user_name, 'timer' AS kind, date_trunc('millisecond', arrival_ts) + INTERVAL 10 SECOND AS at
+FROM page_views
+"""
+
+URL_RUNNING_LEADER_SQL = """
+WITH c AS (SELECT seq, url, count(*) OVER (PARTITION BY url ORDER BY seq) AS n
+           FROM page_views WHERE url IS NOT NULL),
+l AS (SELECT seq, max({'n': n, 'seq': seq, 'url': url}) OVER (ORDER BY seq) AS best FROM c)
+SELECT seq, best.url AS leader_url, best.n AS leader_views FROM l
+"""
+
+LEADER_FILE_SINK_SQL = (
+    "SELECT '(' || leader_url || ',' || CAST(leader_views AS VARCHAR) || ')' AS line FROM ("
+    + URL_RUNNING_LEADER_SQL + ") l")

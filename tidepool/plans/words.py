@@ -68,3 +68,32 @@ def drop_nn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines passed through except those exactly equal to ``NN``."""
     lines = word_lines(spark, data_dir)
     return lines.where(~F.col("line").eqNullSafe(F.lit(NN_MARKER))).select("line_no", "line")
+
+
+# Word results restated in DuckDB SQL over a table named word_lines.
+def _tokens_sql(sep: str, source: str = "line") -> str:
+    return f"""
+SELECT line_no, unnest(parts) AS word, generate_subscripts(parts, 1) AS pos FROM (
+  SELECT line_no,
+         CASE WHEN {source} = '' THEN ['']
+              WHEN regexp_replace({source}, '{sep}+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace({source}, '{sep}+$', ''), '{sep}') END AS parts
+  FROM word_lines) s
+"""
+
+
+BATCH_WORD_COUNT_COMMA_SQL = (
+    "SELECT word, count(*) AS count FROM (" + _tokens_sql(",") + ") t WHERE word <> '' GROUP BY word")
+
+BATCH_WORD_COUNT_SPACE_SQL = "SELECT word, count(*) AS count FROM (" + _tokens_sql(" ") + ") t GROUP BY word"
+
+RUNNING_WORD_COUNT_SQL = (
+    "SELECT line_no, CAST(pos AS INTEGER) AS pos, word, "
+    "count(*) OVER (PARTITION BY word ORDER BY line_no, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS count FROM (" + _tokens_sql(",") + ") t WHERE word <> ''")
+
+CHECKPOINTED_WORD_COUNT_SQL = (
+    "SELECT word, count(*) AS count FROM (" + _tokens_sql(",", "lower(line)").replace(
+        "FROM word_lines", "FROM word_lines WHERE NOT contains(line, 'NN')") + ") t GROUP BY word")
+
+DROP_NN_LINES_SQL = "SELECT line_no, line FROM word_lines WHERE line IS DISTINCT FROM 'NN'"
