@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(value: Column | str) -> Column:
-    """The message as a variant when it is a JSON object, else null."""
+def parse(value: Column | str) -> Column:
+    """The message as a variant (any JSON value), null when it is not JSON."""
     value = F.col(value) if isinstance(value, str) else value
-    v = F.try_parse_json(value)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.try_parse_json(value)
+
+
+def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object (false for null)."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def _path(name: str) -> str:

@@ -4,6 +4,11 @@ Topic tables hold one row per delivery; a redelivered message repeats with
 the same ``msg_offset``.  Decoders project to the few columns a job needs
 first and drop redeliveries afterwards, so the de-duplication shuffle moves
 narrow rows instead of raw message text.
+
+Each message is parsed once into a variant.  Validity is computed next to
+the fields and applied after the de-duplication aggregate: a filter placed
+directly above the parse would be pushed beneath it by the optimizer and
+re-parse the message for every field it tests.
 """
 
 from __future__ import annotations
@@ -36,8 +41,7 @@ def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     integer nor a digit string.  ``nu`` defaults to 0.  Text fields are kept
     exactly as sent.  ``keep`` names extra input columns to carry along.
     """
-    v = J.parse_object(F.col("value"))
-    staged = msgs.select("msg_offset", *keep, v.alias("_v")).where(F.col("_v").isNotNull())
+    staged = msgs.select("msg_offset", *keep, J.parse("value").alias("_v"))
     v = F.col("_v")
     time_value, time_ok = J.integer_or_digits(v, "time", "bigint")
     nu_value, nu_ok = J.integer_or_digits(v, "nu", "int")
@@ -56,9 +60,9 @@ def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         J.text(v, "version").alias("version"),
         F.try_variant_get(v, "$.product.name", "string").alias("product_name"),
         F.try_variant_get(v, "$.product.category", "string").alias("product_category"),
-        (time_ok & nu_ok).alias("_ok"),
+        (J.is_object(v) & time_ok & nu_ok).alias("_ok"),
     )
-    return one_per_offset(typed.where("_ok").drop("_ok"))
+    return one_per_offset(typed).where("_ok").drop("_ok")
 
 
 def startup_events(events: DataFrame) -> DataFrame:
@@ -75,8 +79,7 @@ def parse_sales(msgs: DataFrame) -> DataFrame:
     ``biz_time`` a JSON integer or digit string; anything else is null.
     Values that are null, empty or not JSON objects are dropped.
     """
-    v = J.parse_object(F.col("value"))
-    staged = msgs.select("msg_offset", "arrival_ts", v.alias("_v")).where(F.col("_v").isNotNull())
+    staged = msgs.select("msg_offset", "arrival_ts", J.parse("value").alias("_v"))
     v = F.col("_v")
     biz_time, _ = J.integer_or_digits(v, "biz_time", "bigint")
     typed = staged.select(
@@ -84,25 +87,28 @@ def parse_sales(msgs: DataFrame) -> DataFrame:
         J.text(v, "item").alias("item"),
         J.truncated_int_or_digits(v, "price", "int").alias("price"),
         biz_time.alias("biz_time"),
+        J.is_object(v).alias("_ok"),
     )
-    return one_per_offset(typed)
+    return one_per_offset(typed).where("_ok").drop("_ok")
 
 
 # -------------------------------------------------------------------- orders
 
 def parse_orders(msgs: DataFrame) -> DataFrame:
     """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
-    v = J.parse_object(F.col("value"))
-    staged = msgs.select("msg_offset", v.alias("_v")).where(F.col("_v").isNotNull())
+    staged = msgs.select("msg_offset", J.parse("value").alias("_v"))
     v = F.col("_v")
     add_time, _ = J.integer_or_digits(v, "add_time", "bigint")
+    order_id = J.text(v, "order_id")
     typed = staged.select(
         "msg_offset",
         J.text(v, "uid").alias("uid"),
-        J.text(v, "order_id").alias("order_id"),
+        order_id.alias("order_id"),
         add_time.alias("add_time_ms"),
-    ).where(F.col("order_id").isNotNull() & F.col("add_time_ms").isNotNull())
-    return one_per_offset(typed).withColumnRenamed("msg_offset", "order_offset")
+        (J.is_object(v) & order_id.isNotNull() & add_time.isNotNull()).alias("_ok"),
+    )
+    kept = one_per_offset(typed).where("_ok").drop("_ok")
+    return kept.withColumnRenamed("msg_offset", "order_offset")
 
 
 def parse_order_details(msgs: DataFrame) -> DataFrame:
@@ -111,8 +117,7 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
-    v = J.parse_object(F.col("value"))
-    staged = msgs.select("msg_offset", "arrival_ts", v.alias("_v")).where(F.col("_v").isNotNull())
+    staged = msgs.select("msg_offset", "arrival_ts", J.parse("value").alias("_v"))
     v = F.col("_v")
     typed = staged.select(
         "msg_offset",
@@ -122,8 +127,10 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
         J.text(v, "name").alias("name"),
         J.number(v, "prince", "double").alias("price"),
         J.integer(v, "num", "int").alias("num"),
+        J.is_object(v).alias("_ok"),
     )
-    return one_per_offset(typed).withColumnRenamed("msg_offset", "detail_offset")
+    kept = one_per_offset(typed).where("_ok").drop("_ok")
+    return kept.withColumnRenamed("msg_offset", "detail_offset")
 
 
 # ---------------------------------------------------------------------- bids
@@ -135,7 +142,8 @@ def parse_bids_strict(msgs: DataFrame) -> DataFrame:
     """Bids read with a fixed schema, failing the job on any malformed message.
 
     A value that is not a JSON object, or a present field that cannot be
-    read as its declared type, raises instead of producing a row.
+    read as its declared type, raises instead of producing a row.  A null
+    value is a tombstone carrying no record and is skipped.
     """
     options = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
     raw = F.try_parse_json(F.col("value"))
@@ -150,7 +158,7 @@ def parse_bids_strict(msgs: DataFrame) -> DataFrame:
         .when(mistyped, F.raise_error(F.concat(F.lit("mistyped bid field at offset "), offset_text)))
         .otherwise(parsed)
     )
-    typed = msgs.select("msg_offset", checked.alias("_b"))
+    typed = msgs.where(F.col("value").isNotNull()).select("msg_offset", checked.alias("_b"))
     return one_per_offset(typed.select("msg_offset", "_b.bidtime", "_b.price", "_b.item"))
 
 

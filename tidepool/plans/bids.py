@@ -27,7 +27,7 @@ def bid_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 STRICT_BIDS_SQL = """
 SELECT DISTINCT msg_offset, strptime(value->>'$.bidtime', '%Y-%m-%d %H:%M:%S') AS bidtime,
        CAST(value->>'$.price' AS DECIMAL(10, 2)) AS price, value->>'$.item' AS item
-FROM bid_msgs
+FROM bid_msgs WHERE value IS NOT NULL
 """
 
 BID_WINDOW_TOTALS_SQL = (
