@@ -112,7 +112,7 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     ``line_no div 1_000_000`` or a :func:`range_bucketed` column).  Each
     window partition holds one key's rows of one bucket, so a key with a
     third of all rows is still spread over many tasks.  Keys compare
-    null-safely.  ``first_of`` maps output names to columns whose value at
+    null-safely; null values add nothing.  ``first_of`` maps output names to columns whose value at
     the key's first row (in order) is attached to every row of the key.
     """
     first_of = dict(first_of or {})
@@ -138,7 +138,7 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     cond = [local[k].eqNullSafe(prior[f"_scan_key_{i}"]) for i, k in enumerate(keys)]
     cond.append(local[_BUCKET] == prior["_scan_prior_bucket"])
     joined = local.join(prior, cond, "inner")
-    result = joined.withColumn(out, F.coalesce(F.col("_scan_prior"), F.lit(0)) + F.col("_scan_local"))
+    result = joined.withColumn(out, F.coalesce(F.col("_scan_prior"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0)))
     return result.drop(_BUCKET, "_scan_value", "_scan_local", "_scan_total", "_scan_prior",
                        "_scan_prior_bucket", *[f"_scan_key_{i}" for i in range(len(keys))])
 
