@@ -21,8 +21,16 @@ from tidepool.functions.text import field_at, is_integer_text, java_split, java_
 
 
 def one_per_offset(df: DataFrame) -> DataFrame:
-    """Keep one row per message: redelivered copies share ``msg_offset``."""
-    return df.dropDuplicates(["msg_offset"])
+    """Keep one row per message.
+
+    Redelivered copies share ``msg_offset`` and are identical, so after any
+    row-wise projection they stay identical and ``distinct`` keeps exactly
+    one.  ``distinct`` groups on all columns without aggregate buffers, so it
+    runs as a hash aggregate combined map-side, and the optimizer cannot
+    prune its columns differently in different branches of a plan, which
+    lets branches share its shuffle.
+    """
+    return df.distinct()
 
 
 # ---------------------------------------------------------------- app events
