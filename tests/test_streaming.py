@@ -111,3 +111,48 @@ def test_archive_stream(spark, sf001, replays, tmp_path):
     expected = app_event_archive(spark, sf001, out_dir=str(tmp_path / "batch_archive"))
     assert same_rows(back.collect(), expected.collect())
     assert back.where(F.col("bucket").isNull()).count() == 0
+
+
+@pytest.fixture(scope="module")
+def view_replays(spark, sf001, tmp_path_factory):
+    root = tmp_path_factory.mktemp("view_replays")
+    return write_replay_files(load(spark, sf001, "page_views"), ["seq"], PARTS, str(root / "page_views"))
+
+
+def test_leader_lines_stream(spark, sf001, view_replays, tmp_path):
+    from tidepool.plans.views import leader_lines, url_running_leader
+    work = str(tmp_path / "work")
+    for upto in (2, PARTS):
+        query, job = jobs.start_leader_lines(spark, _source(tmp_path, view_replays, upto), work)
+        query.awaitTermination(300)
+    expected = leader_lines(url_running_leader(spark, sf001))
+    assert same_rows(job.lines(spark).collect(), expected.collect())
+
+
+def test_startup_and_repeat_counts_streams(spark, sf001, replays, tmp_path):
+    from tidepool.plans.app_events import message_repeat_counts, startup_counts_by_os_new_user
+    src = _source(tmp_path, replays["app_event_msgs"], PARTS)
+    jobs.start_startup_counts(spark, src, str(tmp_path / "startups")).awaitTermination(300)
+    jobs.start_message_repeat_counts(spark, src, str(tmp_path / "repeats")).awaitTermination(300)
+    startups = jobs.latest_table(spark, str(tmp_path / "startups" / "counts"), ["os", "nu"])
+    repeats = jobs.latest_table(spark, str(tmp_path / "repeats" / "counts"), ["value"])
+    assert same_rows(startups.select("os", "nu", "startup_events").collect(),
+                     startup_counts_by_os_new_user(spark, sf001).collect())
+    assert same_rows(repeats.select("value", "messages").collect(), message_repeat_counts(spark, sf001).collect())
+
+
+def test_topic_read_and_envelopes_resume(spark, sf001, replays, tmp_path):
+    from tidepool.plans.app_events import app_topic_read
+    from tidepool.plans.changes import cdc_envelope_stream
+    work, cdc_work = str(tmp_path / "topic"), str(tmp_path / "cdc")
+    for upto in (1, PARTS):
+        jobs.start_app_topic_read(spark, _source(tmp_path, replays["app_event_msgs"], upto), work).awaitTermination(300)
+    read = spark.read.parquet(os.path.join(work, "messages"))
+    assert same_rows(read.collect(), app_topic_read(spark, sf001).collect())
+    src = tmp_path / "cdc_source"
+    src.mkdir()
+    for folder in replays["change_msgs"]:
+        shutil.copytree(folder, src / os.path.basename(folder))
+    jobs.start_cdc_envelopes(spark, str(src) + "/part-*", cdc_work).awaitTermination(300)
+    envelopes = spark.read.parquet(os.path.join(cdc_work, "envelopes"))
+    assert same_rows(envelopes.collect(), cdc_envelope_stream(spark, sf001).collect())

@@ -41,10 +41,10 @@ APP_EVENT_COLUMNS = [
 ]
 
 
-def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed app events, one row per valid message.
+def decode_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed app events of every delivery, with ``_ok`` marking valid messages (no de-duplication).
 
-    A message is dropped when its value is null, empty or not a JSON object,
+    A message is invalid when its value is null, empty or not a JSON object,
     or when ``time`` or ``nu`` is present, not null, and neither a JSON
     integer nor a digit string.  ``nu`` defaults to 0.  Text fields are kept
     exactly as sent.  ``keep`` names extra input columns to carry along.
@@ -70,7 +70,12 @@ def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.try_variant_get(v, "$.product.category", "string").alias("product_category"),
         (J.is_object(v) & time_ok & nu_ok).alias("_ok"),
     )
-    return one_per_offset(typed).where("_ok").drop("_ok")
+    return typed
+
+
+def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed app events, one row per valid message (see :func:`decode_app_events`)."""
+    return one_per_offset(decode_app_events(msgs, keep)).where("_ok").drop("_ok")
 
 
 def startup_events(events: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from tidepool.functions.time import cut_to_seconds
 from tidepool.operators.aggregates import truncating_div
 from tidepool.functions import json as J
 from tidepool.operators.cdc import changes_of
-from tidepool.operators.parsing import parse_sales, tokens
+from tidepool.operators.parsing import decode_app_events, parse_sales, tokens
 from tidepool.plans.words import NN_MARKER
 from tidepool.sinks.keyed import latest_per_key
 from tidepool.streaming.lateness import LateAwareWindows, combine, read_if_present, write_batch
 from tidepool.streaming.replay import file_stream
-from tidepool.streaming.state import RunningKeyedCounts, pair_stream
+from tidepool.streaming.state import RunningKeyedCounts, RunningLeader, pair_stream
 
 SALE_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
 APP_MSGS_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp, value string"
@@ -267,3 +267,59 @@ def cdc_table(spark: SparkSession, work_dir: str, key: str, columns: dict[str, s
     return alive.select(*[(F.col(key) if name == key else F.try_variant_get(image, f"$.{name}", dtype))
                           .cast(dtype).alias(name) for name, dtype in columns.items()])
 
+
+
+# ------------------------------------------------------- app event counts
+
+def _keyed_table_handler(path: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+    return handle
+
+
+def latest_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Latest value per key of an updating aggregate stored by batch id."""
+    updates = spark.read.parquet(path)
+    return latest_per_key(updates, keys, F.col("batch_id")).drop("batch_id")
+
+
+def start_startup_counts(spark: SparkSession, source_dir: str, work_dir: str, keys: tuple[str, ...] = ("os", "nu"),
+                         files_per_trigger: int = 1, available_now: bool = True,
+                         trigger_interval: str = "5 seconds") -> StreamingQuery:
+    """Keep start-up event counts per ``keys`` updated as events arrive.
+
+    Each micro-batch emits the changed counts (update mode), stored by batch
+    id under ``work_dir/counts``; :func:`latest_table` gives the current counts.
+    """
+    raw = once_per_offset(file_stream(spark, source_dir, APP_MSGS_SCHEMA, files_per_trigger))
+    events = decode_app_events(raw).where(F.col("_ok") & F.col("event").eqNullSafe(F.lit("startup")))
+    counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("startup_events"))
+    return _start(counts, work_dir, available_now, trigger_interval,
+                  handler=_keyed_table_handler(os.path.join(work_dir, "counts")), output_mode="update")
+
+
+def start_message_repeat_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
+                                available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
+    """Keep a running count of messages per raw value (update mode, stored by batch id)."""
+    raw = once_per_offset(file_stream(spark, source_dir, APP_MSGS_SCHEMA, files_per_trigger))
+    counts = raw.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("messages"))
+    return _start(counts, work_dir, available_now, trigger_interval,
+                  handler=_keyed_table_handler(os.path.join(work_dir, "counts")), output_mode="update")
+
+
+# ------------------------------------------------------------ click stream
+
+VIEWS_SCHEMA = "seq bigint, user_name string, url string, ts bigint, arrival_ts timestamp"
+
+
+def start_leader_lines(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
+                       available_now: bool = True, trigger_interval: str = "10 minutes"
+                       ) -> tuple[StreamingQuery, RunningLeader]:
+    """Stream views into rolling text lines ``(url,count)`` of the running URL leader.
+
+    Part files are finished at each micro-batch (the trigger interval bounds
+    their age) and roll by row count within a batch.
+    """
+    job = RunningLeader(os.path.join(work_dir, "state"), "url", "seq")
+    views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
+    return _start(views, work_dir, available_now, trigger_interval, handler=job), job

@@ -92,3 +92,58 @@ def pair_stream(sales: DataFrame) -> DataFrame:
     """
     return sales.groupBy("item").applyInPandasWithState(
         _pair_up, PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+class RunningLeader:
+    """``foreachBatch`` handler: after every row, the most frequent key so far and its count.
+
+    Per-key counts before the batch and the leader after the previous batch
+    are read from what earlier batches stored; inside the batch a keyed
+    running count and a running maximum of ``(count, order, key)`` continue
+    them, so ties go to the key that reached the count last.  Lines
+    ``(key,count)`` are written as text under the batch id, rolled by row
+    count.
+    """
+
+    def __init__(self, state_dir: str, key: str, order_col: str, rows_per_file: int = 40_000):
+        self.state_dir = state_dir
+        self.key = key
+        self.order_col = order_col
+        self.rows_per_file = rows_per_file
+
+    def _dir(self, name: str) -> str:
+        return os.path.join(self.state_dir, name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from tidepool.operators.ordering import prefix_max
+        spark = batch.sparkSession
+        rows = batch.where(F.col(self.key).isNotNull()).select(self.order_col, self.key)
+        ranged = range_bucketed(rows, [self.order_col], bucket_col="_order_bucket")
+        running = keyed_running_sum(ranged, [self.key], [self.order_col], F.lit(1), "_in_batch",
+                                    F.col("_order_bucket")).drop("_order_bucket")
+        totals = read_if_present(spark, self._dir("totals"))
+        if totals is not None:
+            before = totals.where(F.col("batch_id") < batch_id).groupBy(self.key).agg(F.sum("n").alias("_before"))
+            running = running.join(before, self.key, "left")
+        else:
+            running = running.withColumn("_before", F.lit(None).cast("bigint"))
+        counted = running.withColumn("n", (F.coalesce("_before", F.lit(0)) + F.col("_in_batch")).cast("bigint"))
+        best = prefix_max(counted, F.struct("n", self.order_col, self.key), [self.order_col], "_best", inclusive=True)
+        leaders = read_if_present(spark, self._dir("leaders"))
+        if leaders is not None:
+            prior = leaders.where(F.col("batch_id") < batch_id).agg(F.max("leader").alias("p")).first()["p"]
+            if prior is not None:
+                seed = F.struct(F.lit(prior["n"]).cast("bigint").alias("n"),
+                                F.lit(prior[self.order_col]).cast("bigint").alias(self.order_col),
+                                F.lit(prior[self.key]).alias(self.key))
+                best = best.withColumn("_best", F.greatest("_best", seed))
+        lines = best.select(F.concat(F.lit("("), F.col(f"_best.{self.key}"), F.lit(","),
+                                     F.col("_best.n").cast("string"), F.lit(")")).alias("value"),
+                            F.lit(batch_id).alias("batch_id"))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", self.rows_per_file).partitionBy("batch_id").text(self._dir("lines")))
+        write_batch(rows.groupBy(self.key).agg(F.count(F.lit(1)).alias("n")), self._dir("totals"), batch_id)
+        write_batch(best.agg(F.max("_best").alias("leader")), self._dir("leaders"), batch_id)
+
+    def lines(self, spark) -> DataFrame:
+        return spark.read.text(self._dir("lines")).select(F.col("value").alias("line"))
