@@ -156,3 +156,29 @@ def test_topic_read_and_envelopes_resume(spark, sf001, replays, tmp_path):
     jobs.start_cdc_envelopes(spark, str(src) + "/part-*", cdc_work).awaitTermination(300)
     envelopes = spark.read.parquet(os.path.join(cdc_work, "envelopes"))
     assert same_rows(envelopes.collect(), cdc_envelope_stream(spark, sf001).collect())
+
+
+def test_order_detail_stream_join(spark, sf001, tmp_path):
+    from tidepool.plans.orders import order_detail_interval_join
+    orders = load(spark, sf001, "order_msgs")
+    lines = load(spark, sf001, "order_detail_msgs")
+    # A made-up order and line two days after everything else: they only advance the watermark.
+    far = "2030-01-01 00:00:00"
+    sentinel_order = spark.createDataFrame(
+        [(10**12, far, '{"uid":"x","add_time":1893456000000,"order_id":"sentinel"}')],
+        "msg_offset bigint, arrival_ts string, value string").selectExpr(
+        "msg_offset", "to_timestamp(arrival_ts) AS arrival_ts", "value")
+    sentinel_line = sentinel_order.selectExpr("msg_offset", "arrival_ts",
+                                              """'{"order_id":"sentinel-line"}' AS value""")
+    o_parts = write_replay_files(orders.unionByName(sentinel_order), ["arrival_ts", "msg_offset"], PARTS,
+                                 str(tmp_path / "orders"))
+    l_parts = write_replay_files(lines.unionByName(sentinel_line), ["arrival_ts", "msg_offset"], PARTS,
+                                 str(tmp_path / "lines"))
+    work = str(tmp_path / "work")
+    query = jobs.start_order_detail_join(spark, str(tmp_path / "orders") + "/part-*",
+                                         str(tmp_path / "lines") + "/part-*", work, order_delay="3 days",
+                                         files_per_trigger=PARTS)
+    query.awaitTermination(300)
+    got = jobs.order_join_table(spark, work).where("order_id <> 'sentinel'")
+    assert len(o_parts) == len(l_parts) == PARTS
+    assert same_rows(got.collect(), order_detail_interval_join(spark, sf001).collect())

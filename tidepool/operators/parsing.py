@@ -107,8 +107,8 @@ def parse_sales(msgs: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- orders
 
-def parse_orders(msgs: DataFrame) -> DataFrame:
-    """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
+def decode_orders(msgs: DataFrame) -> DataFrame:
+    """Typed orders of every delivery with ``_ok`` (a JSON object with an id and a time)."""
     staged = msgs.select("msg_offset", J.parse("value").alias("_v"))
     v = F.col("_v")
     add_time, _ = J.integer_or_digits(v, "add_time", "bigint")
@@ -120,12 +120,16 @@ def parse_orders(msgs: DataFrame) -> DataFrame:
         add_time.alias("add_time_ms"),
         (J.is_object(v) & order_id.isNotNull() & add_time.isNotNull()).alias("_ok"),
     )
-    kept = one_per_offset(typed).where("_ok").drop("_ok")
-    return kept.withColumnRenamed("msg_offset", "order_offset")
+    return typed.withColumnRenamed("msg_offset", "order_offset")
 
 
-def parse_order_details(msgs: DataFrame) -> DataFrame:
-    """Order lines as ``detail_offset, detail_ts, order_id, goods_id, name, price, num``.
+def parse_orders(msgs: DataFrame) -> DataFrame:
+    """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
+    return one_per_offset(decode_orders(msgs)).where("_ok").drop("_ok")
+
+
+def decode_order_details(msgs: DataFrame) -> DataFrame:
+    """Typed order lines of every delivery with ``_ok`` (a JSON object).
 
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
@@ -142,8 +146,16 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
         J.integer(v, "num", "int").alias("num"),
         J.is_object(v).alias("_ok"),
     )
-    kept = one_per_offset(typed).where("_ok").drop("_ok")
-    return kept.withColumnRenamed("msg_offset", "detail_offset")
+    return typed.withColumnRenamed("msg_offset", "detail_offset")
+
+
+def parse_order_details(msgs: DataFrame) -> DataFrame:
+    """Order lines as ``detail_offset, detail_ts, order_id, goods_id, name, price, num``.
+
+    ``price`` comes from the ``prince`` field (the unit price); mistyped
+    numbers are null.  The detail's only time is its arrival time.
+    """
+    return one_per_offset(decode_order_details(msgs)).where("_ok").drop("_ok")
 
 
 # ---------------------------------------------------------------------- bids

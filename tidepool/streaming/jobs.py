@@ -323,3 +323,41 @@ def start_leader_lines(spark: SparkSession, source_dir: str, work_dir: str, file
     job = RunningLeader(os.path.join(work_dir, "state"), "url", "seq")
     views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
     return _start(views, work_dir, available_now, trigger_interval, handler=job), job
+
+
+# ------------------------------------------------------------------ orders
+
+ORDER_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
+
+
+def start_order_detail_join(spark: SparkSession, orders_dir: str, details_dir: str, work_dir: str,
+                            order_delay: str = "5 seconds", join_range: str = "10 minutes",
+                            files_per_trigger: int = 1, available_now: bool = True,
+                            trigger_interval: str = "5 seconds") -> StreamingQuery:
+    """Left interval join of the orders stream to the order-lines stream.
+
+    Order time (add_time cut to seconds) carries a watermark of
+    ``order_delay``; line time is arrival time with no delay.  Matches are
+    emitted as they are found; an order without a match is emitted once the
+    watermark passes the end of its range.  Redelivered copies produce
+    identical rows, removed when the output is read (:func:`order_join_table`).
+    """
+    from tidepool.operators.parsing import decode_order_details, decode_orders
+    placed = decode_orders(file_stream(spark, orders_dir, ORDER_MSGS_SCHEMA, files_per_trigger)).where("_ok")
+    placed = placed.withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms")))) \
+        .withWatermark("order_ts", order_delay)
+    lines = decode_order_details(file_stream(spark, details_dir, ORDER_MSGS_SCHEMA, files_per_trigger)).where("_ok")
+    lines = lines.withWatermark("detail_ts", "0 seconds")
+    lo = F.col("l.order_ts") - F.expr(f"INTERVAL {join_range}")
+    hi = F.col("l.order_ts") + F.expr(f"INTERVAL {join_range}")
+    cond = (F.col("l.order_id") == F.col("r.order_id")) & F.col("r.detail_ts").between(lo, hi)
+    joined = placed.alias("l").join(lines.alias("r"), cond, "leftOuter").select(
+        "l.order_offset", "r.detail_offset", "l.uid", "l.order_id", F.col("l.order_ts").alias("add_time"),
+        "r.name", "r.goods_id", "r.price", "r.num")
+    return _start(joined, work_dir, available_now, trigger_interval, fmt="parquet",
+                  path=os.path.join(work_dir, "joined"))
+
+
+def order_join_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Rows written by :func:`start_order_detail_join`, one per (order, line) pair."""
+    return spark.read.parquet(os.path.join(work_dir, "joined")).distinct()
