@@ -182,3 +182,61 @@ def test_order_detail_stream_join(spark, sf001, tmp_path):
     got = jobs.order_join_table(spark, work).where("order_id <> 'sentinel'")
     assert len(o_parts) == len(l_parts) == PARTS
     assert same_rows(got.collect(), order_detail_interval_join(spark, sf001).collect())
+
+
+def test_sliding_url_counts_stream(spark, sf001, view_replays, tmp_path):
+    from tidepool.plans.views import url_view_counts_sliding
+    query, job = jobs.start_sliding_url_counts(spark, _source(tmp_path, view_replays, PARTS), str(tmp_path / "w"))
+    query.awaitTermination(300)
+    assert same_rows(jobs.sliding_url_table(spark, job).collect(), url_view_counts_sliding(spark, sf001).collect())
+
+
+def test_traffic_running_totals_stream_and_upsert(spark, sf001, tmp_path):
+    import uuid
+    from tidepool.plans.traffic import traffic_running_totals, traffic_totals_upsert
+    parts = write_replay_files(load(spark, sf001, "traffic_lines"), ["line_no"], PARTS, str(tmp_path / "traffic"))
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:10]};create=true"
+    work = str(tmp_path / "w")
+    for upto in (2, PARTS):
+        query, job = jobs.start_traffic_running_totals(spark, _source(tmp_path, parts, upto), work, upsert_url=url)
+        query.awaitTermination(300)
+    got = job.emitted(spark).select("line_no", "domain", "first_time", "traffic_total")
+    assert same_rows(got.collect(), traffic_running_totals(spark, sf001).collect())
+    stored = spark.read.jdbc(url, "DOMAIN_TRAFFIC").select("domain", "traffic")
+    assert same_rows(stored.collect(), traffic_totals_upsert(spark, sf001).collect())
+
+
+def test_sensor_window_streams(spark, sf001, tmp_path):
+    from tidepool.plans import sensors as S
+    lines = load(spark, sf001, "sensor_lines")
+    # A made-up reading far after the feed ends: it only closes the last real windows.
+    sentinel = spark.createDataFrame([(10**9, "2030-01-01 00:00:00", "sentinel,1,0.0")],
+                                     "line_no bigint, arrival_ts string, line string") \
+        .selectExpr("line_no", "to_timestamp(arrival_ts) AS arrival_ts", "line")
+    parts = write_replay_files(lines.unionByName(sentinel), ["arrival_ts", "line_no"], PARTS, str(tmp_path / "s"))
+    src = _source(tmp_path, parts, PARTS)
+    jobs.start_sensor_windows(spark, src, str(tmp_path / "k5")).awaitTermination(300)
+    jobs.start_sensor_windows(spark, src, str(tmp_path / "g5"), keyed=False).awaitTermination(300)
+    jobs.start_sensor_windows(spark, src, str(tmp_path / "k10"), size="10 seconds").awaitTermination(300)
+    k5 = spark.read.parquet(str(tmp_path / "k5" / "windows"))
+    g5 = spark.read.parquet(str(tmp_path / "g5" / "windows"))
+    k10 = spark.read.parquet(str(tmp_path / "k10" / "windows"))
+    assert same_rows(k5.select("id", "window_start", "temperature_sum", "readings").collect(),
+                     S.sensor_proc_window_sums(spark, sf001).collect())
+    assert same_rows(g5.select("window_start", "readings", "temperature_sum").collect(),
+                     S.global_proc_window_sums(spark, sf001).collect())
+    assert same_rows(g5.select("window_start", "window_end", "max_temperature").collect(),
+                     S.sensor_window_max(spark, sf001).collect())
+    assert same_rows(k10.select("id", "window_start", "readings").collect(),
+                     S.sensor_proc_window_counts(spark, sf001).collect())
+
+
+def test_sensor_append_stream(spark, sf001, tmp_path):
+    import uuid
+    from tidepool.plans.sensors import sensor_table_scan
+    parts = write_replay_files(load(spark, sf001, "sensor_lines"), ["arrival_ts", "line_no"], PARTS,
+                               str(tmp_path / "s"))
+    url = f"jdbc:derby:memory:a{uuid.uuid4().hex[:10]};create=true"
+    jobs.start_sensor_append(spark, _source(tmp_path, parts, PARTS), str(tmp_path / "w"), url).awaitTermination(300)
+    stored = spark.read.jdbc(url, "SENSOR_READINGS")
+    assert same_rows(stored.collect(), sensor_table_scan(spark, sf001).collect())

@@ -24,7 +24,7 @@ from tidepool.plans.words import NN_MARKER
 from tidepool.sinks.keyed import latest_per_key
 from tidepool.streaming.lateness import LateAwareWindows, combine, read_if_present, write_batch
 from tidepool.streaming.replay import file_stream
-from tidepool.streaming.state import RunningKeyedCounts, RunningLeader, pair_stream
+from tidepool.streaming.state import RunningKeyedTotals, RunningLeader, pair_stream
 
 SALE_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
 APP_MSGS_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp, value string"
@@ -152,9 +152,9 @@ def pair_averages(spark: SparkSession, work_dir: str) -> tuple[DataFrame, DataFr
 
 def start_running_word_count(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
                              available_now: bool = True, trigger_interval: str = "5 seconds"
-                             ) -> tuple[StreamingQuery, RunningKeyedCounts]:
+                             ) -> tuple[StreamingQuery, RunningKeyedTotals]:
     """Stream lines into one row per comma token with the word's count so far."""
-    job = RunningKeyedCounts(os.path.join(work_dir, "state"), "word", ["line_no", "pos"])
+    job = RunningKeyedTotals(os.path.join(work_dir, "state"), "word", ["line_no", "pos"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         job(tokens(batch, ",", keep_position=True).where(F.col("word") != F.lit("")), batch_id)
@@ -361,3 +361,96 @@ def start_order_detail_join(spark: SparkSession, orders_dir: str, details_dir: s
 def order_join_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rows written by :func:`start_order_detail_join`, one per (order, line) pair."""
     return spark.read.parquet(os.path.join(work_dir, "joined")).distinct()
+
+
+def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str, size_ms: int = 10_000,
+                             slide_ms: int = 5_000, files_per_trigger: int = 1, available_now: bool = True,
+                             trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, LateAwareWindows]:
+    """Views per URL in sliding windows; a (view, window) pair is dropped once that window has closed."""
+    def partials(on_time: DataFrame) -> DataFrame:
+        return on_time.groupBy("url", "window_start_ms").agg(F.count(F.lit(1)).alias("views"))
+
+    job = LateAwareWindows(os.path.join(work_dir, "state"), "ts", ["seq"], size_ms, 0, partials,
+                           slide_ms=slide_ms, minus_ms=1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job(batch.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select("seq", "url", "ts"), batch_id)
+
+    views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
+    return _start(views, work_dir, available_now, trigger_interval, handler=handle), job
+
+
+def sliding_url_table(spark: SparkSession, job: LateAwareWindows, size_ms: int = 10_000) -> DataFrame:
+    """``url, views, window_start, window_end`` (epoch ms) from everything the job wrote."""
+    counts = combine(job.partials(spark), ["url", "window_start_ms"], [F.sum("views").alias("views")])
+    return counts.select("url", F.col("views").cast("bigint"), F.col("window_start_ms").alias("window_start"),
+                         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"))
+
+
+# ----------------------------------------------------------------- traffic
+
+def start_traffic_running_totals(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
+                                 available_now: bool = True, trigger_interval: str = "5 seconds",
+                                 upsert_url: str | None = None) -> tuple[StreamingQuery, RunningKeyedTotals]:
+    """Stream the access log into a running total per domain after every kept line.
+
+    With ``upsert_url`` each micro-batch also upserts every touched domain's
+    latest running total into table ``DOMAIN_TRAFFIC`` keyed by domain; the
+    stored value is replaced, so a replayed batch leaves the table unchanged.
+    """
+    from tidepool.operators.parsing import parse_traffic
+    from tidepool.sinks.keyed import jdbc_upsert
+    job = RunningKeyedTotals(os.path.join(work_dir, "state"), "domain", ["line_no"], out="traffic_total",
+                             value="traffic", first_of={"first_time": "time"})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job(parse_traffic(batch), batch_id)
+        if upsert_url:
+            emitted = spark.read.parquet(job.emitted_dir).where(F.col("batch_id") == batch_id)
+            latest = latest_per_key(emitted.select("domain", "line_no", "traffic_total"), ["domain"],
+                                    F.col("line_no")).select("domain", F.col("traffic_total").alias("traffic"))
+            jdbc_upsert(latest, upsert_url, "DOMAIN_TRAFFIC", ["domain"], column_types="domain VARCHAR(1024)")
+
+    lines = file_stream(spark, source_dir, LINES_SCHEMA, files_per_trigger)
+    return _start(lines, work_dir, available_now, trigger_interval, handler=handle), job
+
+
+# ----------------------------------------------------------------- sensors
+
+SENSOR_LINES_SCHEMA = "line_no bigint, arrival_ts timestamp, line string"
+
+
+def start_sensor_windows(spark: SparkSession, source_dir: str, work_dir: str, size: str = "5 seconds",
+                         keyed: bool = True, files_per_trigger: int = 1, available_now: bool = True,
+                         trigger_interval: str = "5 seconds") -> StreamingQuery:
+    """Processing-time windows of sensor readings: count, sum and maximum per window (and sensor).
+
+    Processing time is the arrival time; arrival only moves forward, so a
+    watermark with no delay closes each window after it ends and the window
+    is appended once under ``work_dir/windows``.
+    """
+    from tidepool.operators.parsing import parse_sensors
+    readings = parse_sensors(file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger))
+    keys = [F.window("arrival_ts", size).alias("w")] + ([F.col("id")] if keyed else [])
+    windows = readings.withWatermark("arrival_ts", "0 seconds").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"),
+        F.max("temperature").alias("max_temperature"))
+    out = windows.select(*(["id"] if keyed else []), F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "readings", "temperature_sum", "max_temperature")
+    return _start(out, work_dir, available_now, trigger_interval, fmt="parquet",
+                  path=os.path.join(work_dir, "windows"))
+
+
+def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url: str,
+                        table: str = "SENSOR_READINGS", batch_size: int = 2, files_per_trigger: int = 1,
+                        available_now: bool = True, trigger_interval: str = "4 seconds") -> StreamingQuery:
+    """Append parsed readings to a relational table, inserting ``batch_size`` rows per statement batch."""
+    from tidepool.operators.parsing import parse_sensors
+    from tidepool.sources.jdbc import append
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_sensors(batch).select("line_no", "id", "timestamp", "temperature")
+        append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(256)")
+
+    lines = file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger)
+    return _start(lines, work_dir, available_now, trigger_interval, handler=handle)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordering import prefix_max
-from tidepool.operators.windows import late_flag, tumbling
+from tidepool.operators.windows import late_flag, sliding, tumbling
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,7 +43,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class LateAwareWindows:
-    """``foreachBatch`` handler: tumbling windows with per-row lateness.
+    """``foreachBatch`` handler: tumbling (or sliding) windows with per-row lateness.
 
     ``aggregate`` turns the on-time rows of a batch (with ``window_start_ms``)
     into partial aggregates; :meth:`partials` and :meth:`late_rows` read
@@ -51,13 +51,15 @@ class LateAwareWindows:
     """
 
     def __init__(self, state_dir: str, event_ms: str, order_by: Sequence[str], size_ms: int, delay_ms: int,
-                 aggregate: Callable[[DataFrame], DataFrame]):
+                 aggregate: Callable[[DataFrame], DataFrame], slide_ms: int | None = None, minus_ms: int = 0):
         self.state_dir = state_dir
         self.event_ms = event_ms
         self.order_by = list(order_by)
         self.size_ms = size_ms
         self.delay_ms = delay_ms
         self.aggregate = aggregate
+        self.slide_ms = slide_ms
+        self.minus_ms = minus_ms
 
     @property
     def marks_dir(self) -> str:
@@ -84,12 +86,14 @@ class LateAwareWindows:
         scanned = prefix_max(rows, self.event_ms, self.order_by, "_seen_before")
         seen = F.greatest(F.col("_seen_before"), F.lit(prior).cast("bigint")) if prior is not None \
             else F.col("_seen_before")
-        marked = scanned.withColumn("watermark", seen - F.lit(self.delay_ms)).drop("_seen_before")
-        tagged = tumbling(marked, self.event_ms, self.size_ms).withColumn("late", late_flag()).persist()
+        marked = scanned.withColumn("watermark", seen - F.lit(self.delay_ms + self.minus_ms)).drop("_seen_before")
+        windowed = (sliding(marked, self.event_ms, self.size_ms, self.slide_ms) if self.slide_ms
+                    else tumbling(marked, self.event_ms, self.size_ms))
+        tagged = windowed.withColumn("late", late_flag()).persist()
         try:
             write_batch(self.aggregate(tagged.where(~F.col("late"))), self.partials_dir, batch_id)
             write_batch(tagged.where(F.col("late")).drop("late"), self.late_dir, batch_id)
-            high = tagged.agg(F.max(self.event_ms).alias("m")).first()["m"]
+            high = rows.agg(F.max(self.event_ms).alias("m")).first()["m"]
             mark = high if prior is None else (prior if high is None else max(prior, high))
             write_batch(batch.sparkSession.createDataFrame([(mark,)], "mark bigint"), self.marks_dir, batch_id)
         finally:

@@ -18,19 +18,24 @@ from tidepool.streaming.lateness import read_if_present, write_batch
 ship_with_tasks(sys.modules[__name__])
 
 
-class RunningKeyedCounts:
-    """``foreachBatch`` handler: each row with its key's count so far, across batches.
-
-    Counts before the batch come from the per-batch totals written by earlier
-    batches; inside the batch a keyed running count (split over order
-    buckets) adds to them.  Emitted rows and totals are stored by batch id.
+class RunningKeyedTotals:
+    """``foreachBatch`` handler: each row with its key's running total so far, across batches.
+
+    Totals before the batch come from the per-batch totals written by earlier
+    batches; inside the batch a keyed running sum (split over order buckets)
+    adds to them.  ``value=None`` counts rows.  ``first_of`` maps output
+    names to columns whose value at the key's first row ever is attached.
+    Emitted rows and totals are stored by batch id, so a replay overwrites.
     """
 
-    def __init__(self, state_dir: str, key: str, order_by: Sequence[str], out: str = "count"):
+    def __init__(self, state_dir: str, key: str, order_by: Sequence[str], out: str = "count",
+                 value: str | None = None, first_of: dict[str, str] | None = None):
         self.state_dir = state_dir
         self.key = key
         self.order_by = list(order_by)
         self.out = out
+        self.value = value
+        self.first_of = dict(first_of or {})
 
     @property
     def totals_dir(self) -> str:
@@ -42,20 +47,33 @@ class RunningKeyedCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        value = F.lit(1) if self.value is None else F.col(self.value)
         ranged = range_bucketed(batch, self.order_by, bucket_col="_order_bucket")
-        running = keyed_running_sum(ranged, [self.key], self.order_by, F.lit(1), "_in_batch", F.col("_order_bucket"))
+        running = keyed_running_sum(ranged, [self.key], self.order_by, value, "_in_batch", F.col("_order_bucket"),
+                                    first_of={f"_first_{i}": c for i, c in enumerate(self.first_of.values())})
+        firsts = [F.struct(*[F.col(o) for o in self.order_by], F.col(c).alias("v")) for c in self.first_of.values()]
         totals = read_if_present(spark, self.totals_dir)
         if totals is not None:
             before = (totals.where(F.col("batch_id") < batch_id).groupBy(self.key)
-                      .agg(F.sum("n").alias("_before")))
+                      .agg(F.sum("n").alias("_before"),
+                           *[F.min(f"f{i}").alias(f"_first_before_{i}") for i in range(len(firsts))]))
             running = running.join(before, self.key, "left")
         else:
-            running = running.withColumn("_before", F.lit(None).cast("bigint"))
-        emitted = running.withColumn(
-            self.out, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_batch")).cast("bigint")
-        ).drop("_in_batch", "_before", "_order_bucket")
-        write_batch(emitted, self.emitted_dir, batch_id)
-        write_batch(batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("n")), self.totals_dir, batch_id)
+            running = running.withColumn("_before", F.lit(None).cast("double" if self.value else "bigint"))
+            for i, first in enumerate(firsts):
+                struct_type = batch.select(first.alias("f")).schema["f"].dataType
+                running = running.withColumn(f"_first_before_{i}", F.lit(None).cast(struct_type))
+        emitted = running.withColumn(self.out, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_batch"))
+        if self.value is None:
+            emitted = emitted.withColumn(self.out, F.col(self.out).cast("bigint"))
+        for i, name in enumerate(self.first_of):
+            emitted = emitted.withColumn(name, F.coalesce(F.col(f"_first_before_{i}.v"), F.col(f"_first_{i}")))
+        drop = ["_in_batch", "_before", "_order_bucket"] + [f"_first_{i}" for i in range(len(firsts))] \
+            + [f"_first_before_{i}" for i in range(len(firsts))]
+        write_batch(emitted.drop(*drop), self.emitted_dir, batch_id)
+        batch_totals = batch.groupBy(self.key).agg(F.sum(value).alias("n"),
+                                                   *[F.min(f).alias(f"f{i}") for i, f in enumerate(firsts)])
+        write_batch(batch_totals, self.totals_dir, batch_id)
 
     def emitted(self, spark) -> DataFrame:
         return spark.read.parquet(self.emitted_dir).drop("batch_id")
