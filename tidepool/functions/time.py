@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,11 @@ def timestamp_to_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def stamp_ingestion(df: DataFrame, name: str = "ingested_at") -> DataFrame:
+    """Add the time rows were taken in (one value per query or micro-batch)."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def minute_label(epoch_ms_text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` of an epoch-millisecond text in the session zone.
 

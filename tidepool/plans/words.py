@@ -47,6 +47,17 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_word_counts(word_lines(spark, data_dir))
 
 
+def guard_lines(lines: DataFrame) -> DataFrame:
+    """Lower-case every line, failing the job on a line that contains ``NN``.
+
+    The fail-fast form of the fault check: the first marked line stops the
+    job with an error naming its line number.
+    """
+    bad = F.coalesce(F.col("line").contains(NN_MARKER), F.lit(False))
+    message = F.concat(F.lit("fault marker in line "), F.col("line_no").cast("string"))
+    return lines.select("line_no", F.when(bad, F.raise_error(message)).otherwise(F.lower("line")).alias("line"))
+
+
 def fault_lines(lines: DataFrame) -> DataFrame:
     """Lines carrying the injected-fault marker ``NN`` (case-sensitive): ``line_no, line``."""
     return lines.where(F.col("line").contains(NN_MARKER)).select("line_no", "line")
