@@ -240,3 +240,17 @@ def test_sensor_append_stream(spark, sf001, tmp_path):
     jobs.start_sensor_append(spark, _source(tmp_path, parts, PARTS), str(tmp_path / "w"), url).awaitTermination(300)
     stored = spark.read.jdbc(url, "SENSOR_READINGS")
     assert same_rows(stored.collect(), sensor_table_scan(spark, sf001).collect())
+
+
+def test_view_timers_stream(spark, sf001, tmp_path):
+    from tidepool.plans.views import view_timers
+    views = load(spark, sf001, "page_views")
+    # A made-up view long after the feed ends: its arrival moves the watermark past every real timer.
+    sentinel = spark.createDataFrame([(10**9, "sentinel", "/", 0, "2030-01-01 00:00:00")],
+                                     "seq bigint, user_name string, url string, ts bigint, arrival_ts string") \
+        .selectExpr("seq", "user_name", "url", "ts", "to_timestamp(arrival_ts) AS arrival_ts")
+    parts = write_replay_files(views.unionByName(sentinel), ["arrival_ts", "seq"], PARTS, str(tmp_path / "v"))
+    work = str(tmp_path / "w")
+    jobs.start_view_timers(spark, _source(tmp_path, parts, PARTS), work).awaitTermination(600)
+    got = spark.read.parquet(os.path.join(work, "records")).where("user_name <> 'sentinel'")
+    assert same_rows(got.collect(), view_timers(spark, sf001).collect())

@@ -454,3 +454,20 @@ def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url
 
     lines = file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger)
     return _start(lines, work_dir, available_now, trigger_interval, handler=handle)
+
+
+def start_view_timers(spark: SparkSession, source_dir: str, work_dir: str, delay_ms: int = 10_000,
+                      files_per_trigger: int = 1, available_now: bool = True,
+                      trigger_interval: str = "1 second") -> StreamingQuery:
+    """Per user, an arrival record per view and a timer record ``delay_ms`` after each arrival.
+
+    Keyed state with timers needs the RocksDB state store, which is selected
+    for the session when another provider is set.
+    """
+    from tidepool.streaming.timers import arrival_timers
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
+    stamped = views.select("user_name", F.date_trunc("millisecond", "arrival_ts").alias("at"))
+    return _start(arrival_timers(stamped, delay_ms), work_dir, available_now, trigger_interval, fmt="parquet",
+                  path=os.path.join(work_dir, "records"))
