@@ -109,3 +109,7 @@ GLOBAL_PROC_WINDOW_SUMS_SQL = (
 SENSOR_WINDOW_MAX_SQL = (
     f"SELECT {_window_sql(5)} AS window_start, {_window_sql(5)} + INTERVAL 5 SECOND AS window_end, "
     "max(temperature) AS max_temperature FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1")
+
+SENSOR_REJECTS_SQL = (
+    "SELECT line_no, line FROM sensor_lines WHERE line_no NOT IN (SELECT line_no FROM ("
+    + PARSED_SENSORS_SQL + ") s)")

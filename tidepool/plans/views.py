@@ -172,3 +172,11 @@ SELECT seq, best.url AS leader_url, best.n AS leader_views FROM l
 LEADER_FILE_SINK_SQL = (
     "SELECT '(' || leader_url || ',' || CAST(leader_views AS VARCHAR) || ')' AS line FROM ("
     + URL_RUNNING_LEADER_SQL + ") l")
+
+LATE_VIEWS_SQL = """
+SELECT seq, ts, make_timestamp(ws * 1000) AS window_start
+FROM (SELECT seq, ts, ts - ts % 3600000 AS ws,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000 AS wm
+      FROM page_views WHERE ts IS NOT NULL) v
+WHERE coalesce(ws + 3600000 - 1 <= wm, false)
+"""
