@@ -11,7 +11,8 @@ from tidepool.operators.ordering import keyed_running_sum, range_bucketed
 
 
 def count_window_pairs(df: DataFrame, key: str, order_by: Sequence[str], value: str,
-                       size: int = 2, num_buckets: int | None = None) -> DataFrame:
+                       size: int = 2, num_buckets: int | None = None,
+                       boundary_source: DataFrame | None = None) -> DataFrame:
     """Cut each key's rows, in ``order_by`` order, into consecutive groups of ``size``.
 
     Returns one row per complete group: ``key``, ``group_no`` (1-based),
@@ -19,7 +20,8 @@ def count_window_pairs(df: DataFrame, key: str, order_by: Sequence[str], value:
     A row's place within its key is a keyed running count split over range
     buckets of the order, so a hot key does not land in one task.
     """
-    ranged = range_bucketed(df, order_by, num_buckets, bucket_col="_order_bucket")
+    ranged = range_bucketed(df, order_by, num_buckets, bucket_col="_order_bucket",
+                            boundary_source=boundary_source)
     numbered = keyed_running_sum(ranged, [key], order_by, F.lit(1), "_row_no", F.col("_order_bucket"))
     grouped = numbered.withColumn("group_no", F.floor((F.col("_row_no") - 1) / size) + 1)
     sums = grouped.groupBy(key, "group_no").agg(

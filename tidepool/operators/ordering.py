@@ -64,22 +64,26 @@ def order_boundaries(df: DataFrame, column: str, num_buckets: int) -> list:
 
 
 def range_bucketed(df: DataFrame, order_by: Sequence[str], num_buckets: int | None = None,
-                   bucket_col: str = _BUCKET) -> DataFrame:
+                   bucket_col: str = _BUCKET, boundary_source: DataFrame | None = None) -> DataFrame:
     """Tag each row with the number of its range of the leading order column.
 
     Ranges follow the order: every row of bucket ``i`` sorts before every
     row of bucket ``i + 1``, and rows with equal leading values share a
     bucket.  Boundaries are sampled once and written into the plan as
     literals, so every branch of the plan, and every retry of a task, puts a
-    row in the same bucket.
+    row in the same bucket.  ``boundary_source`` (for example the raw table
+    ``df`` was decoded from) supplies the sample for the boundaries: reading
+    one raw column is far cheaper than decoding ``df`` twice, and balance
+    only needs the two to be distributed alike.
     """
     n = bucket_count(df.sparkSession, num_buckets)
-    bounds = order_boundaries(df, order_by[0], n)
+    bounds = order_boundaries(df if boundary_source is None else boundary_source, order_by[0], n)
     return df.withColumn(bucket_col, _search(_numeric(df, order_by[0]), bounds, 0, len(bounds)))
 
 
 def prefix_max(df: DataFrame, value: str | Column, order_by: Sequence[str], out: str,
-               inclusive: bool = False, num_buckets: int | None = None) -> DataFrame:
+               inclusive: bool = False, num_buckets: int | None = None,
+               boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows before each row in ``order_by``.
 
     ``order_by`` must be a total order (unique per row).  With
@@ -88,7 +92,8 @@ def prefix_max(df: DataFrame, value: str | Column, order_by: Sequence[str], out:
     gives an arg-max (its first field decides, later fields break ties).
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    tagged = range_bucketed(df.withColumn("_scan_value", value_col), order_by, num_buckets)
+    tagged = range_bucketed(df.withColumn("_scan_value", value_col), order_by, num_buckets,
+                            boundary_source=boundary_source)
     last = Window.currentRow if inclusive else -1
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
     whole_bucket = Window.partitionBy(_BUCKET)

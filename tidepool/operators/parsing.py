@@ -73,9 +73,19 @@ def decode_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed
 
 
-def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed app events, one row per valid message (see :func:`decode_app_events`)."""
-    return one_per_offset(decode_app_events(msgs, keep)).where("_ok").drop("_ok")
+def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = (), columns: tuple[str, ...] | None = None,
+                     where=None) -> DataFrame:
+    """Typed app events, one row per valid message (see :func:`decode_app_events`).
+
+    ``columns`` narrows the result (``msg_offset`` is always kept) and
+    ``where`` filters events, both before redeliveries are dropped, so the
+    de-duplication shuffle carries only what the job needs.
+    """
+    decoded = decode_app_events(msgs, keep).where("_ok")
+    if where is not None:
+        decoded = decoded.where(where)
+    wanted = ["msg_offset", *keep, *(c for c in (columns or APP_EVENT_COLUMNS) if c != "msg_offset")]
+    return one_per_offset(decoded.select(*dict.fromkeys(wanted)))
 
 
 def startup_events(events: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ from tidepool.operators.ordering import prefix_max
 
 
 def with_watermark(df: DataFrame, event_ms: str, order_by: Sequence[str], delay_ms: int,
-                   out: str = "watermark", minus_ms: int = 0, num_buckets: int | None = None) -> DataFrame:
+                   out: str = "watermark", minus_ms: int = 0, num_buckets: int | None = None,
+                   boundary_source: DataFrame | None = None) -> DataFrame:
     """Add the watermark each row met on arrival (null for the first row)."""
-    scanned = prefix_max(df, event_ms, order_by, "_max_before", inclusive=False, num_buckets=num_buckets)
+    scanned = prefix_max(df, event_ms, order_by, "_max_before", inclusive=False, num_buckets=num_buckets,
+                         boundary_source=boundary_source)
     return scanned.withColumn(out, F.col("_max_before") - F.lit(delay_ms + minus_ms)).drop("_max_before")
 
 

@@ -17,7 +17,7 @@ WITHIN_SECONDS = 3
 def on_time_logins(lines: DataFrame, delay: int = DELAY_SECONDS) -> DataFrame:
     """Parsed logins minus those at or behind the watermark of earlier lines (``line_no`` order)."""
     parsed = parse_logins(lines)
-    marked = prefix_max(parsed, "date", ["line_no"], "_max_before")
+    marked = prefix_max(parsed, "date", ["line_no"], "_max_before", boundary_source=lines.select("line_no"))
     behind = F.coalesce(F.col("date") <= F.col("_max_before") - F.lit(delay), F.lit(False))
     return marked.where(~behind).drop("_max_before")
 

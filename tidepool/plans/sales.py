@@ -19,21 +19,28 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sales(load(spark, data_dir, "sale_msgs"))
 
 
-def tag_sales_lateness(sold: DataFrame, event_ms: str, size_ms: int, delay_ms: int) -> DataFrame:
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival times of the raw topic, the sample for arrival-order buckets."""
+    return load(spark, data_dir, "sale_msgs").select(*ARRIVAL_ORDER)
+
+
+def tag_sales_lateness(sold: DataFrame, event_ms: str, size_ms: int, delay_ms: int,
+                       boundary_source: DataFrame | None = None) -> DataFrame:
     """Add tumbling window bounds, each row's watermark and its ``late`` flag."""
-    marked = with_watermark(sold, event_ms, ARRIVAL_ORDER, delay_ms)
+    marked = with_watermark(sold, event_ms, ARRIVAL_ORDER, delay_ms, boundary_source=boundary_source)
     windowed = tumbling(marked, event_ms, size_ms)
     return windowed.withColumn("late", late_flag("watermark", "window_end_ms"))
 
 
-def windowed_item_sales(sold: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
+def windowed_item_sales(sold: DataFrame, size_ms: int, delay_ms: int,
+                        boundary_source: DataFrame | None = None) -> DataFrame:
     """On-time sales per (item, window) with the first-arriving row's ``biz_time``.
 
     Event time is ``biz_time`` cut to whole seconds; rows whose window had
     closed when they arrived are left out.
     """
     timed = sold.where(F.col("biz_time").isNotNull()).withColumn("event_ms", cut_to_seconds(F.col("biz_time")))
-    tagged = tag_sales_lateness(timed, "event_ms", size_ms, delay_ms).where(~F.col("late"))
+    tagged = tag_sales_lateness(timed, "event_ms", size_ms, delay_ms, boundary_source).where(~F.col("late"))
     first = F.min_by("biz_time", F.struct(*ARRIVAL_ORDER))
     return tagged.groupBy("item", "window_start_ms").agg(
         F.sum("price").alias("price"), first.alias("first_biz_time"))
@@ -41,7 +48,7 @@ def windowed_item_sales(sold: DataFrame, size_ms: int, delay_ms: int) -> DataFra
 
 def minute_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: on-time sale total per item per 60 s event-time window (5 s delay)."""
-    totals = windowed_item_sales(sales(spark, data_dir), 60_000, 5_000)
+    totals = windowed_item_sales(sales(spark, data_dir), 60_000, 5_000, _arrivals(spark, data_dir))
     return totals.select("item", F.col("price").cast("bigint").alias("price"),
                          F.timestamp_millis("window_start_ms").alias("window_start"))
 
@@ -49,7 +56,7 @@ def minute_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def ten_second_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and 10 s window: on-time total and the first sale's minute label."""
     spark_fn = register_minute_label(spark)
-    totals = windowed_item_sales(sales(spark, data_dir), 10_000, 5_000)
+    totals = windowed_item_sales(sales(spark, data_dir), 10_000, 5_000, _arrivals(spark, data_dir))
     return totals.select(
         "item", F.col("price").cast("bigint").alias("price"),
         F.call_function(spark_fn, F.col("first_biz_time").cast("string")).alias("biz_time"),
@@ -66,7 +73,7 @@ def sale_minute_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _five_second_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = sales(spark, data_dir).where(
         F.col("item").isNotNull() & F.col("price").isNotNull() & F.col("biz_time").isNotNull())
-    return tag_sales_lateness(sold, "biz_time", 5_000, 2_000)
+    return tag_sales_lateness(sold, "biz_time", 5_000, 2_000, _arrivals(spark, data_dir))
 
 
 def sale_window_sums_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,8 @@ def sale_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = sales(spark, data_dir).where(F.col("item").isNotNull() & F.col("price").isNotNull())
-    return count_window_pairs(sold.select("item", "price", *ARRIVAL_ORDER), "item", ARRIVAL_ORDER, "price", 2)
+    return count_window_pairs(sold.select("item", "price", *ARRIVAL_ORDER), "item", ARRIVAL_ORDER, "price", 2,
+                              boundary_source=_arrivals(spark, data_dir))
 
 
 def sale_count_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:

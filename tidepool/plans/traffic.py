@@ -23,12 +23,14 @@ def traffic_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic(spark, data_dir)
 
 
-def running_totals(parsed: DataFrame, num_buckets: int | None = None) -> DataFrame:
+def running_totals(parsed: DataFrame, num_buckets: int | None = None,
+                   boundary_source: DataFrame | None = None) -> DataFrame:
     """Per domain, the traffic total after every kept line in ``line_no`` order.
 
     Also carries ``first_time``, the day of the domain's first kept line.
     """
-    ranged = range_bucketed(parsed, ["line_no"], num_buckets, bucket_col="_line_bucket")
+    ranged = range_bucketed(parsed, ["line_no"], num_buckets, bucket_col="_line_bucket",
+                            boundary_source=boundary_source)
     totals = keyed_running_sum(ranged, ["domain"], ["line_no"], "traffic", "traffic_total",
                                F.col("_line_bucket"), first_of={"first_time": "time"})
     return totals.select("line_no", "domain", "first_time", "traffic_total")
@@ -36,7 +38,8 @@ def running_totals(parsed: DataFrame, num_buckets: int | None = None) -> DataFra
 
 def traffic_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running traffic total per domain after every kept log line."""
-    return running_totals(traffic(spark, data_dir))
+    return running_totals(traffic(spark, data_dir),
+                          boundary_source=load(spark, data_dir, "traffic_lines").select("line_no"))
 
 
 def domain_totals(parsed: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def sliding_url_counts(views: DataFrame, size_ms: int = 10_000, slide_ms: int =
     (view, window) pair whose window had closed is dropped.
     """
     timed = views.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select("seq", "url", "ts")
-    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=0, minus_ms=1)
+    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=0, minus_ms=1, boundary_source=views.select("seq"))
     pairs = sliding(marked, "ts", size_ms, slide_ms).where(~late_flag("watermark", "window_end_ms"))
     return pairs.groupBy("url", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("views"))
 
@@ -48,7 +48,8 @@ def url_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 def view_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Every view with the watermark it met on arrival and whether it was behind it."""
     timed = page_views(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "user_name", "url", "ts")
-    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=delay_ms, minus_ms=1)
+    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=delay_ms, minus_ms=1,
+                            boundary_source=timed.select("seq"))
     behind = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
     return marked.select("seq", "user_name", "url", "ts", "watermark", behind.alias("behind"))
 
@@ -56,7 +57,7 @@ def view_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 5_0
 def tag_hourly_lateness(views: DataFrame, delay_ms: int = 600_000) -> DataFrame:
     """Views with their hourly window and a ``late`` flag (window closed on arrival)."""
     timed = views.where(F.col("ts").isNotNull()).select("seq", "ts")
-    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=delay_ms)
+    marked = with_watermark(timed, "ts", ARRIVAL_ORDER, delay_ms=delay_ms, boundary_source=views.select("seq"))
     return tumbling(marked, "ts", 3_600_000).withColumn("late", late_flag("watermark", "window_end_ms"))
 
 
@@ -96,10 +97,11 @@ def running_leader(views: DataFrame, num_buckets: int | None = None) -> DataFram
     which gives a tie to the URL that reached the count last.
     """
     kept = views.where(F.col("url").isNotNull()).select("seq", "url")
-    ranged = range_bucketed(kept, ["seq"], num_buckets, bucket_col="_seq_bucket")
+    ranged = range_bucketed(kept, ["seq"], num_buckets, bucket_col="_seq_bucket", boundary_source=views.select("seq"))
     counted = keyed_running_sum(ranged, ["url"], ["seq"], F.lit(1), "url_views", F.col("_seq_bucket"))
     best = prefix_max(counted, F.struct(F.col("url_views").cast("bigint").alias("n"), "seq", "url"),
-                      ["seq"], "_leader", inclusive=True, num_buckets=num_buckets)
+                      ["seq"], "_leader", inclusive=True, num_buckets=num_buckets,
+                      boundary_source=views.select("seq"))
     return best.select("seq", F.col("_leader.url").alias("leader_url"), F.col("_leader.n").alias("leader_views"))
 
 

@@ -37,7 +37,8 @@ def batch_word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_counts(lines: DataFrame, num_buckets: int | None = None) -> DataFrame:
     """Each non-empty comma token with its word's count so far, in (line_no, pos) order."""
     toks = tokens(lines, ",", keep_position=True).where(F.col("word") != F.lit(""))
-    ranged = range_bucketed(toks, ["line_no", "pos"], num_buckets, bucket_col="_line_bucket")
+    ranged = range_bucketed(toks, ["line_no", "pos"], num_buckets, bucket_col="_line_bucket",
+                            boundary_source=lines.select("line_no"))
     counted = keyed_running_sum(ranged, ["word"], ["line_no", "pos"], F.lit(1), "count", F.col("_line_bucket"))
     return counted.select("line_no", "pos", "word", F.col("count").cast("bigint"))
 
