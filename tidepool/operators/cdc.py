@@ -49,46 +49,60 @@ def normalize(msgs: DataFrame) -> DataFrame:
     )
 
 
+def _flagged_envelopes(msgs: DataFrame, columns, keep) -> DataFrame:
+    """Decoded ``columns`` with a ``keep`` flag, redeliveries dropped, then filtered on the flag.
+
+    The flag is evaluated beside the decoded fields and applied after the
+    de-duplication aggregate, so the optimizer cannot push it beneath the
+    decoding and decode every message twice.
+    """
+    staged = msgs.where(F.col("value").isNotNull()).select(
+        "msg_offset", "msg_key", "value", F.try_parse_json(F.col("value")).alias("_v"))
+    v = F.col("_v")
+    decoded = staged.select("msg_offset", *columns(v), keep(v).alias("_keep"))
+    return one_per_offset(decoded, ("_keep",)).where("_keep").drop("_keep")
+
+
 def captured(msgs: DataFrame, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
     """Envelopes of the listed databases and ``db.table`` names, passed through unchanged."""
-    env = envelopes(msgs)
-    db = F.try_variant_get(F.col("_v"), "$.source.db", "string")
-    table = F.try_variant_get(F.col("_v"), "$.source.table", "string")
-    keep = db.isin(*databases) & F.concat(db, F.lit("."), table).isin(*tables)
-    return env.where(keep).select("msg_offset", "value")
+    def keep(v):
+        db = F.try_variant_get(v, "$.source.db", "string")
+        table = F.try_variant_get(v, "$.source.table", "string")
+        return F.coalesce(db.isin(*databases) & F.concat(db, F.lit("."), table).isin(*tables), F.lit(False))
+    return _flagged_envelopes(msgs, lambda v: [F.col("value")], keep)
 
 
 def changes_of(msgs: DataFrame, table: str, key: str, key_type: str) -> DataFrame:
-    """The changes of one table with their key, operation, after image and binlog position."""
-    env = envelopes(msgs)
-    v = F.col("_v")
-    src_table = F.try_variant_get(v, "$.source.table", "string")
-    key_value = F.coalesce(
-        F.try_variant_get(v, f"$.after.{key}", key_type),
-        F.try_variant_get(v, f"$.before.{key}", key_type),
-        F.try_variant_get(F.try_parse_json(F.col("msg_key")), f"$.{key}", key_type),
-    )
-    return env.where(src_table == F.lit(table)).select(
-        key_value.alias(key),
-        J.text(v, "op").alias("op"),
-        J.field(v, "after").alias("after"),
-        F.struct(F.try_variant_get(v, "$.source.file", "string").alias("file"),
-                 F.try_variant_get(v, "$.source.pos", "bigint").alias("pos"),
-                 F.try_variant_get(v, "$.source.row", "bigint").alias("row"),
-                 F.col("msg_offset").alias("offset")).alias("position"),
-    )
+    """The changes of one table: key, operation, after image (JSON text) and binlog position."""
+    def columns(v):
+        key_value = F.coalesce(
+            F.try_variant_get(v, f"$.after.{key}", key_type),
+            F.try_variant_get(v, f"$.before.{key}", key_type),
+            F.try_variant_get(F.try_parse_json(F.col("msg_key")), f"$.{key}", key_type),
+        )
+        return [key_value.alias(key), J.text(v, "op").alias("op"), F.to_json(J.field(v, "after")).alias("after"),
+                F.struct(F.try_variant_get(v, "$.source.file", "string").alias("file"),
+                         F.try_variant_get(v, "$.source.pos", "bigint").alias("pos"),
+                         F.try_variant_get(v, "$.source.row", "bigint").alias("row"),
+                         F.col("msg_offset").alias("offset")).alias("position")]
+
+    def keep(v):
+        return F.coalesce(F.try_variant_get(v, "$.source.table", "string") == F.lit(table), F.lit(False))
+
+    return _flagged_envelopes(msgs, columns, keep).drop("msg_offset")
 
 
 def current_state(changes: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
     """Rows left after applying ``changes`` in binlog order: the last change per key decides.
 
-    ``r``, ``c`` and ``u`` leave the after image; ``d`` removes the row.
+    ``r``, ``c`` and ``u`` leave the after image (JSON text); ``d`` removes the row.
     Applying a change twice gives the same result.  ``columns`` maps the
     image fields to their types.
     """
     last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"), "position").alias("_last"))
-    alive = last.where(F.col("_last.op") != F.lit("d"))
-    image = F.col("_last.after")
+    alive = last.where(F.col("_last.op") != F.lit("d")).select(
+        key, F.try_parse_json(F.col("_last.after")).alias("_image"))
+    image = F.col("_image")
     return alive.select(
         *[(F.col(key) if name == key else F.try_variant_get(image, f"$.{name}", dtype)).cast(dtype).alias(name)
           for name, dtype in columns.items()])

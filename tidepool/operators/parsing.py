@@ -20,17 +20,22 @@ from tidepool.functions import json as J
 from tidepool.functions.text import field_at, is_integer_text, java_split, java_trim
 
 
-def one_per_offset(df: DataFrame) -> DataFrame:
+def one_per_offset(df: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per message.
 
     Redelivered copies share ``msg_offset`` and are identical, so after any
-    row-wise projection they stay identical and ``distinct`` keeps exactly
-    one.  ``distinct`` groups on all columns without aggregate buffers, so it
-    runs as a hash aggregate combined map-side, and the optimizer cannot
-    prune its columns differently in different branches of a plan, which
-    lets branches share its shuffle.
+    row-wise projection they stay identical and grouping on all columns
+    keeps exactly one.  The grouping runs as a hash aggregate combined
+    map-side, and the optimizer cannot prune its columns differently in
+    different branches of a plan, which lets branches share its shuffle.
+    ``flags`` (boolean columns) are carried as aggregate outputs instead of
+    grouping keys, so a filter on them stays above the aggregate rather than
+    being pushed beneath the decoding and evaluated there per field.
     """
-    return df.distinct()
+    if not flags:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in flags]
+    return df.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags]).select(*df.columns)
 
 
 # ---------------------------------------------------------------- app events
@@ -77,15 +82,20 @@ def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = (), columns: tuple
                      where=None) -> DataFrame:
     """Typed app events, one row per valid message (see :func:`decode_app_events`).
 
-    ``columns`` narrows the result (``msg_offset`` is always kept) and
-    ``where`` filters events, both before redeliveries are dropped, so the
-    de-duplication shuffle carries only what the job needs.
+    ``columns`` narrows the result (``msg_offset`` is always kept) before
+    redeliveries are dropped, so the de-duplication shuffle carries only
+    what the job needs; ``where`` (a column over the decoded fields) is
+    evaluated alongside and applied after it.
     """
-    decoded = decode_app_events(msgs, keep).where("_ok")
-    if where is not None:
-        decoded = decoded.where(where)
-    wanted = ["msg_offset", *keep, *(c for c in (columns or APP_EVENT_COLUMNS) if c != "msg_offset")]
-    return one_per_offset(decoded.select(*dict.fromkeys(wanted)))
+    decoded = decode_app_events(msgs, keep)
+    wanted = list(dict.fromkeys(["msg_offset", *keep, *(c for c in (columns or APP_EVENT_COLUMNS))]))
+    flags = [F.col("_ok")] + ([where.alias("_where")] if where is not None else [])
+    # Filters stay above the de-duplication aggregate: below it they would be
+    # pushed beneath the parse and re-parse the message for every field.
+    unique = one_per_offset(decoded.select(*wanted, *flags), tuple(f for f in ("_ok", "_where")
+                                                                     if f == "_ok" or where is not None))
+    kept = unique.where("_ok") if where is None else unique.where(F.col("_ok") & F.col("_where"))
+    return kept.select(*wanted)
 
 
 def startup_events(events: DataFrame) -> DataFrame:
@@ -95,24 +105,28 @@ def startup_events(events: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- sales
 
-def parse_sales(msgs: DataFrame) -> DataFrame:
+def parse_sales(msgs: DataFrame, where=None) -> DataFrame:
     """Sales as ``msg_offset, arrival_ts, item, price, biz_time``.
 
     ``price`` is a JSON number truncated toward zero or a digit string;
     ``biz_time`` a JSON integer or digit string; anything else is null.
-    Values that are null, empty or not JSON objects are dropped.
+    Values that are null, empty or not JSON objects are dropped.  ``where``
+    (a column over ``item``, ``price`` and ``biz_time``) is evaluated beside
+    the fields and applied after redeliveries are dropped.
     """
     staged = msgs.select("msg_offset", "arrival_ts", J.parse("value").alias("_v"))
     v = F.col("_v")
     biz_time, _ = J.integer_or_digits(v, "biz_time", "bigint")
-    typed = staged.select(
+    fields = staged.select(
         "msg_offset", "arrival_ts",
         J.text(v, "item").alias("item"),
         J.truncated_int_or_digits(v, "price", "int").alias("price"),
         biz_time.alias("biz_time"),
         J.is_object(v).alias("_ok"),
     )
-    return one_per_offset(typed).where("_ok").drop("_ok")
+    ok = F.col("_ok") if where is None else F.col("_ok") & F.coalesce(where, F.lit(False))
+    typed = fields.select("msg_offset", "arrival_ts", "item", "price", "biz_time", ok.alias("_ok"))
+    return one_per_offset(typed, ("_ok",)).where("_ok").drop("_ok")
 
 
 # -------------------------------------------------------------------- orders
@@ -135,7 +149,7 @@ def decode_orders(msgs: DataFrame) -> DataFrame:
 
 def parse_orders(msgs: DataFrame) -> DataFrame:
     """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
-    return one_per_offset(decode_orders(msgs)).where("_ok").drop("_ok")
+    return one_per_offset(decode_orders(msgs), ("_ok",)).where("_ok").drop("_ok")
 
 
 def decode_order_details(msgs: DataFrame) -> DataFrame:
@@ -165,7 +179,7 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
-    return one_per_offset(decode_order_details(msgs)).where("_ok").drop("_ok")
+    return one_per_offset(decode_order_details(msgs), ("_ok",)).where("_ok").drop("_ok")
 
 
 # ---------------------------------------------------------------------- bids
@@ -173,15 +187,18 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
 BID_SCHEMA = "bidtime timestamp, price decimal(10,2), item string"
 
 
-def parse_bids_strict(msgs: DataFrame) -> DataFrame:
+def parse_bids_strict(msgs: DataFrame, where=None) -> DataFrame:
     """Bids read with a fixed schema, failing the job on any malformed message.
 
     A value that is not a JSON object, or a present field that cannot be
     read as its declared type, raises instead of producing a row.  A null
-    value is a tombstone carrying no record and is skipped.
+    value is a tombstone carrying no record and is skipped.  ``where`` (a
+    column over the bid fields) is applied after redeliveries are dropped.
     """
     options = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
-    raw = F.try_parse_json(F.col("value"))
+    staged = msgs.where(F.col("value").isNotNull()).select(
+        "msg_offset", "value", F.try_parse_json(F.col("value")).alias("_raw"))
+    raw = F.col("_raw")
     parsed = F.from_json(F.col("value"), BID_SCHEMA, options)
     not_object = ~F.coalesce(F.schema_of_variant(raw).startswith("OBJECT"), F.lit(False))
     mistyped = F.lit(False)
@@ -193,8 +210,12 @@ def parse_bids_strict(msgs: DataFrame) -> DataFrame:
         .when(mistyped, F.raise_error(F.concat(F.lit("mistyped bid field at offset "), offset_text)))
         .otherwise(parsed)
     )
-    typed = msgs.where(F.col("value").isNotNull()).select("msg_offset", checked.alias("_b"))
-    return one_per_offset(typed.select("msg_offset", "_b.bidtime", "_b.price", "_b.item"))
+    typed = staged.select("msg_offset", checked.alias("_b"))
+    fields = typed.select("msg_offset", "_b.bidtime", "_b.price", "_b.item")
+    if where is None:
+        return one_per_offset(fields)
+    flagged = fields.withColumn("_ok", F.coalesce(where, F.lit(False)))
+    return one_per_offset(flagged, ("_ok",)).where("_ok").drop("_ok")
 
 
 # --------------------------------------------------------------- text lines

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import window_start_ms
 from tidepool.operators.parsing import parse_bids_strict
 from tidepool.tables import load
 
@@ -16,10 +17,12 @@ def bid_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decimal bid total and bid count per item per ten-minute window of bid time."""
-    bids = bid_strict_scan(spark, data_dir).where(F.col("bidtime").isNotNull())
-    grouped = bids.groupBy("item", F.window("bidtime", "10 minutes").alias("w")).agg(
+    bids = parse_bids_strict(load(spark, data_dir, "bid_msgs"), F.col("bidtime").isNotNull())
+    start = window_start_ms(F.unix_micros("bidtime"), 600_000_000).alias("start_us")
+    grouped = bids.groupBy("item", start).agg(
         F.sum("price").cast("decimal(20,2)").alias("price_total"), F.count(F.lit(1)).alias("bids"))
-    return grouped.select("item", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return grouped.select("item", F.timestamp_micros("start_us").alias("window_start"),
+                          F.timestamp_micros(F.col("start_us") + F.lit(600_000_000)).alias("window_end"),
                           "price_total", "bids")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import cut_to_seconds
-from tidepool.operators.joins import interval_left_join
+from tidepool.functions.time import cut_to_seconds, window_start_ms
+from tidepool.operators.joins import interval_left_join, key_match
 from tidepool.operators.parsing import parse_order_details, parse_orders
 from tidepool.sinks.topics import as_topic_records
 from tidepool.tables import load
@@ -69,7 +69,7 @@ def orders_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = details(spark, data_dir).select("order_id", "detail_ts")
     lo = F.col("l.order_ts") - F.expr(f"INTERVAL {JOIN_RANGE}")
     hi = F.col("l.order_ts") + F.expr(f"INTERVAL {JOIN_RANGE}")
-    cond = (F.col("l.order_id") == F.col("r.order_id")) & F.col("r.detail_ts").between(lo, hi)
+    cond = key_match("order_id") & F.col("r.detail_ts").between(lo, hi)
     unmatched = placed.alias("l").join(lines.alias("r"), cond, "left_anti")
     return unmatched.select("order_offset", "uid", "order_id", F.col("order_ts").alias("add_time"))
 
@@ -80,11 +80,11 @@ def order_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     per_order = pairs.groupBy("order_offset", "order_ts").agg(
         F.max(F.col("detail_offset").isNotNull().cast("int")).alias("matched"),
         F.sum(F.col("price") * F.col("num")).alias("revenue"))
-    minute = per_order.groupBy(F.window("order_ts", "1 minute").alias("w")).agg(
+    minute = per_order.groupBy(window_start_ms(F.unix_millis("order_ts"), 60_000).alias("start_ms")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("matched").cast("bigint").alias("matched_orders"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
-    return minute.select(F.col("w.start").alias("window_start"), "orders", "matched_orders", "revenue")
+    return minute.select(F.timestamp_millis("start_ms").alias("window_start"), "orders", "matched_orders", "revenue")
 
 
 ORDER_TOPIC = "order_wide"

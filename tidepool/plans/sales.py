@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import cut_to_seconds, register_minute_label
@@ -14,9 +14,21 @@ from tidepool.tables import load
 ARRIVAL_ORDER = ("arrival_ts", "msg_offset")
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed sales: ``msg_offset, arrival_ts, item, price, biz_time``."""
-    return parse_sales(load(spark, data_dir, "sale_msgs"))
+def sales(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Parsed sales: ``msg_offset, arrival_ts, item, price, biz_time``, optionally filtered by ``where``."""
+    return parse_sales(load(spark, data_dir, "sale_msgs"), where)
+
+
+def has_time() -> Column:
+    return F.col("biz_time").isNotNull()
+
+
+def priced_item() -> Column:
+    return F.col("item").isNotNull() & F.col("price").isNotNull()
+
+
+def complete() -> Column:
+    return priced_item() & has_time()
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +48,11 @@ def windowed_item_sales(sold: DataFrame, size_ms: int, delay_ms: int,
                         boundary_source: DataFrame | None = None) -> DataFrame:
     """On-time sales per (item, window) with the first-arriving row's ``biz_time``.
 
+    ``sold`` must hold rows with a ``biz_time`` (filter while decoding).
     Event time is ``biz_time`` cut to whole seconds; rows whose window had
     closed when they arrived are left out.
     """
-    timed = sold.where(F.col("biz_time").isNotNull()).withColumn("event_ms", cut_to_seconds(F.col("biz_time")))
+    timed = sold.withColumn("event_ms", cut_to_seconds(F.col("biz_time")))
     tagged = tag_sales_lateness(timed, "event_ms", size_ms, delay_ms, boundary_source).where(~F.col("late"))
     first = F.min_by("biz_time", F.struct(*ARRIVAL_ORDER))
     return tagged.groupBy("item", "window_start_ms").agg(
@@ -48,7 +61,7 @@ def windowed_item_sales(sold: DataFrame, size_ms: int, delay_ms: int,
 
 def minute_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: on-time sale total per item per 60 s event-time window (5 s delay)."""
-    totals = windowed_item_sales(sales(spark, data_dir), 60_000, 5_000, _arrivals(spark, data_dir))
+    totals = windowed_item_sales(sales(spark, data_dir, has_time()), 60_000, 5_000, _arrivals(spark, data_dir))
     return totals.select("item", F.col("price").cast("bigint").alias("price"),
                          F.timestamp_millis("window_start_ms").alias("window_start"))
 
@@ -56,7 +69,7 @@ def minute_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def ten_second_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and 10 s window: on-time total and the first sale's minute label."""
     spark_fn = register_minute_label(spark)
-    totals = windowed_item_sales(sales(spark, data_dir), 10_000, 5_000, _arrivals(spark, data_dir))
+    totals = windowed_item_sales(sales(spark, data_dir, has_time()), 10_000, 5_000, _arrivals(spark, data_dir))
     return totals.select(
         "item", F.col("price").cast("bigint").alias("price"),
         F.call_function(spark_fn, F.col("first_biz_time").cast("string")).alias("biz_time"),
@@ -66,13 +79,12 @@ def ten_second_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_minute_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's ``biz_time`` passed through the SQL-registered minute-label function."""
     name = register_minute_label(spark)
-    sold = sales(spark, data_dir).where(F.col("biz_time").isNotNull())
+    sold = sales(spark, data_dir, has_time())
     return sold.select("msg_offset", F.call_function(name, F.col("biz_time").cast("string")).alias("minute_label"))
 
 
 def _five_second_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    sold = sales(spark, data_dir).where(
-        F.col("item").isNotNull() & F.col("price").isNotNull() & F.col("biz_time").isNotNull())
+    sold = sales(spark, data_dir, complete())
     return tag_sales_lateness(sold, "biz_time", 5_000, 2_000, _arrivals(spark, data_dir))
 
 
@@ -94,7 +106,7 @@ def sale_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    sold = sales(spark, data_dir).where(F.col("item").isNotNull() & F.col("price").isNotNull())
+    sold = sales(spark, data_dir, priced_item())
     return count_window_pairs(sold.select("item", "price", *ARRIVAL_ORDER), "item", ARRIVAL_ORDER, "price", 2,
                               boundary_source=_arrivals(spark, data_dir))
 
@@ -115,8 +127,7 @@ def sale_count_window_avg_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_top_items_by_sales(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` items with the highest sale total in each hour (ties by item)."""
-    sold = sales(spark, data_dir).where(
-        F.col("item").isNotNull() & F.col("price").isNotNull() & F.col("biz_time").isNotNull())
+    sold = sales(spark, data_dir, complete())
     timed = tumbling(sold.withColumn("event_ms", cut_to_seconds(F.col("biz_time"))), "event_ms", 3_600_000)
     totals = timed.groupBy("window_start_ms", "item").agg(F.sum("price").cast("bigint").alias("price"))
     ranked = top_n(totals, ["window_start_ms"], [F.col("price").desc(), F.col("item").asc()], n)

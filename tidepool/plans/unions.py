@@ -21,7 +21,7 @@ def co_map(texts: DataFrame, numbers: DataFrame) -> DataFrame:
 def co_map_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word lines and sale prices merged into one stream of strings (duplicates kept)."""
     texts = load(spark, data_dir, "word_lines")
-    numbers = sales(spark, data_dir).where(F.col("price").isNotNull())
+    numbers = sales(spark, data_dir, F.col("price").isNotNull())
     return co_map(texts, numbers)
 
 

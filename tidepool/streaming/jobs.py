@@ -250,7 +250,7 @@ def start_cdc_apply(spark: SparkSession, source_dir: str, work_dir: str, table:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = changes_of(batch, table, key, key_type)
-        last = changes.groupBy(key).agg(F.max_by(F.struct("op", F.to_json("after").alias("after")),
+        last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"),
                                                  "position").alias("c"), F.max("position").alias("position"))
         write_batch(last.select(key, "c.op", "c.after", "position"), changes_dir, batch_id)
 
