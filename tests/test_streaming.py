@@ -254,3 +254,32 @@ def test_view_timers_stream(spark, sf001, tmp_path):
     jobs.start_view_timers(spark, _source(tmp_path, parts, PARTS), work).awaitTermination(600)
     got = spark.read.parquet(os.path.join(work, "records")).where("user_name <> 'sentinel'")
     assert same_rows(got.collect(), view_timers(spark, sf001).collect())
+
+
+def test_consecutive_failures_stream(spark, sf001, tmp_path):
+    from tidepool.plans.logins import consecutive_login_failures
+    parts = write_replay_files(load(spark, sf001, "login_lines"), ["line_no"], PARTS, str(tmp_path / "logins"))
+    work = str(tmp_path / "w")
+    for upto in (2, PARTS):
+        query, job = jobs.start_consecutive_failures(spark, _source(tmp_path, parts, upto), work)
+        query.awaitTermination(300)
+    job.flush(spark, 10_000)
+    assert same_rows(job.matches(spark).collect(), consecutive_login_failures(spark, sf001).collect())
+
+
+def test_consecutive_failures_waits_for_disorder(spark, tmp_path):
+    from tidepool.plans.logins import consecutive_failures, on_time_logins
+    from tidepool.streaming.patterns import ConsecutiveFailures
+    # Made-up login lines; the third arrives late but falls between the first two.
+    batches = [[(1, "a,1.1.1.1,failure,100"), (2, "a,1.1.1.1,failure,104"), (3, "b,1.1.1.1,failure,101")],
+               [(4, "a,1.1.1.1,failure,102"), (5, "b,1.1.1.1,success,103"), (6, "a,1.1.1.1,failure,90")],
+               [(7, "b,1.1.1.1,failure,110"), (8, "b,1.1.1.1,failure,111")]]
+    job = ConsecutiveFailures(str(tmp_path / "state"))
+    for i, rows in enumerate(batches):
+        job(spark.createDataFrame(rows, "line_no bigint, line string"), i)
+    job.flush(spark, len(batches))
+    everything = spark.createDataFrame([r for rows in batches for r in rows], "line_no bigint, line string")
+    expected = consecutive_failures(on_time_logins(everything)).collect()
+    got = job.matches(spark).collect()
+    assert same_rows(got, expected)
+    assert sorted((r.first_date, r.second_date) for r in got) == [(100, 102), (102, 104), (110, 111)]

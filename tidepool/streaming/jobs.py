@@ -471,3 +471,18 @@ def start_view_timers(spark: SparkSession, source_dir: str, work_dir: str, delay
     stamped = views.select("user_name", F.date_trunc("millisecond", "arrival_ts").alias("at"))
     return _start(arrival_timers(stamped, delay_ms), work_dir, available_now, trigger_interval, fmt="parquet",
                   path=os.path.join(work_dir, "records"))
+
+
+# ------------------------------------------------------------------ logins
+
+def start_consecutive_failures(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
+                               available_now: bool = True, trigger_interval: str = "5 seconds"):
+    """Stream the login log into matches of two adjacent failures within three seconds.
+
+    Returns ``(query, job)``; after the input ends call ``job.flush(spark, id)``
+    with a batch id beyond the last one to release the events still buffered.
+    """
+    from tidepool.streaming.patterns import ConsecutiveFailures
+    job = ConsecutiveFailures(os.path.join(work_dir, "state"))
+    lines = file_stream(spark, source_dir, LINES_SCHEMA, files_per_trigger)
+    return _start(lines, work_dir, available_now, trigger_interval, handler=job), job
