@@ -1,7 +1,5 @@
 """Column expressions shared by the jobs."""
 
-from tidepool.functions.text import (
-    field_at,
-    java_split,
-    java_trim,
-)
+from tidepool.functions.text import field_at, java_split, java_trim
+
+__all__ = ["field_at", "java_split", "java_trim"]

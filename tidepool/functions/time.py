@@ -17,14 +17,6 @@ def window_start_ms(ms: Column, size_ms: int, offset_ms: int = 0) -> Column:
     return ms - F.pmod(ms - F.lit(offset_ms), F.lit(size_ms))
 
 
-def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
-def timestamp_to_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def stamp_ingestion(df: DataFrame, name: str = "ingested_at") -> DataFrame:
     """Add the time rows were taken in (one value per query or micro-batch)."""
     return df.withColumn(name, F.current_timestamp())

@@ -30,10 +30,6 @@ from tidepool.session import bucket_count
 _BUCKET = "_scan_bucket"
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def _numeric(df: DataFrame, name: str) -> Column:
     dtype = dict(df.dtypes)[name]
     if dtype.startswith("timestamp"):
