@@ -95,3 +95,31 @@ def test_tokens_keep_positions(spark):
     out = [tuple(r) for r in tokens(df, ",", keep_position=True).orderBy("line_no", "pos").collect()]
     assert out == [(1, 1, "a"), (1, 2, ""), (1, 3, "b"), (3, 1, "")]
     assert tokens(df, ",").where(F.col("word") != "").count() == 2
+
+
+def test_strict_bids_fail_on_malformed_and_skip_tombstones(spark):
+    import pytest
+
+    from tidepool.operators.parsing import parse_bids_strict
+    good = [(1, T0, '{"bidtime":"2024-03-01 05:00:47","price":716.40,"item":"lot-a"}'), (2, T0, None),
+            (3, T0, '{"bidtime":"2024-03-01 05:00:48","price":null}')]
+    df = spark.createDataFrame(good, "msg_offset bigint, arrival_ts timestamp, value string")
+    rows = {r.msg_offset: (str(r.price), r.item) for r in parse_bids_strict(df).collect()}
+    assert rows == {1: ("716.40", "lot-a"), 3: ("None", None)}
+    for broken in ('{"bidtime":"yesterday","price":1.0}', '{"price":"abc"}', "[1]", "{trunc"):
+        bad = spark.createDataFrame([(9, T0, broken)], "msg_offset bigint, arrival_ts timestamp, value string")
+        with pytest.raises(Exception, match="(?i)malformed|mistyped"):
+            parse_bids_strict(bad).collect()
+
+
+def test_traffic_line_with_bad_number_fails(spark):
+    import pytest
+    df = spark.createDataFrame([(1, "20240301,a.com,12x")], "line_no bigint, line string")
+    with pytest.raises(Exception, match="unparseable traffic line"):
+        parse_traffic(df).collect()
+
+
+def test_topic_read_latest_is_empty(spark, sf0001):
+    from tidepool.plans.app_events import app_topic_read
+    assert app_topic_read(spark, sf0001, starting="latest").count() == 0
+    assert app_topic_read(spark, sf0001).count() > 0
