@@ -283,3 +283,13 @@ def test_consecutive_failures_waits_for_disorder(spark, tmp_path):
     got = job.matches(spark).collect()
     assert same_rows(got, expected)
     assert sorted((r.first_date, r.second_date) for r in got) == [(100, 102), (102, 104), (110, 111)]
+
+
+@pytest.mark.parametrize("parts", [2, 7])
+def test_flagship_is_independent_of_batch_cuts(spark, sf001, tmp_path, parts):
+    folders = write_replay_files(load(spark, sf001, "sale_msgs"), ["arrival_ts", "msg_offset"], parts,
+                                 str(tmp_path / "sales"))
+    query, job = jobs.start_item_window_sales(spark, _source(tmp_path, folders, parts), str(tmp_path / "work"))
+    query.awaitTermination(300)
+    table = jobs.item_window_table(spark, job).select("item", "price", "window_start")
+    assert same_rows(table.collect(), sales.minute_item_sales(spark, sf001).collect())
