@@ -58,6 +58,9 @@ def test_bucketed_archive_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, "bucket string, msg_offset bigint, value string")
     path = str(tmp_path / "archive")
     write_bucketed_text(df, path, spread_by=("msg_offset",), avg_line_bytes=1, roll_bytes=2)
+    hashed = str(tmp_path / "hashed")
+    write_bucketed_text(df, hashed)
+    assert sorted(tuple(r) for r in read_bucketed_text(spark, hashed).collect()) == sorted((b, v) for b, _, v in rows)
     back = sorted(tuple(r) for r in read_bucketed_text(spark, path).collect())
     assert back == sorted((b, v) for b, _, v in rows)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import bucket_count
+
 ROLL_BYTES = 4 * 1024 * 1024
 
 
@@ -21,16 +23,26 @@ def rows_per_file(avg_line_bytes: float, roll_bytes: int = ROLL_BYTES) -> int:
 
 
 def write_bucketed_text(rows: DataFrame, path: str, bucket_col: str = "bucket", value_col: str = "value",
-                        spread_by: tuple[str, ...] = (), avg_line_bytes: float = 512.0,
-                        roll_bytes: int = ROLL_BYTES) -> None:
+                        spread_by: tuple[str, ...] = (), boundary_source: DataFrame | None = None,
+                        avg_line_bytes: float = 512.0, roll_bytes: int = ROLL_BYTES) -> None:
     """Write ``value_col`` as UTF-8 lines under ``path/<bucket_col>=<bucket>/``.
 
-    Rows are range-partitioned on the bucket (then ``spread_by``) before
-    writing: each bucket folder gets few files, and a bucket holding a large
-    share of the rows is still split over several writers.  Part files roll
-    at roughly ``roll_bytes``.
+    With ``spread_by`` (an order the buckets follow, such as arrival time)
+    rows are cut into similar-sized ranges of that order and each range goes
+    to its own writer: a bucket folder gets few files, and a bucket holding a
+    large share of the rows is still split over several writers.  Range
+    boundaries come from ``boundary_source`` when given (see
+    :func:`tidepool.operators.ordering.range_bucketed`).  Without it rows are
+    hashed on the bucket.  Part files roll at roughly ``roll_bytes``.
     """
-    (rows.repartitionByRange(bucket_col, *spread_by)
+    from tidepool.operators.ordering import range_bucketed
+    writers = bucket_count(rows.sparkSession)
+    if spread_by:
+        ranged = range_bucketed(rows, spread_by, writers, "_writer", boundary_source=boundary_source)
+        placed = ranged.repartitionById(writers, F.col("_writer"))
+    else:
+        placed = rows.repartition(writers, bucket_col)
+    (placed.sortWithinPartitions(bucket_col)
      .select(bucket_col, value_col)
      .write.mode("errorifexists")
      .option("maxRecordsPerFile", rows_per_file(avg_line_bytes, roll_bytes))
