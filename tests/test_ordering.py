@@ -85,3 +85,12 @@ def test_keyed_previous_matches_lag(spark):
             if i and t - events[i - 1][0] <= 2:
                 expected = (events[i - 1][1], events[i - 1][0])
             assert got[line_no] == expected
+
+
+def test_prefix_max_reuses_given_buckets(spark):
+    data = _rows(200, 99)
+    df = spark.createDataFrame(data, "pos bigint, key string, value int")
+    ranged = range_bucketed(df, ["pos"], 5, bucket_col="b")
+    reused = {r.pos: r.m for r in prefix_max(ranged, "value", ["pos"], "m", bucket_col="b").collect()}
+    fresh = {r.pos: r.m for r in prefix_max(df, "value", ["pos"], "m", num_buckets=3).collect()}
+    assert reused == fresh

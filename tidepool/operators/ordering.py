@@ -79,17 +79,22 @@ def range_bucketed(df: DataFrame, order_by: Sequence[str], num_buckets: int | No
 
 def prefix_max(df: DataFrame, value: str | Column, order_by: Sequence[str], out: str,
                inclusive: bool = False, num_buckets: int | None = None,
-               boundary_source: DataFrame | None = None) -> DataFrame:
+               boundary_source: DataFrame | None = None, bucket_col: str | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows before each row in ``order_by``.
 
     ``order_by`` must be a total order (unique per row).  With
     ``inclusive`` the row itself counts.  Null values are ignored; a row with
     no earlier non-null value gets null.  ``value`` may be a struct, which
     gives an arg-max (its first field decides, later fields break ties).
+    ``bucket_col`` reuses range buckets the rows already carry (numbers that
+    never decrease along ``order_by``) instead of sampling new ones.
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    tagged = range_bucketed(df.withColumn("_scan_value", value_col), order_by, num_buckets,
-                            boundary_source=boundary_source)
+    valued = df.withColumn("_scan_value", value_col)
+    if bucket_col is not None:
+        tagged = valued.withColumn(_BUCKET, F.col(bucket_col))
+    else:
+        tagged = range_bucketed(valued, order_by, num_buckets, boundary_source=boundary_source)
     last = Window.currentRow if inclusive else -1
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
     whole_bucket = Window.partitionBy(_BUCKET)

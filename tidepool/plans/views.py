@@ -100,8 +100,7 @@ def running_leader(views: DataFrame, num_buckets: int | None = None) -> DataFram
     ranged = range_bucketed(kept, ["seq"], num_buckets, bucket_col="_seq_bucket", boundary_source=views.select("seq"))
     counted = keyed_running_sum(ranged, ["url"], ["seq"], F.lit(1), "url_views", F.col("_seq_bucket"))
     best = prefix_max(counted, F.struct(F.col("url_views").cast("bigint").alias("n"), "seq", "url"),
-                      ["seq"], "_leader", inclusive=True, num_buckets=num_buckets,
-                      boundary_source=views.select("seq"))
+                      ["seq"], "_leader", inclusive=True, bucket_col="_seq_bucket")
     return best.select("seq", F.col("_leader.url").alias("leader_url"), F.col("_leader.n").alias("leader_views"))
 
 
