@@ -42,3 +42,28 @@ def test_double_text_column(spark):
     from tidepool.functions.numbers import double_text
     df = spark.createDataFrame([(7861.0,), (1e7,), (None,)], "x double")
     assert [r.t for r in df.select(double_text(F.col("x")).alias("t")).collect()] == ["7861.0", "1.0E7", None]
+
+
+def _split_rule(line: str, sep: str) -> list[str]:
+    """The log splitting rule in plain Python: cut at every separator, drop trailing empty fields."""
+    if line == "":
+        return [""]
+    parts = line.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_matches_rule_on_generated_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=[",", " ", "\t", "a", "b", "é"], max_size=12), min_size=1, max_size=60))
+    def check(lines):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+        for sep in (",", " "):
+            got = {r.i: r.parts for r in df.select("i", java_split(F.col("line"), sep).alias("parts")).collect()}
+            assert all(got[i] == _split_rule(s, sep) for i, s in enumerate(lines))
+
+    check()
