@@ -235,3 +235,13 @@ def _tie_pieces(sets: DataFrame, links: DataFrame, per_cent: int, task_shingles:
         F.max_by("component", F.struct("count", "component")).alias("largest"))
     rest = joined.join(largest, "cluster").where("component != largest").select("cluster", "doc")
     return saved(tied.unionByName(ask(members.join(rest, ["cluster", "doc"]))), "tied")
+
+
+def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """One document of each group, the one of smallest id, with all its columns.
+
+    Documents without a word stay, as do rows without an id; of rows equal in id and text one stays.
+    """
+    kept = near_duplicates(docs, doc, text, **how).where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.join(kept, F.col(f"`{doc}`") == F.col("_kept"), "left").where(F.col("_kept").isNotNull() | F.col(f"`{doc}`").isNull())
+    return named.withColumn("_text", F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc, "_text"]).drop("_text", "_kept")
