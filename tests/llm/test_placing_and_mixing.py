@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.benchmarks import contained_items, without_items
 from tidepool.llm.mixing import mix_sources, poisson_distribution, tempered_weights
-from tidepool.llm.sharding import regular_tree, shard_of, with_shard, with_slots
+from tidepool.llm.sharding import regular_tree, with_shard, with_shards, with_slots
 
 TREE = regular_tree(3, 2, 4)
 
 
 def test_shards_are_even_and_grow_only_into_the_new_one(spark):
     bigger, biggest = with_shard(TREE, 24), with_shard(with_shard(TREE, 24), 25)
-    rows = spark.range(60_000).select("id", *(shard_of(t, F.col("id")).alias(n) for n, t in (("a", TREE), ("b", bigger), ("c", biggest))))
+    rows = spark.range(60_000)
+    for name, tree in (("a", TREE), ("b", bigger), ("c", biggest)):
+        rows = with_shards(rows, tree, ["id"], name)
     counts = {r["a"]: r["count"] for r in rows.groupBy("a").count().collect()}
     assert sorted(counts) == list(range(24))
     assert all(abs(n - 2500) < 6 * math.sqrt(2500) for n in counts.values())
@@ -26,7 +28,7 @@ def test_shards_are_even_and_grow_only_into_the_new_one(spark):
 
 def test_slots_have_no_gaps(spark):
     rows = spark.createDataFrame([(None, "x")] * 5 + [(i % 50, "x") for i in range(300)], "doc_id long, count string")
-    placed = with_slots(rows.withColumn("shard", shard_of(TREE, F.col("doc_id"))), "shard", [F.col("doc_id")], bucket_rows=10)
+    placed = with_slots(with_shards(rows, TREE, ["doc_id"]), "shard", [F.col("doc_id")], bucket_rows=10)
     found = placed.groupBy("shard").agg(F.sort_array(F.collect_list("slot")).alias("slots")).collect()
     assert sum(len(r.slots) for r in found) == 305
     assert all(r.slots == list(range(len(r.slots))) for r in found)

@@ -91,9 +91,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards, and its shard once there is one more."""
     rows = load(spark, data_dir, "documents").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32("text").alias("text_crc32"))
-    placed = rows.withColumn("law", F.lit("key")).withColumn("shard", sharding.shard_of(SHARDS, F.col("doc_id")))
-    return sharding.with_slots(placed, "shard", [F.col("doc_id"), F.col("text_crc32")]).withColumn(
-        "grown_shard", sharding.shard_of(sharding.with_shard(SHARDS, 24), F.col("doc_id")))
+    placed = sharding.with_shards(rows.withColumn("law", F.lit("key")), SHARDS, ["doc_id"])
+    grown = sharding.with_shards(placed, sharding.with_shard(SHARDS, 24), ["doc_id"], "grown_shard")
+    return sharding.with_slots(grown, "shard", [F.col("doc_id"), F.col("text_crc32")])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

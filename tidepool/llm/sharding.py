@@ -47,23 +47,29 @@ def with_shard(tree: Node, number: int, weight: float = 1.0) -> Node:
     return Node(tree.name, (*tree.children, Node(f"region-of-{number}", (rack,))))
 
 
-def shard_of(tree: Node, *keys: Column) -> Column:
-    """The shard number of each row, decided by ``keys`` and the tree. A null key is a key like any other."""
-    if not tree.children:
-        return F.lit(tree.shard)
-    if len(tree.children) == 1:
-        return shard_of(tree.children[0], *keys)
-
-    def draw(child: Node) -> Column:
-        number = F.shiftrightunsigned(F.xxhash64(F.lit(child.name), *keys), 12)  # 52 bits, exact as a double
-        return -F.log((number + F.lit(0.5)) / F.lit(2.0 ** 52)) / F.lit(child.weight)
-
-    children = [c for c in tree.children if c.weight > 0]
-    best = F.least(*(F.struct(draw(c).alias("draw"), F.lit(i).alias("child")) for i, c in enumerate(children)))["child"]
-    inner = F.lit(None).cast("int")
-    for i, child in reversed(list(enumerate(children))):
-        inner = F.when(best == i, shard_of(child, *keys)).otherwise(inner)
-    return inner
+def with_shards(rows: DataFrame, tree: Node, keys: list[str], column: str = "shard") -> DataFrame:
+    """Add each row's shard number, decided by ``keys`` and the tree. A null key is a key like any other.
+
+    One level is descended after the other: ``column`` holds the number of the node reached so far.
+    """
+
+    def draw(child: Node, number: int) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(F.lit(child.name), *(F.col(f"`{k}`") for k in keys)), 12)
+        uniform = (hashed + F.lit(0.5)) / F.lit(2.0 ** 52)  # 52 bits and a half are exact in a double
+        return F.struct((-F.log(uniform) / F.lit(child.weight)).alias("draw"), F.lit(number).alias("node"))
+
+    level, rows = [tree], rows.withColumn(column, F.lit(0))
+    while any(node.children for node in level):
+        below: list[Node] = []
+        choice = F.lit(None).cast("int")
+        for at, node in enumerate(level):
+            children = [c for c in node.children if c.weight > 0] or [node]
+            draws = [draw(c, len(below) + i) for i, c in enumerate(children)]
+            best = F.least(*draws)["node"] if len(draws) > 1 else F.lit(len(below))
+            choice = F.when(F.col(column) == at, best).otherwise(choice)
+            below += children
+        level, rows = below, rows.withColumn(column, choice)
+    return rows.withColumn(column, F.get(F.array(*(F.lit(n.shard) for n in level)), F.col(column)))
 
 
 def with_slots(rows: DataFrame, shard: str, order: list[Column], bucket_rows: int = 1_000_000) -> DataFrame:
