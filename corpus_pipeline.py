@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there."""
-    placed = docs.withColumn("shard", sharding.shard_of(SHARDS, F.col("doc_id")))
+    placed = sharding.with_shards(docs, SHARDS, ["doc_id"])
     return sharding.with_slots(placed, "shard", [F.col("doc_id"), F.crc32("text")])
 
 
