@@ -16,18 +16,39 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(value: Column | str) -> Column:
-    """The message as a variant (any JSON value), null when it is not JSON."""
+    """The message as a variant for the functions below, null when it is not JSON.
+
+    The parser stops at the end of the first value. The message is therefore read as
+    the first element of an array that ends with a 0, so that text after it shows.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(value)
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant is a JSON object (false for null)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the message is one JSON object and nothing else (false for null)."""
+    first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+    alone = F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.coalesce(first & alone, F.lit(False))
 
 
 def _path(name: str) -> str:
-    return "$." + name
+    return "$[0]." + name
+
+
+def value_at(v: Column, path: str, target: str) -> Column:
+    """The value at a dotted ``path`` as ``target``; null when absent or of another kind."""
+    return F.try_variant_get(v, _path(path), target)
+
+
+def written_with_fraction(source: Column, name: str) -> Column:
+    """True when the message text gives a top-level field as ``5.0`` or ``5e0``.
+
+    A variant keeps such a number as the integer 5, so the text decides. Only texts in
+    which the name is followed by such a number anywhere are looked at more closely.
+    """
+    near = source.rlike(rf'"{name}"\s*:\s*-?[0-9]+[.eE]')
+    return F.coalesce(F.when(near, F.get_json_object(source, "$." + name).rlike(r"\A-?[0-9]+[.eE]")), F.lit(False))
 
 
 def field(v: Column, name: str) -> Column:
@@ -55,17 +76,17 @@ def _is_integral_number(k: Column) -> Column:
     return k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def integer_or_digits(v: Column, name: str, target: str = "bigint") -> tuple[Column, Column]:
+def integer_or_digits(v: Column, source: Column, name: str, target: str = "bigint") -> tuple[Column, Column]:
     """A JSON integer or a string of ASCII digits, as ``target``.
 
-    Returns ``(value, ok)``: ``ok`` is false when the field is present and not
+    ``source`` is the message text. Returns ``(value, ok)``: ``ok`` is false when the field is present and not
     null but is neither form, so callers can reject the whole message.
     """
     k = kind(v, name)
     as_text = text(v, name)
-    digits = (k == F.lit("STRING")) & as_text.rlike("^[0-9]+$")
+    digits = (k == F.lit("STRING")) & as_text.rlike(r"\A[0-9]+\z")
     value = (
-        F.when(_is_integral_number(k), F.try_variant_get(v, _path(name), target))
+        F.when(_is_integral_number(k) & ~written_with_fraction(source, name), F.try_variant_get(v, _path(name), target))
         .when(digits, as_text.try_cast(target))
     )
     absent = k.isNull() | (k == F.lit("VOID"))
@@ -82,7 +103,7 @@ def truncated_int_or_digits(v: Column, name: str, target: str = "int") -> Column
     return (
         F.when(_is_integral_number(k), F.try_variant_get(v, _path(name), target))
         .when(numeric, F.when(F.abs(truncated) < F.lit(2.0 ** 63), truncated.cast("bigint")).try_cast(target))
-        .when((k == F.lit("STRING")) & as_text.rlike("^[0-9]+$"), as_text.try_cast(target))
+        .when((k == F.lit("STRING")) & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast(target))
     )
 
 
@@ -93,10 +114,10 @@ def number(v: Column, name: str, target: str = "double") -> Column:
     return F.when(numeric, F.try_variant_get(v, _path(name), target))
 
 
-def integer(v: Column, name: str, target: str = "int") -> Column:
-    """A JSON integer as ``target``; any other JSON type gives null."""
+def integer(v: Column, source: Column, name: str, target: str = "int") -> Column:
+    """A JSON integer as ``target``; any other JSON type, ``5.0`` included, gives null."""
     k = kind(v, name)
-    return F.when(_is_integral_number(k), F.try_variant_get(v, _path(name), target))
+    return F.when(_is_integral_number(k) & ~written_with_fraction(source, name), F.try_variant_get(v, _path(name), target))
 
 
 def object_text(v: Column, name: str) -> Column:

@@ -29,7 +29,7 @@ def java_split(line: Column | str, sep: str) -> Column:
     """
     line = _col(line)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(line, rf"(?:{quoted})+\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -39,7 +39,7 @@ def java_split(line: Column | str, sep: str) -> Column:
 
 def java_trim(text: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020 (tabs included)."""
-    pattern = f"^{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+$"
+    pattern = rf"\A{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+\z"
     return F.regexp_replace(_col(text), pattern, "")
 
 
@@ -50,4 +50,4 @@ def field_at(parts: Column, index: int) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """True for an optionally signed run of ASCII digits."""
-    return text.rlike("^[+-]?[0-9]+$")
+    return text.rlike(r"\A[+-]?[0-9]+\z")

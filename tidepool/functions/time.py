@@ -28,7 +28,7 @@ def minute_label(epoch_ms_text: Column) -> Column:
     Seconds and milliseconds are dropped, never rounded; text that is not an
     integer gives null.
     """
-    ms = F.when(epoch_ms_text.rlike("^[+-]?[0-9]+$"), epoch_ms_text.try_cast("bigint"))
+    ms = F.when(epoch_ms_text.rlike(r"\A[+-]?[0-9]+\z"), epoch_ms_text.try_cast("bigint"))
     return F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd HH:mm")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
-from tidepool.operators.parsing import one_per_offset
+from tidepool.operators.parsing import one_per_offset, rows_where
 
 # Operation codes of the change envelope and the names they are reported under.
 OPERATION_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
@@ -23,7 +23,7 @@ OPERATION_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 def envelopes(msgs: DataFrame) -> DataFrame:
     """One row per non-tombstone message: ``msg_offset, topic, msg_key, value, _v`` (variant)."""
     live = one_per_offset(msgs).where(F.col("value").isNotNull())
-    return live.withColumn("_v", F.try_parse_json(F.col("value")))
+    return live.withColumn("_v", J.parse("value"))
 
 
 def normalize(msgs: DataFrame) -> DataFrame:
@@ -49,47 +49,42 @@ def normalize(msgs: DataFrame) -> DataFrame:
     )
 
 
-def _flagged_envelopes(msgs: DataFrame, columns, keep) -> DataFrame:
-    """Decoded ``columns`` with a ``keep`` flag, redeliveries dropped, then filtered on the flag.
-
-    The flag is evaluated beside the decoded fields and applied after the
-    de-duplication aggregate, so the optimizer cannot push it beneath the
-    decoding and decode every message twice.
-    """
+def _kept_envelopes(msgs: DataFrame, columns, keep) -> DataFrame:
+    """Decoded ``columns`` of the envelopes to ``keep``, redeliveries dropped; others aren't shuffled."""
     staged = msgs.where(F.col("value").isNotNull()).select(
-        "msg_offset", "msg_key", "value", F.try_parse_json(F.col("value")).alias("_v"))
+        "msg_offset", "msg_key", "value", J.parse("value").alias("_v"))
     v = F.col("_v")
     decoded = staged.select("msg_offset", *columns(v), keep(v).alias("_keep"))
-    return one_per_offset(decoded, ("_keep",)).where("_keep").drop("_keep")
+    return rows_where(decoded, F.col("_keep"), *decoded.drop("_keep").columns).distinct()
 
 
 def captured(msgs: DataFrame, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
     """Envelopes of the listed databases and ``db.table`` names, passed through unchanged."""
     def keep(v):
-        db = F.try_variant_get(v, "$.source.db", "string")
-        table = F.try_variant_get(v, "$.source.table", "string")
+        db = J.value_at(v, "source.db", "string")
+        table = J.value_at(v, "source.table", "string")
         return F.coalesce(db.isin(*databases) & F.concat(db, F.lit("."), table).isin(*tables), F.lit(False))
-    return _flagged_envelopes(msgs, lambda v: [F.col("value")], keep)
+    return _kept_envelopes(msgs, lambda v: [F.col("value")], keep)
 
 
 def changes_of(msgs: DataFrame, table: str, key: str, key_type: str) -> DataFrame:
     """The changes of one table: key, operation, after image (JSON text) and binlog position."""
     def columns(v):
         key_value = F.coalesce(
-            F.try_variant_get(v, f"$.after.{key}", key_type),
-            F.try_variant_get(v, f"$.before.{key}", key_type),
+            J.value_at(v, f"after.{key}", key_type),
+            J.value_at(v, f"before.{key}", key_type),
             F.try_variant_get(F.try_parse_json(F.col("msg_key")), f"$.{key}", key_type),
         )
         return [key_value.alias(key), J.text(v, "op").alias("op"), F.to_json(J.field(v, "after")).alias("after"),
-                F.struct(F.try_variant_get(v, "$.source.file", "string").alias("file"),
-                         F.try_variant_get(v, "$.source.pos", "bigint").alias("pos"),
-                         F.try_variant_get(v, "$.source.row", "bigint").alias("row"),
+                F.struct(J.value_at(v, "source.file", "string").alias("file"),
+                         J.value_at(v, "source.pos", "bigint").alias("pos"),
+                         J.value_at(v, "source.row", "bigint").alias("row"),
                          F.col("msg_offset").alias("offset")).alias("position")]
 
     def keep(v):
-        return F.coalesce(F.try_variant_get(v, "$.source.table", "string") == F.lit(table), F.lit(False))
+        return F.coalesce(J.value_at(v, "source.table", "string") == F.lit(table), F.lit(False))
 
-    return _flagged_envelopes(msgs, columns, keep).drop("msg_offset")
+    return _kept_envelopes(msgs, columns, keep).drop("msg_offset")
 
 
 def current_state(changes: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:

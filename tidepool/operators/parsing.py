@@ -5,22 +5,23 @@ the same ``msg_offset``.  Decoders project to the few columns a job needs
 first and drop redeliveries afterwards, so the de-duplication shuffle moves
 narrow rows instead of raw message text.
 
-Each message is parsed once into a variant.  Validity is computed next to
-the fields and applied after the de-duplication aggregate: a filter placed
-directly above the parse would be pushed beneath it by the optimizer and
-re-parse the message for every field it tests.
+Each message is parsed once into a variant.  Rows are then emitted by a
+generator that gives none for a message that is invalid or not asked for.  A
+filter in its place would be pushed beneath the parse by the optimizer and parse
+the message again for every field it tests; a generator stays where it is, so
+only wanted rows reach the de-duplication shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.text import field_at, is_integer_text, java_split, java_trim
 
 
-def one_per_offset(df: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
+def one_per_offset(df: DataFrame) -> DataFrame:
     """Keep one row per message.
 
     Redelivered copies share ``msg_offset`` and are identical, so after any
@@ -28,14 +29,13 @@ def one_per_offset(df: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
     keeps exactly one.  The grouping runs as a hash aggregate combined
     map-side, and the optimizer cannot prune its columns differently in
     different branches of a plan, which lets branches share its shuffle.
-    ``flags`` (boolean columns) are carried as aggregate outputs instead of
-    grouping keys, so a filter on them stays above the aggregate rather than
-    being pushed beneath the decoding and evaluated there per field.
     """
-    if not flags:
-        return df.distinct()
-    keys = [c for c in df.columns if c not in flags]
-    return df.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags]).select(*df.columns)
+    return df.distinct()
+
+
+def rows_where(decoded: DataFrame, keep: Column, *columns: str) -> DataFrame:
+    """``columns`` of the decoded rows for which ``keep`` is true, without a filter (see above)."""
+    return decoded.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
 # ---------------------------------------------------------------- app events
@@ -54,10 +54,10 @@ def decode_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     integer nor a digit string.  ``nu`` defaults to 0.  Text fields are kept
     exactly as sent.  ``keep`` names extra input columns to carry along.
     """
-    staged = msgs.select("msg_offset", *keep, J.parse("value").alias("_v"))
+    staged = msgs.select("msg_offset", *keep, "value", J.parse("value").alias("_v"))
     v = F.col("_v")
-    time_value, time_ok = J.integer_or_digits(v, "time", "bigint")
-    nu_value, nu_ok = J.integer_or_digits(v, "nu", "int")
+    time_value, time_ok = J.integer_or_digits(v, F.col("value"), "time", "bigint")
+    nu_value, nu_ok = J.integer_or_digits(v, F.col("value"), "nu", "int")
     typed = staged.select(
         "msg_offset", *keep,
         J.text(v, "device").alias("device"),
@@ -71,8 +71,8 @@ def decode_app_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         J.text(v, "ip").alias("ip"),
         time_value.alias("time"),
         J.text(v, "version").alias("version"),
-        F.try_variant_get(v, "$.product.name", "string").alias("product_name"),
-        F.try_variant_get(v, "$.product.category", "string").alias("product_category"),
+        J.value_at(v, "product.name", "string").alias("product_name"),
+        J.value_at(v, "product.category", "string").alias("product_category"),
         (J.is_object(v) & time_ok & nu_ok).alias("_ok"),
     )
     return typed
@@ -85,17 +85,11 @@ def parse_app_events(msgs: DataFrame, keep: tuple[str, ...] = (), columns: tuple
     ``columns`` narrows the result (``msg_offset`` is always kept) before
     redeliveries are dropped, so the de-duplication shuffle carries only
     what the job needs; ``where`` (a column over the decoded fields) is
-    evaluated alongside and applied after it.
+    applied before it as well.
     """
     decoded = decode_app_events(msgs, keep)
     wanted = list(dict.fromkeys(["msg_offset", *keep, *(c for c in (columns or APP_EVENT_COLUMNS))]))
-    flags = [F.col("_ok")] + ([where.alias("_where")] if where is not None else [])
-    # Filters stay above the de-duplication aggregate: below it they would be
-    # pushed beneath the parse and re-parse the message for every field.
-    unique = one_per_offset(decoded.select(*wanted, *flags), tuple(f for f in ("_ok", "_where")
-                                                                     if f == "_ok" or where is not None))
-    kept = unique.where("_ok") if where is None else unique.where(F.col("_ok") & F.col("_where"))
-    return kept.select(*wanted)
+    return rows_where(decoded, F.col("_ok") if where is None else F.col("_ok") & where, *wanted).distinct()
 
 
 def startup_events(events: DataFrame) -> DataFrame:
@@ -112,11 +106,11 @@ def parse_sales(msgs: DataFrame, where=None) -> DataFrame:
     ``biz_time`` a JSON integer or digit string; anything else is null.
     Values that are null, empty or not JSON objects are dropped.  ``where``
     (a column over ``item``, ``price`` and ``biz_time``) is evaluated beside
-    the fields and applied after redeliveries are dropped.
+    the fields, before redeliveries are dropped.
     """
-    staged = msgs.select("msg_offset", "arrival_ts", J.parse("value").alias("_v"))
+    staged = msgs.select("msg_offset", "arrival_ts", "value", J.parse("value").alias("_v"))
     v = F.col("_v")
-    biz_time, _ = J.integer_or_digits(v, "biz_time", "bigint")
+    biz_time, _ = J.integer_or_digits(v, F.col("value"), "biz_time", "bigint")
     fields = staged.select(
         "msg_offset", "arrival_ts",
         J.text(v, "item").alias("item"),
@@ -124,18 +118,17 @@ def parse_sales(msgs: DataFrame, where=None) -> DataFrame:
         biz_time.alias("biz_time"),
         J.is_object(v).alias("_ok"),
     )
-    ok = F.col("_ok") if where is None else F.col("_ok") & F.coalesce(where, F.lit(False))
-    typed = fields.select("msg_offset", "arrival_ts", "item", "price", "biz_time", ok.alias("_ok"))
-    return one_per_offset(typed, ("_ok",)).where("_ok").drop("_ok")
+    ok = F.col("_ok") if where is None else F.col("_ok") & where
+    return rows_where(fields, ok, "msg_offset", "arrival_ts", "item", "price", "biz_time").distinct()
 
 
 # -------------------------------------------------------------------- orders
 
 def decode_orders(msgs: DataFrame) -> DataFrame:
     """Typed orders of every delivery with ``_ok`` (a JSON object with an id and a time)."""
-    staged = msgs.select("msg_offset", J.parse("value").alias("_v"))
+    staged = msgs.select("msg_offset", "value", J.parse("value").alias("_v"))
     v = F.col("_v")
-    add_time, _ = J.integer_or_digits(v, "add_time", "bigint")
+    add_time, _ = J.integer_or_digits(v, F.col("value"), "add_time", "bigint")
     order_id = J.text(v, "order_id")
     typed = staged.select(
         "msg_offset",
@@ -149,7 +142,8 @@ def decode_orders(msgs: DataFrame) -> DataFrame:
 
 def parse_orders(msgs: DataFrame) -> DataFrame:
     """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
-    return one_per_offset(decode_orders(msgs), ("_ok",)).where("_ok").drop("_ok")
+    decoded = decode_orders(msgs)
+    return rows_where(decoded, F.col("_ok"), *decoded.drop("_ok").columns).distinct()
 
 
 def decode_order_details(msgs: DataFrame) -> DataFrame:
@@ -158,7 +152,7 @@ def decode_order_details(msgs: DataFrame) -> DataFrame:
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
-    staged = msgs.select("msg_offset", "arrival_ts", J.parse("value").alias("_v"))
+    staged = msgs.select("msg_offset", "arrival_ts", "value", J.parse("value").alias("_v"))
     v = F.col("_v")
     typed = staged.select(
         "msg_offset",
@@ -167,7 +161,7 @@ def decode_order_details(msgs: DataFrame) -> DataFrame:
         J.text(v, "goods_id").alias("goods_id"),
         J.text(v, "name").alias("name"),
         J.number(v, "prince", "double").alias("price"),
-        J.integer(v, "num", "int").alias("num"),
+        J.integer(v, F.col("value"), "num", "int").alias("num"),
         J.is_object(v).alias("_ok"),
     )
     return typed.withColumnRenamed("msg_offset", "detail_offset")
@@ -179,7 +173,8 @@ def parse_order_details(msgs: DataFrame) -> DataFrame:
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
-    return one_per_offset(decode_order_details(msgs), ("_ok",)).where("_ok").drop("_ok")
+    decoded = decode_order_details(msgs)
+    return rows_where(decoded, F.col("_ok"), *decoded.drop("_ok").columns).distinct()
 
 
 # ---------------------------------------------------------------------- bids
@@ -197,10 +192,10 @@ def parse_bids_strict(msgs: DataFrame, where=None) -> DataFrame:
     """
     options = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
     staged = msgs.where(F.col("value").isNotNull()).select(
-        "msg_offset", "value", F.try_parse_json(F.col("value")).alias("_raw"))
+        "msg_offset", "value", J.parse("value").alias("_raw"))
     raw = F.col("_raw")
     parsed = F.from_json(F.col("value"), BID_SCHEMA, options)
-    not_object = ~F.coalesce(F.schema_of_variant(raw).startswith("OBJECT"), F.lit(False))
+    not_object = ~J.is_object(raw)
     mistyped = F.lit(False)
     for name in ("bidtime", "price", "item"):
         mistyped = mistyped | (J.is_present(raw, name) & parsed[name].isNull())
@@ -214,8 +209,7 @@ def parse_bids_strict(msgs: DataFrame, where=None) -> DataFrame:
     fields = typed.select("msg_offset", "_b.bidtime", "_b.price", "_b.item")
     if where is None:
         return one_per_offset(fields)
-    flagged = fields.withColumn("_ok", F.coalesce(where, F.lit(False)))
-    return one_per_offset(flagged, ("_ok",)).where("_ok").drop("_ok")
+    return rows_where(fields, where, *fields.columns).distinct()
 
 
 # --------------------------------------------------------------- text lines
@@ -233,14 +227,11 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     domain = java_trim(field_at(F.col("_p"), 2))
     traffic_text = java_trim(field_at(F.col("_p"), 3))
     time_value = F.when(is_integer_text(time_text), time_text.try_cast("bigint"))
-    traffic_value = traffic_text.try_cast("double")
+    traffic_value = F.nullif(traffic_text.try_cast("double"), F.lit(float("nan")))
     fail = F.raise_error(F.concat(F.lit("unparseable traffic line "), F.col("line_no").cast("string")))
-    return staged.select(
-        "line_no",
-        F.when(time_value.isNull(), fail).otherwise(time_value).cast("bigint").alias("time"),
-        domain.alias("domain"),
-        F.when(traffic_value.isNull(), fail).otherwise(traffic_value).cast("double").alias("traffic"),
-    )
+    # As a filter the check holds for every line, whichever columns are asked for.
+    checked = staged.where(F.when(time_value.isNull() | traffic_value.isNull(), fail.cast("boolean")).otherwise(True))
+    return checked.select("line_no", time_value.alias("time"), domain.alias("domain"), traffic_value.alias("traffic"))
 
 
 def split_sensor_lines(lines: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def start_sale_pairs(spark: SparkSession, source_dir: str, work_dir: str, files_
                      available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
     """Stream per-item pairs of consecutive sales into ``work_dir/pairs`` (item, pair_no, pair_sum)."""
     raw = once_per_offset(file_stream(spark, source_dir, SALE_MSGS_SCHEMA, files_per_trigger))
-    v = F.try_parse_json(F.col("value"))
+    v = J.parse("value")
     typed = raw.select("msg_offset", "arrival_ts", J.text(v, "item").alias("item"),
                        J.truncated_int_or_digits(v, "price", "int").alias("price"),
                        J.is_object(v).alias("_ok"))
