@@ -293,3 +293,21 @@ def test_flagship_is_independent_of_batch_cuts(spark, sf001, tmp_path, parts):
     query.awaitTermination(300)
     table = jobs.item_window_table(spark, job).select("item", "price", "window_start")
     assert same_rows(table.collect(), sales.minute_item_sales(spark, sf001).collect())
+
+
+def test_a_lagging_partition_loses_no_message(spark, tmp_path):
+    """Made-up topic: one partition is two hours behind the other, and some messages come twice."""
+    import datetime
+
+    from tidepool.streaming.jobs import APP_MSGS_SCHEMA, once_per_offset
+
+    start = datetime.datetime(2024, 3, 1, 12)
+    for batch in range(4):
+        ahead, behind = start + datetime.timedelta(minutes=batch), start - datetime.timedelta(hours=2, minutes=-batch)
+        rows = [(batch * 2, 0, ahead, "a"), (batch * 2 + 1, 1, behind, "b"), (0, 0, start, "a")]
+        spark.createDataFrame(rows, APP_MSGS_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(APP_MSGS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    query = once_per_offset(stream).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(
+        availableNow=True).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert sorted(r.msg_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(8))

@@ -31,8 +31,6 @@ APP_MSGS_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp,
 LINES_SCHEMA = "line_no bigint, line string"
 CHANGE_MSGS_SCHEMA = "msg_offset bigint, topic string, msg_key string, value string"
 ARRIVAL_ORDER = ("arrival_ts", "msg_offset")
-# Redelivered copies of a message arrive within this time of each other.
-REDELIVERY_WINDOW = "1 hour"
 
 
 def _start(df: DataFrame, work_dir: str, available_now: bool, trigger_interval: str, handler=None,
@@ -53,8 +51,13 @@ def _start(df: DataFrame, work_dir: str, available_now: bool, trigger_interval:
 
 
 def once_per_offset(raw: DataFrame) -> DataFrame:
-    """Drop redelivered copies across micro-batches, keeping state only for the redelivery window."""
-    return raw.withWatermark("arrival_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_offset"])
+    """Drop redelivered copies across micro-batches, however late either copy arrives.
+
+    Only the offsets are kept, eight bytes a message and for as long as the stream runs: a
+    time limit would also discard first deliveries from a partition that lags behind. For
+    long streams, keep this state in RocksDB.
+    """
+    return raw.dropDuplicates(["msg_offset"])
 
 
 # ----------------------------------------------------------- sales windows
@@ -232,7 +235,7 @@ def start_cdc_envelopes(spark: SparkSession, source_dir: str, work_dir: str,
     table = F.try_variant_get(v, "$.source.table", "string")
     kept = raw.where(F.col("value").isNotNull() & db.isin(*databases)
                      & F.concat(db, F.lit("."), table).isin(*tables)).select("msg_offset", "value")
-    return _start(kept.dropDuplicates(["msg_offset", "value"]), work_dir, available_now, trigger_interval,
+    return _start(kept.dropDuplicates(["msg_offset"]), work_dir, available_now, trigger_interval,
                   fmt="parquet", path=os.path.join(work_dir, "envelopes"))
 
 
