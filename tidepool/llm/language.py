@@ -131,14 +131,15 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     A null text, one without a letter, or a model that has learnt nothing gives ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which a worker can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams, model.floor))
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts):
         import pandas as pd
 
-        memory: dict[str, list[float]] = {}
-        return pd.DataFrame([shared.value.predict(t, memory) for t in texts], columns=["lang_pred", "lang_score"])
+        learnt, memory = LanguageModel(*shared.value), {}
+        return pd.DataFrame([learnt.predict(t, memory) for t in texts], columns=["lang_pred", "lang_score"])
 
     return docs.withColumn("_language", predict(F.col(text))).select(
         *(F.col(f"`{c}`") for c in docs.columns), "_language.lang_pred", "_language.lang_score")

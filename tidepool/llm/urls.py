@@ -175,13 +175,15 @@ def with_verdicts(worded: DataFrame, rules: dict[str, str], model: UrlModel, lea
     A rule decides where one fits; elsewhere a url is blocked at a score of ``least`` or more. A null
     or malformed url has no words and gets what the model says of none.
     """
-    shared = worded.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which a worker can read without this package.
+    shared = worded.sparkSession.sparkContext.broadcast((model.words, model.odds, model.prior))
 
     @F.pandas_udf("double")
     def score(tokens):
         import pandas as pd
 
-        return pd.Series([shared.value.probability(list(t)) for t in tokens], dtype="float64")
+        learnt = UrlModel(*shared.value)
+        return pd.Series([learnt.probability(list(t)) for t in tokens], dtype="float64")
 
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     return worded.withColumn("unwanted_score", score("url_words")).withColumn("rule", rule).withColumn(
