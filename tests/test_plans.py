@@ -38,3 +38,10 @@ def test_plan_shape(spark, sf0001, job):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _physical(app_events.startup_counts_by_os_new_user(spark, sf0001))
     assert "ReadSchema: struct<msg_offset:bigint,value:string>" in plan or "topic_partition" not in plan
+
+
+@pytest.mark.parametrize("job", [views.view_watermark_trace, traffic.traffic_running_totals], ids=lambda j: j.__name__)
+def test_bucket_summaries_are_combined_before_their_shuffle(spark, sf0001, job):
+    lines = _physical(job(spark, sf0001)).split("\n")
+    assert sum(" Window " in line and "_scan_local" in line for line in lines) == 1
+    assert any("partial_max" in line or "partial_sum" in line for line in lines)

@@ -9,8 +9,9 @@ phases:
 
 1. split the order into contiguous buckets and scan inside each bucket
    (one window partition per bucket, or per key and bucket);
-2. reduce each bucket to one row, scan that small table of bucket
-   summaries, and add each bucket's prefix back to its rows.
+2. reduce each bucket to one row (an aggregate that is combined before its
+   shuffle), scan that small table of bucket summaries, and add each
+   bucket's prefix back to its rows.
 
 The summary table has one row per bucket (global scans, broadcast: its
 size is the bucket count) or one row per key and bucket (keyed scans,
@@ -97,17 +98,15 @@ def prefix_max(df: DataFrame, value: str | Column, order_by: Sequence[str], out:
         tagged = range_bucketed(valued, order_by, num_buckets, boundary_source=boundary_source)
     last = Window.currentRow if inclusive else -1
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
-    whole_bucket = Window.partitionBy(_BUCKET)
-    local = (tagged.withColumn("_scan_local", F.max("_scan_value").over(in_bucket))
-             .withColumn("_scan_bucket_max", F.max("_scan_value").over(whole_bucket)))
-    # One row per bucket (grouped where the rows already sit), then the
-    # maximum over all earlier buckets: a table of at most num_buckets rows.
-    summaries = local.groupBy(_BUCKET).agg(F.max("_scan_bucket_max").alias("_scan_bucket_max"))
+    local = tagged.withColumn("_scan_local", F.max("_scan_value").over(in_bucket))
+    # One row per bucket, then the maximum over all earlier buckets: a table
+    # of at most num_buckets rows.
+    summaries = tagged.groupBy(_BUCKET).agg(F.max("_scan_value").alias("_scan_bucket_max"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = summaries.select(_BUCKET, F.max("_scan_bucket_max").over(earlier).alias("_scan_prior"))
     joined = local.join(F.broadcast(prior), _BUCKET, "left")
     return joined.withColumn(out, F.greatest("_scan_local", "_scan_prior")).drop(
-        _BUCKET, "_scan_value", "_scan_local", "_scan_prior", "_scan_bucket_max")
+        _BUCKET, "_scan_value", "_scan_local", "_scan_prior")
 
 
 def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str | Column,
@@ -126,13 +125,10 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     tagged = df.withColumn(_BUCKET, bucket).withColumn("_scan_value", value_col)
     in_bucket = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_by)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole_bucket = Window.partitionBy(*keys, _BUCKET)
-    local = (tagged.withColumn("_scan_local", F.sum("_scan_value").over(in_bucket))
-             .withColumn("_scan_total", F.sum("_scan_value").over(whole_bucket)))
+    local = tagged.withColumn("_scan_local", F.sum("_scan_value").over(in_bucket))
     first_in_bucket = [F.min_by(src, F.struct(*order_by)).alias(f"_scan_first_{i}")
                        for i, src in enumerate(first_of.values())]
-    # One row per key and bucket, grouped where the rows already sit.
-    totals = local.groupBy(*keys, _BUCKET).agg(F.first("_scan_total").alias("_scan_total"), *first_in_bucket)
+    totals = tagged.groupBy(*keys, _BUCKET).agg(F.sum("_scan_value").alias("_scan_total"), *first_in_bucket)
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole_key = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
@@ -145,7 +141,7 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     cond.append(local[_BUCKET] == prior["_scan_prior_bucket"])
     joined = local.join(prior, cond, "inner")
     result = joined.withColumn(out, F.coalesce(F.col("_scan_prior"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0)))
-    return result.drop(_BUCKET, "_scan_value", "_scan_local", "_scan_total", "_scan_prior",
+    return result.drop(_BUCKET, "_scan_value", "_scan_local", "_scan_prior",
                        "_scan_prior_bucket", *[f"_scan_key_{i}" for i in range(len(keys))])
 
 

@@ -167,14 +167,18 @@ def decode_order_details(msgs: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("msg_offset", "detail_offset")
 
 
-def parse_order_details(msgs: DataFrame) -> DataFrame:
+def parse_order_details(msgs: DataFrame, columns: tuple[str, ...] = (), where=None) -> DataFrame:
     """Order lines as ``detail_offset, detail_ts, order_id, goods_id, name, price, num``.
 
+    ``columns`` narrows the result and ``where`` (a column over the decoded
+    fields) its rows, both before redeliveries are dropped.
+
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
     decoded = decode_order_details(msgs)
-    return rows_where(decoded, F.col("_ok"), *decoded.drop("_ok").columns).distinct()
+    ok = F.col("_ok") if where is None else F.col("_ok") & where
+    return rows_where(decoded, ok, *(columns or decoded.drop("_ok").columns)).distinct()
 
 
 # ---------------------------------------------------------------------- bids

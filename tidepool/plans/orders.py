@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import cut_to_seconds, window_start_ms
-from tidepool.operators.joins import interval_left_join, key_match
+from tidepool.operators.joins import interval_join
 from tidepool.operators.parsing import parse_order_details, parse_orders
 from tidepool.sinks.topics import as_topic_records
 from tidepool.tables import load
 
-JOIN_RANGE = "10 minutes"
+JOIN_RANGE = timedelta(minutes=10)
 DETAIL_COLUMNS = ("detail_offset", "name", "goods_id", "price", "num")
 
 
@@ -21,8 +23,9 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms"))))
 
 
-def details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_order_details(load(spark, data_dir, "order_detail_msgs"))
+def details(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Parsed order lines that name an order; others can't match any."""
+    return parse_order_details(load(spark, data_dir, "order_detail_msgs"), columns, F.col("order_id").isNotNull())
 
 
 def join_orders_details(placed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def join_orders_details(placed: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: ``order_offset, detail_offset, uid, order_id, order_ts,
     detail_ts, name, goods_id, price, num``.
     """
-    joined = interval_left_join(placed, lines, "order_id", "order_ts", "detail_ts", JOIN_RANGE, JOIN_RANGE)
+    joined = interval_join(placed, lines, "order_id", "order_ts", "detail_ts", JOIN_RANGE, JOIN_RANGE)
     return joined.select(
         "l.order_offset", "r.detail_offset", "l.uid", "l.order_id", "l.order_ts", "r.detail_ts",
         "r.name", "r.goods_id", "r.price", "r.num")
@@ -66,11 +69,8 @@ def order_wide_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with no line arriving within ten minutes of the order time."""
     placed = orders(spark, data_dir)
-    lines = details(spark, data_dir).select("order_id", "detail_ts")
-    lo = F.col("l.order_ts") - F.expr(f"INTERVAL {JOIN_RANGE}")
-    hi = F.col("l.order_ts") + F.expr(f"INTERVAL {JOIN_RANGE}")
-    cond = key_match("order_id") & F.col("r.detail_ts").between(lo, hi)
-    unmatched = placed.alias("l").join(lines.alias("r"), cond, "left_anti")
+    lines = details(spark, data_dir, "order_id", "detail_ts")
+    unmatched = interval_join(placed, lines, "order_id", "order_ts", "detail_ts", JOIN_RANGE, JOIN_RANGE, "left_anti")
     return unmatched.select("order_offset", "uid", "order_id", F.col("order_ts").alias("add_time"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.parsing import parse_sensors, rejected_sensor_lines
-from tidepool.sources.jdbc import append
+from tidepool.session import bucket_count
+from tidepool.sources.jdbc import append, read_partitioned
 from tidepool.tables import load
 
 SENSOR_SCHEMA = "id string, timestamp bigint, temperature double"
@@ -37,8 +38,8 @@ def sensor_rows_append(spark: SparkSession, data_dir: str, url: str | None = Non
     """
     url = url or f"jdbc:derby:memory:sensors_{uuid.uuid4().hex[:12]};create=true"
     rows = sensors(spark, data_dir).select("line_no", "id", "timestamp", "temperature")
-    append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(256)")
-    return spark.read.jdbc(url, table).select("line_no", "id", "timestamp", "temperature")
+    append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(32672)")
+    return read_partitioned(spark, url, table, "line_no", bucket_count(spark)).select("line_no", "id", "timestamp", "temperature")
 
 
 def sensor_proc_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:

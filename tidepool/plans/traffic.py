@@ -51,15 +51,10 @@ def traffic_totals_upsert(spark: SparkSession, data_dir: str, url: str | None =
                           table: str = "DOMAIN_TRAFFIC") -> DataFrame:
     """Upsert each domain's total into a table keyed by domain, then read the table back.
 
-    The batch is written twice to show that a replay leaves the table as it
-    was.  Without ``url`` an in-process database private to this session is
-    used.
+    Without ``url`` an in-process database private to this session is used.
     """
     url = url or f"jdbc:derby:memory:traffic_{uuid.uuid4().hex[:12]};create=true"
-    totals = domain_totals(traffic(spark, data_dir)).persist()
-    for _ in range(2):
-        jdbc_upsert(totals, url, table, ["domain"], column_types="domain VARCHAR(1024)")
-    totals.unpersist()
+    jdbc_upsert(domain_totals(traffic(spark, data_dir)), url, table, ["domain"], column_types="domain VARCHAR(32672)")
     return spark.read.jdbc(url, table).select("domain", "traffic")
 
 

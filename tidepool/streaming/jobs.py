@@ -412,7 +412,7 @@ def start_traffic_running_totals(spark: SparkSession, source_dir: str, work_dir:
             emitted = spark.read.parquet(job.emitted_dir).where(F.col("batch_id") == batch_id)
             latest = latest_per_key(emitted.select("domain", "line_no", "traffic_total"), ["domain"],
                                     F.col("line_no")).select("domain", F.col("traffic_total").alias("traffic"))
-            jdbc_upsert(latest, upsert_url, "DOMAIN_TRAFFIC", ["domain"], column_types="domain VARCHAR(1024)")
+            jdbc_upsert(latest, upsert_url, "DOMAIN_TRAFFIC", ["domain"], column_types="domain VARCHAR(32672)")
 
     lines = file_stream(spark, source_dir, LINES_SCHEMA, files_per_trigger)
     return _start(lines, work_dir, available_now, trigger_interval, handler=handle), job
@@ -453,7 +453,7 @@ def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parse_sensors(batch).select("line_no", "id", "timestamp", "temperature")
-        append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(256)")
+        append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(32672)")
 
     lines = file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger)
     return _start(lines, work_dir, available_now, trigger_interval, handler=handle)
