@@ -159,29 +159,18 @@ def test_topic_read_and_envelopes_resume(spark, sf001, replays, tmp_path):
 
 
 def test_order_detail_stream_join(spark, sf001, tmp_path):
-    from tidepool.plans.orders import order_detail_interval_join
-    orders = load(spark, sf001, "order_msgs")
-    lines = load(spark, sf001, "order_detail_msgs")
-    # A made-up order and line two days after everything else: they only advance the watermark.
-    far = "2030-01-01 00:00:00"
-    sentinel_order = spark.createDataFrame(
-        [(10**12, far, '{"uid":"x","add_time":1893456000000,"order_id":"sentinel"}')],
-        "msg_offset bigint, arrival_ts string, value string").selectExpr(
-        "msg_offset", "to_timestamp(arrival_ts) AS arrival_ts", "value")
-    sentinel_line = sentinel_order.selectExpr("msg_offset", "arrival_ts",
-                                              """'{"order_id":"sentinel-line"}' AS value""")
-    o_parts = write_replay_files(orders.unionByName(sentinel_order), ["arrival_ts", "msg_offset"], PARTS,
-                                 str(tmp_path / "orders"))
-    l_parts = write_replay_files(lines.unionByName(sentinel_line), ["arrival_ts", "msg_offset"], PARTS,
-                                 str(tmp_path / "lines"))
+    from tidepool.plans.orders import order_detail_interval_join, order_wide_upsert
+    o_parts = write_replay_files(load(spark, sf001, "order_msgs"), ["arrival_ts", "msg_offset"], PARTS, str(tmp_path / "o"))
+    l_parts = write_replay_files(load(spark, sf001, "order_detail_msgs"), ["arrival_ts", "msg_offset"], PARTS, str(tmp_path / "l"))
     work = str(tmp_path / "work")
-    query = jobs.start_order_detail_join(spark, str(tmp_path / "orders") + "/part-*",
-                                         str(tmp_path / "lines") + "/part-*", work, order_delay="3 days",
-                                         files_per_trigger=PARTS)
-    query.awaitTermination(300)
-    got = jobs.order_join_table(spark, work).where("order_id <> 'sentinel'")
-    assert len(o_parts) == len(l_parts) == PARTS
-    assert same_rows(got.collect(), order_detail_interval_join(spark, sf001).collect())
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "lines").mkdir()
+    # The second start finds the earlier half of the orders, a day behind what the first has read.
+    for orders_now, lines_now in ((o_parts[2:], l_parts[:2]), (o_parts[:2], l_parts[2:])):
+        sources = [_source(tmp_path / "orders", orders_now, PARTS), _source(tmp_path / "lines", lines_now, PARTS)]
+        jobs.start_order_detail_join(spark, *sources, work).awaitTermination(300)
+    assert same_rows(jobs.order_join_table(spark, work).collect(), order_detail_interval_join(spark, sf001).collect())
+    assert same_rows(jobs.order_wide_table(spark, work).collect(), order_wide_upsert(spark, sf001).collect())
 
 
 def test_sliding_url_counts_stream(spark, sf001, view_replays, tmp_path):
@@ -209,18 +198,16 @@ def test_traffic_running_totals_stream_and_upsert(spark, sf001, tmp_path):
 def test_sensor_window_streams(spark, sf001, tmp_path):
     from tidepool.plans import sensors as S
     lines = load(spark, sf001, "sensor_lines")
-    # A made-up reading far after the feed ends: it only closes the last real windows.
-    sentinel = spark.createDataFrame([(10**9, "2030-01-01 00:00:00", "sentinel,1,0.0")],
-                                     "line_no bigint, arrival_ts string, line string") \
-        .selectExpr("line_no", "to_timestamp(arrival_ts) AS arrival_ts", "line")
-    parts = write_replay_files(lines.unionByName(sentinel), ["arrival_ts", "line_no"], PARTS, str(tmp_path / "s"))
+    parts = write_replay_files(lines, ["arrival_ts", "line_no"], PARTS, str(tmp_path / "s"))
+    # The earliest readings come last.
+    jobs.start_sensor_windows(spark, _source(tmp_path, parts[1:], PARTS), str(tmp_path / "k5")).awaitTermination(300)
     src = _source(tmp_path, parts, PARTS)
     jobs.start_sensor_windows(spark, src, str(tmp_path / "k5")).awaitTermination(300)
     jobs.start_sensor_windows(spark, src, str(tmp_path / "g5"), keyed=False).awaitTermination(300)
     jobs.start_sensor_windows(spark, src, str(tmp_path / "k10"), size="10 seconds").awaitTermination(300)
-    k5 = spark.read.parquet(str(tmp_path / "k5" / "windows"))
-    g5 = spark.read.parquet(str(tmp_path / "g5" / "windows"))
-    k10 = spark.read.parquet(str(tmp_path / "k10" / "windows"))
+    k5 = jobs.sensor_window_table(spark, str(tmp_path / "k5"))
+    g5 = jobs.sensor_window_table(spark, str(tmp_path / "g5"))
+    k10 = jobs.sensor_window_table(spark, str(tmp_path / "k10"))
     assert same_rows(k5.select("id", "window_start", "temperature_sum", "readings").collect(),
                      S.sensor_proc_window_sums(spark, sf001).collect())
     assert same_rows(g5.select("window_start", "readings", "temperature_sum").collect(),

@@ -17,24 +17,31 @@ JOIN_RANGE = timedelta(minutes=10)
 DETAIL_COLUMNS = ("detail_offset", "name", "goods_id", "price", "num")
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def placed_orders(msgs: DataFrame) -> DataFrame:
     """Parsed orders with ``order_ts``: ``add_time`` cut to whole seconds."""
-    parsed = parse_orders(load(spark, data_dir, "order_msgs"))
-    return parsed.withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms"))))
+    return parse_orders(msgs).withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms"))))
 
 
-def details(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def order_lines(msgs: DataFrame, *columns: str) -> DataFrame:
     """Parsed order lines that name an order; others can't match any."""
-    return parse_order_details(load(spark, data_dir, "order_detail_msgs"), columns, F.col("order_id").isNotNull())
+    return parse_order_details(msgs, columns, F.col("order_id").isNotNull())
+
+
+def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return placed_orders(load(spark, data_dir, "order_msgs"))
 
 
-def join_orders_details(placed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every (order, line) pair within ten minutes either side, plus unmatched orders.
+def details(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return order_lines(load(spark, data_dir, "order_detail_msgs"), *columns)
+
+
+def join_orders_details(placed: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
+    """Every (order, line) pair within ten minutes either side, and with ``left`` the unmatched orders.
 
     Columns: ``order_offset, detail_offset, uid, order_id, order_ts,
     detail_ts, name, goods_id, price, num``.
     """
-    joined = interval_join(placed, lines, "order_id", "order_ts", "detail_ts", JOIN_RANGE, JOIN_RANGE)
+    joined = interval_join(placed, lines, "order_id", "order_ts", "detail_ts", JOIN_RANGE, JOIN_RANGE, how)
     return joined.select(
         "l.order_offset", "r.detail_offset", "l.uid", "l.order_id", "l.order_ts", "r.detail_ts",
         "r.name", "r.goods_id", "r.price", "r.num")
@@ -42,7 +49,11 @@ def join_orders_details(placed: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_detail_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left interval join of orders to their lines (±10 minutes, bounds inclusive)."""
-    pairs = join_orders_details(orders(spark, data_dir), details(spark, data_dir))
+    return joined_rows(join_orders_details(orders(spark, data_dir), details(spark, data_dir)))
+
+
+def joined_rows(pairs: DataFrame) -> DataFrame:
+    """The published columns of :func:`join_orders_details`."""
     return pairs.select("order_offset", "detail_offset", "uid", "order_id",
                         F.col("order_ts").alias("add_time"), "name", "goods_id", "price", "num")
 

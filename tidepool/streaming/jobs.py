@@ -10,10 +10,12 @@ on a processing-time trigger.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructType
 
 from tidepool.functions.time import cut_to_seconds
 from tidepool.operators.aggregates import truncating_div
@@ -331,39 +333,66 @@ def start_leader_lines(spark: SparkSession, source_dir: str, work_dir: str, file
 # ------------------------------------------------------------------ orders
 
 ORDER_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
+ORDER_PAIRS_SCHEMA = ("order_offset bigint, detail_offset bigint, uid string, order_id string, order_ts timestamp, "
+                      "detail_ts timestamp, name string, goods_id string, price double, num int")
 
 
 def start_order_detail_join(spark: SparkSession, orders_dir: str, details_dir: str, work_dir: str,
-                            order_delay: str = "5 seconds", join_range: str = "10 minutes",
                             files_per_trigger: int = 1, available_now: bool = True,
                             trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Left interval join of the orders stream to the order-lines stream.
+    """Interval join of the orders stream to the order-lines stream, however late either side arrives.
 
-    Order time (add_time cut to seconds) carries a watermark of
-    ``order_delay``; line time is arrival time with no delay.  Matches are
-    emitted as they are found; an order without a match is emitted once the
-    watermark passes the end of its range.  Redelivered copies produce
-    identical rows, removed when the output is read (:func:`order_join_table`).
+    Each batch stores its orders and lines, then writes the pairs that it
+    completes: its orders with all lines so far, and its lines with earlier
+    orders.  Only stored rows near the batch's own times are read.  A
+    replayed batch rewrites the same rows.  :func:`order_join_table` adds the
+    orders that have no line yet.
     """
-    from tidepool.operators.parsing import decode_order_details, decode_orders
-    placed = decode_orders(file_stream(spark, orders_dir, ORDER_MSGS_SCHEMA, files_per_trigger)).where("_ok")
-    placed = placed.withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms")))) \
-        .withWatermark("order_ts", order_delay)
-    lines = decode_order_details(file_stream(spark, details_dir, ORDER_MSGS_SCHEMA, files_per_trigger)).where("_ok")
-    lines = lines.withWatermark("detail_ts", "0 seconds")
-    lo = F.col("l.order_ts") - F.expr(f"INTERVAL {join_range}")
-    hi = F.col("l.order_ts") + F.expr(f"INTERVAL {join_range}")
-    cond = (F.col("l.order_id") == F.col("r.order_id")) & F.col("r.detail_ts").between(lo, hi)
-    joined = placed.alias("l").join(lines.alias("r"), cond, "leftOuter").select(
-        "l.order_offset", "r.detail_offset", "l.uid", "l.order_id", F.col("l.order_ts").alias("add_time"),
-        "r.name", "r.goods_id", "r.price", "r.num")
-    return _start(joined, work_dir, available_now, trigger_interval, fmt="parquet",
-                  path=os.path.join(work_dir, "joined"))
+    from tidepool.plans.orders import JOIN_RANGE, join_orders_details, order_lines, placed_orders
+
+    def stored(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = os.path.join(work_dir, name)
+        write_batch(rows, path, batch_id)
+        return spark.read.schema(StructType(rows.schema.fields).add("batch_id", IntegerType())).parquet(path)
+
+    def near(rows: DataFrame, at: str, others: DataFrame, others_at: str) -> DataFrame:
+        first, last = others.agg(F.min(F.unix_micros(others_at)), F.max(F.unix_micros(others_at))).first()
+        if first is None:
+            return rows.where(F.lit(False))
+        margin = JOIN_RANGE // timedelta(microseconds=1)
+        return rows.where(F.col(at).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        placed = stored(placed_orders(batch.where("topic = 'orders'")), "orders", batch_id)
+        lines = stored(order_lines(batch.where("topic = 'lines'")), "lines", batch_id)
+        new, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        new_orders, new_lines = placed.where(new), lines.where(new)
+        pairs = join_orders_details(new_orders, near(lines.where(new | earlier), "detail_ts", new_orders, "order_ts"), "inner").unionByName(
+            join_orders_details(near(placed.where(earlier), "order_ts", new_lines, "detail_ts"), new_lines, "inner"))
+        write_batch(pairs, os.path.join(work_dir, "pairs"), batch_id)
+
+    both = file_stream(spark, orders_dir, ORDER_MSGS_SCHEMA, files_per_trigger).withColumn("topic", F.lit("orders")).unionByName(
+        file_stream(spark, details_dir, ORDER_MSGS_SCHEMA, files_per_trigger).withColumn("topic", F.lit("lines")))
+    return _start(both, work_dir, available_now, trigger_interval, handler=handle)
+
+
+def order_pairs(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All pairs found by :func:`start_order_detail_join`, each once, and the orders without a line."""
+    placed = spark.read.parquet(os.path.join(work_dir, "orders")).drop("batch_id", "add_time_ms").distinct()
+    pairs = spark.read.schema(ORDER_PAIRS_SCHEMA).parquet(os.path.join(work_dir, "pairs")).distinct()
+    return pairs.unionByName(placed.join(pairs, "order_offset", "left_anti"), allowMissingColumns=True)
 
 
 def order_join_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Rows written by :func:`start_order_detail_join`, one per (order, line) pair."""
-    return spark.read.parquet(os.path.join(work_dir, "joined")).distinct()
+    """The left interval join as far as both streams have been read."""
+    from tidepool.plans.orders import joined_rows
+    return joined_rows(order_pairs(spark, work_dir))
+
+
+def order_wide_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per ``order_id``, with its latest matching line, as far as both streams have been read."""
+    from tidepool.plans.orders import wide_orders
+    return wide_orders(order_pairs(spark, work_dir))
 
 
 def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str, size_ms: int = 10_000,
@@ -426,22 +455,32 @@ SENSOR_LINES_SCHEMA = "line_no bigint, arrival_ts timestamp, line string"
 def start_sensor_windows(spark: SparkSession, source_dir: str, work_dir: str, size: str = "5 seconds",
                          keyed: bool = True, files_per_trigger: int = 1, available_now: bool = True,
                          trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Processing-time windows of sensor readings: count, sum and maximum per window (and sensor).
+    """Arrival-time windows of sensor readings: count, sum and maximum per window (and sensor).
 
-    Processing time is the arrival time; arrival only moves forward, so a
-    watermark with no delay closes each window after it ends and the window
-    is appended once under ``work_dir/windows``.
+    Each batch writes what it adds to every window, so readings from a file
+    that lags behind still count.  :func:`sensor_window_table` adds them up.
     """
     from tidepool.operators.parsing import parse_sensors
-    readings = parse_sensors(file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger))
     keys = [F.window("arrival_ts", size).alias("w")] + ([F.col("id")] if keyed else [])
-    windows = readings.withWatermark("arrival_ts", "0 seconds").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"),
-        F.max("temperature").alias("max_temperature"))
-    out = windows.select(*(["id"] if keyed else []), F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "readings", "temperature_sum", "max_temperature")
-    return _start(out, work_dir, available_now, trigger_interval, fmt="parquet",
-                  path=os.path.join(work_dir, "windows"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = parse_sensors(batch).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"),
+            F.max("temperature").alias("max_temperature"))
+        write_batch(windows.select(*(["id"] if keyed else []), F.col("w.start").alias("window_start"),
+                                   F.col("w.end").alias("window_end"), "readings", "temperature_sum", "max_temperature"),
+                    os.path.join(work_dir, "windows"), batch_id)
+
+    lines = file_stream(spark, source_dir, SENSOR_LINES_SCHEMA, files_per_trigger)
+    return _start(lines, work_dir, available_now, trigger_interval, handler=handle)
+
+
+def sensor_window_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per window (and sensor) from everything :func:`start_sensor_windows` wrote."""
+    parts = spark.read.parquet(os.path.join(work_dir, "windows"))
+    keys = [c for c in ("id", "window_start", "window_end") if c in parts.columns]
+    return parts.groupBy(*keys).agg(F.sum("readings").alias("readings"), F.sum("temperature_sum").alias("temperature_sum"),
+                                    F.max("max_temperature").alias("max_temperature"))
 
 
 def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url: str,
@@ -460,19 +499,20 @@ def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url
 
 
 def start_view_timers(spark: SparkSession, source_dir: str, work_dir: str, delay_ms: int = 10_000,
-                      files_per_trigger: int = 1, available_now: bool = True,
+                      longest_lag: str = "1 day", files_per_trigger: int = 1, available_now: bool = True,
                       trigger_interval: str = "1 second") -> StreamingQuery:
     """Per user, an arrival record per view and a timer record ``delay_ms`` after each arrival.
 
     Keyed state with timers needs the RocksDB state store, which is selected
-    for the session when another provider is set.
+    for the session when another provider is set.  A file may lag behind the
+    others by ``longest_lag``; timers fire once no earlier arrival can follow.
     """
     from tidepool.streaming.timers import arrival_timers
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
     views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
     stamped = views.select("user_name", F.date_trunc("millisecond", "arrival_ts").alias("at"))
-    return _start(arrival_timers(stamped, delay_ms), work_dir, available_now, trigger_interval, fmt="parquet",
+    return _start(arrival_timers(stamped, delay_ms, longest_lag), work_dir, available_now, trigger_interval, fmt="parquet",
                   path=os.path.join(work_dir, "records"))
 
 

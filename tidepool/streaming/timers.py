@@ -49,9 +49,12 @@ class ArrivalTimers(StatefulProcessor):
         pass
 
 
-def arrival_timers(views: DataFrame, delay_ms: int = 10_000) -> DataFrame:
-    """Arrival and timer records per user of a stream of ``user_name, at`` (at = arrival time)."""
-    watermarked = views.withWatermark("at", "0 seconds")
+def arrival_timers(views: DataFrame, delay_ms: int = 10_000, longest_lag: str = "1 day") -> DataFrame:
+    """Arrival and timer records per user of a stream of ``user_name, at`` (at = arrival time).
+
+    Rows that lag behind the latest arrival by more than ``longest_lag`` are left out.
+    """
+    watermarked = views.withWatermark("at", longest_lag)
     return watermarked.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=ArrivalTimers(delay_ms), outputStructType=TIMER_OUTPUT,
         outputMode="Append", timeMode="EventTime")
