@@ -79,3 +79,13 @@ def test_partitioned_jdbc_read_keeps_edge_rows(spark):
     back = read_partitioned(spark, url, "R", "range_id", 4, lower=5, upper=30)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.range_id for r in back.collect()) == list(range(1, 41))
+
+
+def test_values_with_line_breaks_come_back_whole(spark, tmp_path):
+    # Made-up values with every kind of break, and with the escape character itself.
+    values = ["plain", "two\nlines", "ends\r", "\r\n", "\x1bn", "\x1b\nx", "", "\u2028"]
+    rows = spark.createDataFrame([("b", v) for v in values], "bucket string, value string")
+    write_bucketed_text(rows, str(tmp_path / "archive"))
+    assert sorted(r.value for r in read_bucketed_text(spark, str(tmp_path / "archive")).collect()) == sorted(values)
+    write_lines(rows, str(tmp_path / "lines"), "value")
+    assert sorted(r.line for r in read_lines(spark, str(tmp_path / "lines")).collect()) == sorted(values)

@@ -9,12 +9,23 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import bucket_count
 
 ROLL_BYTES = 4 * 1024 * 1024
+ESCAPE = "\x1b"
+
+
+def one_line(value: Column) -> Column:
+    """``value`` as a single line: a line feed becomes escape and ``n``, an escape becomes escape and ``x``."""
+    return F.replace(F.replace(value, F.lit(ESCAPE), F.lit(ESCAPE + "x")), F.lit("\n"), F.lit(ESCAPE + "n"))
+
+
+def from_one_line(line: Column) -> Column:
+    """What :func:`one_line` was given."""
+    return F.replace(F.replace(line, F.lit(ESCAPE + "n"), F.lit("\n")), F.lit(ESCAPE + "x"), F.lit(ESCAPE))
 
 
 def rows_per_file(avg_line_bytes: float, roll_bytes: int = ROLL_BYTES) -> int:
@@ -43,8 +54,8 @@ def write_bucketed_text(rows: DataFrame, path: str, bucket_col: str = "bucket",
     else:
         placed = rows.repartition(writers, bucket_col)
     (placed.sortWithinPartitions(bucket_col)
-     .select(bucket_col, value_col)
-     .write.mode("errorifexists")
+     .select(bucket_col, one_line(F.col(value_col)).alias("value"))
+     .write.mode("errorifexists").option("lineSep", "\n")
      .option("maxRecordsPerFile", rows_per_file(avg_line_bytes, roll_bytes))
      .partitionBy(bucket_col)
      .text(path))
@@ -53,18 +64,18 @@ def write_bucketed_text(rows: DataFrame, path: str, bucket_col: str = "bucket",
 def read_bucketed_text(spark: SparkSession, path: str, bucket_col: str = "bucket") -> DataFrame:
     """Read an archive written by :func:`write_bucketed_text` as ``bucket, value`` rows."""
     df = (spark.read.schema(f"value string, {bucket_col} string")
-          .option("basePath", path).text(path))
-    return df.select(bucket_col, "value")
+          .option("basePath", path).option("lineSep", "\n").text(path))
+    return df.select(bucket_col, from_one_line(F.col("value")).alias("value"))
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line", avg_line_bytes: float = 24.0,
                 roll_bytes: int = 1024 * 1024) -> None:
     """Write one text line per row into part files of roughly ``roll_bytes``."""
-    (lines.select(F.col(line_col).alias("value"))
-     .write.mode("errorifexists")
+    (lines.select(one_line(F.col(line_col)).alias("value"))
+     .write.mode("errorifexists").option("lineSep", "\n")
      .option("maxRecordsPerFile", rows_per_file(avg_line_bytes, roll_bytes))
      .text(path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(from_one_line(F.col("value")).alias("line"))

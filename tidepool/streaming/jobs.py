@@ -23,6 +23,7 @@ from tidepool.functions import json as J
 from tidepool.operators.cdc import changes_of
 from tidepool.operators.parsing import decode_app_events, parse_sales, tokens
 from tidepool.plans.words import NN_MARKER
+from tidepool.sinks.files import one_line, rows_per_file
 from tidepool.sinks.keyed import latest_per_key
 from tidepool.streaming.lateness import LateAwareWindows, combine, read_if_present, write_batch
 from tidepool.streaming.replay import file_stream
@@ -211,8 +212,8 @@ def start_app_event_archive(spark: SparkSession, source_dir: str, work_dir: str,
     """
     raw = once_per_offset(file_stream(spark, source_dir, APP_MSGS_SCHEMA, files_per_trigger))
     rows = raw.where(F.col("value").isNotNull()).select(
-        F.date_format("arrival_ts", "yyyy-MM-dd--HH-mm").alias("bucket"), "value")
-    return _start(rows, work_dir, available_now, trigger_interval, fmt="text",
+        F.date_format("arrival_ts", "yyyy-MM-dd--HH-mm").alias("bucket"), one_line(F.col("value")).alias("value"))
+    return _start(rows, work_dir, available_now, trigger_interval, fmt="text", options={"lineSep": "\n", "maxRecordsPerFile": rows_per_file(512)},
                   path=os.path.join(work_dir, "archive"), partition_by=("bucket",))
 
 
