@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
@@ -68,7 +68,7 @@ def captured(msgs: DataFrame, databases: Sequence[str], tables: Sequence[str]) -
 
 
 def changes_of(msgs: DataFrame, table: str, key: str, key_type: str) -> DataFrame:
-    """The changes of one table: key, operation, after image (JSON text) and binlog position."""
+    """The changes of one table: key, operation, after image (JSON text), binlog position and time in ms."""
     def columns(v):
         key_value = F.coalesce(
             J.value_at(v, f"after.{key}", key_type),
@@ -76,6 +76,7 @@ def changes_of(msgs: DataFrame, table: str, key: str, key_type: str) -> DataFram
             F.try_variant_get(F.try_parse_json(F.col("msg_key")), f"$.{key}", key_type),
         )
         return [key_value.alias(key), J.text(v, "op").alias("op"), F.to_json(J.field(v, "after")).alias("after"),
+                J.value_at(v, "source.ts_ms", "bigint").alias("changed_ms"),
                 F.struct(J.value_at(v, "source.file", "string").alias("file"),
                          J.value_at(v, "source.pos", "bigint").alias("pos"),
                          J.value_at(v, "source.row", "bigint").alias("row"),
@@ -97,7 +98,44 @@ def current_state(changes: DataFrame, key: str, columns: Mapping[str, str]) -> D
     last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"), "position").alias("_last"))
     alive = last.where(F.col("_last.op") != F.lit("d")).select(
         key, F.try_parse_json(F.col("_last.after")).alias("_image"))
-    image = F.col("_image")
-    return alive.select(
-        *[(F.col(key) if name == key else F.try_variant_get(image, f"$.{name}", dtype)).cast(dtype).alias(name)
-          for name, dtype in columns.items()])
+    return alive.select(*_image_columns(key, columns))
+
+
+def _image_columns(key: str, columns: Mapping[str, str]) -> list[Column]:
+    """``columns`` read from the row image in ``_image``; the key is a column of its own."""
+    return [(F.col(key) if name == key else F.try_variant_get("_image", f"$.{name}", dtype)).cast(dtype).alias(name)
+            for name, dtype in columns.items()]
+
+
+def versions(changes: DataFrame, key: str, columns: Mapping[str, str], slot_bytes: int = 1 << 24) -> DataFrame:
+    """Every version of each row: ``version`` (from 1), ``valid_from``, ``valid_to`` and its ``columns``.
+
+    A version ends at the key's next change, a deletion included; the newest of a row that still
+    exists has no end.  Changes at one binlog position are one change.  The log is cut into slots of
+    ``slot_bytes`` and versions are counted slot by slot, so a row that changes very often is spread
+    over many tasks; only one summary per key and slot is looked at across slots.
+    """
+    place = F.struct("position.file", "position.pos", "position.row")
+    once = changes.groupBy(key, place.alias("at")).agg(
+        F.min_by(F.struct("op", "after", "changed_ms"), "position.offset").alias("_change"))
+    slotted = once.select(
+        key, "at", "_change.*", F.struct("at.file", F.floor(F.col("at.pos") / slot_bytes).alias("part")).alias("_slot"))
+    is_version = F.coalesce(F.col("op") != F.lit("d"), F.lit(True))
+
+    in_slot = Window.partitionBy(key, "_slot").orderBy("at")
+    counted = slotted.withColumn("_number", F.count_if(is_version).over(in_slot)).withColumn(
+        "_next", F.lead(F.struct("changed_ms")).over(in_slot)).where(is_version)
+
+    summaries = slotted.groupBy(key, "_slot").agg(
+        F.count_if(is_version).alias("n"), F.min_by(F.struct("changed_ms"), "at").alias("first"))
+    of_key = Window.partitionBy(key).orderBy("_slot")
+    around = summaries.select(
+        F.col(key).alias("_key"), F.col("_slot").alias("_key_slot"),
+        F.coalesce(F.sum("n").over(of_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("first").over(of_key).alias("_next_slot"))
+    joined = counted.join(around, F.col(key).eqNullSafe(F.col("_key")) & F.col("_slot").eqNullSafe(F.col("_key_slot")))
+    return joined.withColumn("_image", F.try_parse_json("after")).select(
+        (F.col("_before") + F.col("_number")).alias("version"),
+        F.timestamp_millis("changed_ms").alias("valid_from"),
+        F.timestamp_millis(F.coalesce("_next", "_next_slot")["changed_ms"]).alias("valid_to"),
+        *_image_columns(key, columns))

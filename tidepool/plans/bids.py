@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import window_start_ms
+from tidepool.operators.accumulators import Accumulator, TopTwo, accumulate
 from tidepool.operators.parsing import parse_bids_strict
 from tidepool.tables import load
 
@@ -26,6 +27,20 @@ def bid_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                           "price_total", "bids")
 
 
+def bid_top_two(spark: SparkSession, data_dir: str, accumulator: Accumulator | None = None) -> DataFrame:
+    """Highest and second-highest bid per item in ten-minute windows of bid time.
+
+    Another ``accumulator`` over prices may take the place of the built-in one; its result must be a
+    struct, whose fields ``top`` and ``second`` are reported.
+    """
+    priced = F.col("bidtime").isNotNull() & F.col("price").isNotNull()
+    bids = parse_bids_strict(load(spark, data_dir, "bid_msgs"), priced)
+    timed = bids.withColumn("start_us", window_start_ms(F.unix_micros("bidtime"), 600_000_000))
+    best = accumulate(timed, ["item", "start_us"], ["price"], accumulator or TopTwo("decimal(10,2)"), "best")
+    return best.select("item", F.timestamp_micros("start_us").alias("window_start"),
+                       F.col("best.top").alias("top_price"), F.col("best.second").alias("second_price"))
+
+
 # Bids restated in DuckDB SQL over a table named bid_msgs.
 STRICT_BIDS_SQL = """
 SELECT DISTINCT msg_offset, strptime(value->>'$.bidtime', '%Y-%m-%d %H:%M:%S') AS bidtime,
@@ -38,3 +53,8 @@ BID_WINDOW_TOTALS_SQL = (
     "make_timestamp((epoch_us(bidtime) // 600000000) * 600000000 + 600000000) AS window_end, "
     "sum(price) AS price_total, count(*) AS bids FROM (" + STRICT_BIDS_SQL + ") b "
     "WHERE bidtime IS NOT NULL GROUP BY 1, 2, 3")
+
+BID_TOP_TWO_SQL = (
+    "SELECT item, make_timestamp(w) AS window_start, p[1] AS top_price, p[2] AS second_price FROM ("
+    "SELECT item, (epoch_us(bidtime) // 600000000) * 600000000 AS w, list(price ORDER BY price DESC) AS p "
+    "FROM (" + STRICT_BIDS_SQL + ") b WHERE bidtime IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2) g")

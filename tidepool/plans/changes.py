@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators.cdc import captured, changes_of, current_state, normalize
+from tidepool.operators.cdc import captured, changes_of, current_state, normalize, versions
 from tidepool.tables import load
 
 GOODS_COLUMNS = {"goods_id": "string", "name": "string", "price": "int", "stock": "int", "descr": "string"}
@@ -38,6 +38,13 @@ def members_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_state(changes, "member_id", MEMBERS_COLUMNS)
 
 
+def goods_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each goods row with the time it was valid, for looking up past prices and stock."""
+    changes = changes_of(change_msgs(spark, data_dir), "goods", "goods_id", "string")
+    return versions(changes, "goods_id", GOODS_COLUMNS).select(
+        "goods_id", "version", "valid_from", "valid_to", "name", "price", "stock", "descr")
+
+
 # Change-log results restated in DuckDB SQL over a table named change_msgs.
 def _current_state_sql(table: str, key: str, key_type: str, columns: dict[str, str]) -> str:
     picks = ", ".join(f"TRY_CAST(after->>'$.{c}' AS {t}) AS {c}" for c, t in columns.items() if c != key)
@@ -68,3 +75,18 @@ SELECT DISTINCT msg_offset, value FROM change_msgs
 WHERE value IS NOT NULL AND value->>'$.source.db' IN ('shopdb')
   AND (value->>'$.source.db' || '.' || (value->>'$.source.table')) IN ('shopdb.goods')
 """
+
+GOODS_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT msg_offset, value FROM change_msgs WHERE value IS NOT NULL),
+g AS (SELECT coalesce(value->>'$.after.goods_id', value->>'$.before.goods_id') AS goods_id, value->>'$.op' AS op,
+             value->'$.after' AS after, value->>'$.source.file' AS f, CAST(value->>'$.source.pos' AS BIGINT) AS pos,
+             CAST(value->>'$.source.row' AS BIGINT) AS rw, CAST(value->>'$.source.ts_ms' AS BIGINT) AS ms, msg_offset
+      FROM e WHERE value->>'$.source.table' = 'goods'),
+o AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY goods_id, f, pos, rw ORDER BY msg_offset) = 1),
+v AS (SELECT *, count(*) FILTER (op <> 'd') OVER w AS version, lead(ms) OVER w AS next_ms
+      FROM o WINDOW w AS (PARTITION BY goods_id ORDER BY f, pos, rw))
+SELECT goods_id, version, make_timestamp(ms * 1000) AS valid_from, make_timestamp(next_ms * 1000) AS valid_to,
+       after->>'$.name' AS name, TRY_CAST(after->>'$.price' AS INTEGER) AS price,
+       TRY_CAST(after->>'$.stock' AS INTEGER) AS stock, after->>'$.descr' AS descr
+FROM v WHERE op <> 'd'
+"""

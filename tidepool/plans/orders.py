@@ -101,6 +101,22 @@ def order_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_TOPIC = "order_wide"
 
 
+def goods_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two goods that share an order: how many orders hold both, and how many hold each.
+
+    Pairs are formed within orders only and counted before they are shuffled.
+    """
+    named = F.col("order_id").isNotNull() & F.col("goods_id").isNotNull()
+    held = parse_order_details(load(spark, data_dir, "order_detail_msgs"), ("order_id", "goods_id"), named)
+    same_order = (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.goods_id") < F.col("b.goods_id"))
+    pairs = held.alias("a").join(held.alias("b"), same_order).groupBy(
+        F.col("a.goods_id").alias("goods_a"), F.col("b.goods_id").alias("goods_b")).agg(F.count(F.lit(1)).alias("orders"))
+    totals = held.groupBy("goods_id").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.join(totals.select(F.col("goods_id").alias("goods_a"), F.col("n").alias("orders_a")), "goods_a")
+            .join(totals.select(F.col("goods_id").alias("goods_b"), F.col("n").alias("orders_b")), "goods_b")
+            .select("goods_a", "goods_b", "orders", "orders_a", "orders_b"))
+
+
 def order_json_publish(spark: SparkSession, data_dir: str, topic: str = ORDER_TOPIC) -> DataFrame:
     """The wide orders as keyless JSON records for ``topic`` (add_time as UTC text)."""
     wide = order_wide_upsert(spark, data_dir)
@@ -160,3 +176,12 @@ ORDER_REVENUE_PER_MINUTE_SQL = (
     "sum(matched) AS matched_orders, coalesce(sum(revenue), 0.0) AS revenue FROM ("
     "SELECT order_offset, order_ts, max(CASE WHEN detail_offset IS NULL THEN 0 ELSE 1 END) AS matched, "
     "sum(price * num) AS revenue FROM (" + _PAIRS_SQL + ") p GROUP BY order_offset, order_ts) o GROUP BY 1")
+
+GOODS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT value->>'$.order_id' AS o, value->>'$.goods_id' AS g FROM order_detail_msgs
+           WHERE TRY(json_valid(value)) AND TRY(json_type(value)) = 'OBJECT'
+             AND value->>'$.order_id' IS NOT NULL AND value->>'$.goods_id' IS NOT NULL),
+n AS (SELECT g, count(*) AS n FROM h GROUP BY g)
+SELECT a.g AS goods_a, b.g AS goods_b, count(*) AS orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b
+FROM h a JOIN h b ON a.o = b.o AND a.g < b.g JOIN n x ON x.g = a.g JOIN n y ON y.g = b.g GROUP BY 1, 2
+"""

@@ -66,6 +66,21 @@ def minute_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.timestamp_millis("window_start_ms").alias("window_start"))
 
 
+def minute_item_sales_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes of :func:`minute_item_sales` that lost late sales: the streamed and the complete total.
+
+    Writing ``price`` over the stored total of each item and minute brings the table up to date;
+    doing so again changes nothing.
+    """
+    timed = sales(spark, data_dir, has_time()).withColumn("event_ms", cut_to_seconds(F.col("biz_time")))
+    tagged = tag_sales_lateness(timed, "event_ms", 60_000, 5_000, _arrivals(spark, data_dir))
+    totals = tagged.groupBy("item", "window_start_ms").agg(
+        F.sum(F.when(~F.col("late"), F.col("price"))).alias("streamed_price"), F.sum("price").alias("price"),
+        F.count_if("late").alias("late_sales"))
+    return totals.where(F.col("late_sales") > 0).select(
+        "item", F.timestamp_millis("window_start_ms").alias("window_start"), "streamed_price", "price", "late_sales")
+
+
 def ten_second_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and 10 s window: on-time total and the first sale's minute label."""
     spark_fn = register_minute_label(spark)
@@ -165,6 +180,11 @@ MINUTE_ITEM_SALES_SQL = (
     "SELECT item, sum(price) AS price, make_timestamp(ws * 1000) AS window_start FROM ("
     + _on_time_sql(60_000, 5_000, True) + ") x WHERE NOT late GROUP BY item, ws")
 
+MINUTE_ITEM_SALES_CORRECTION_SQL = (
+    "SELECT item, make_timestamp(ws * 1000) AS window_start, sum(price) FILTER (NOT late) AS streamed_price, "
+    "sum(price) AS price, count(*) FILTER (late) AS late_sales FROM ("
+    + _on_time_sql(60_000, 5_000, True) + ") x GROUP BY item, ws HAVING count(*) FILTER (late) > 0")
+
 TEN_SECOND_ITEM_SALES_SQL = (
     "SELECT item, sum(price) AS price, "
     "strftime(make_timestamp(first(biz_time ORDER BY arrival_ts, msg_offset) * 1000), '%Y-%m-%d %H:%M') AS biz_time, "

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import window_start_ms
+from tidepool.functions.urls import QUERY_PARAMETERS, decoded_value, register_url_parameters
 from tidepool.operators.ordering import keyed_running_sum, prefix_max, range_bucketed
 from tidepool.operators.windows import late_flag, sliding, top_n, tumbling, with_watermark
 from tidepool.sinks.files import read_lines, write_lines
@@ -54,6 +56,40 @@ def view_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 5_0
     return marked.select("seq", "user_name", "url", "ts", "watermark", behind.alias("behind"))
 
 
+def view_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each user's visits: views with no pause longer than ``gap_ms``, with entry and exit page.
+
+    Views of one user in the same slot of ``gap_ms`` always share a visit, so slots are summarised
+    first, combined before the shuffle. Only these summaries are put in order, and a user has no more
+    of them than there are slots in the time covered, however many views.
+    """
+    timed = page_views(spark, data_dir).where(F.col("ts").isNotNull())
+    place = F.struct("ts", "seq")
+    slots = timed.groupBy("user_name", window_start_ms(F.col("ts"), gap_ms).alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"),
+        F.min_by("url", place).alias("first_url"), F.max_by("url", place).alias("last_url"))
+    in_order = Window.partitionBy("user_name").orderBy("slot")
+    begins = F.coalesce(F.col("first_ts") - F.lag("last_ts").over(in_order) > gap_ms, F.lit(True))
+    numbered = slots.withColumn("begins", begins).withColumn("visit", F.count_if("begins").over(in_order))
+    return numbered.groupBy("user_name", "visit").agg(
+        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"), F.sum("n").alias("views"),
+        F.min_by("first_url", "slot").alias("entry_url"), F.max_by("last_url", "slot").alias("exit_url")).drop("visit")
+
+
+def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and users per search term, from the ``q`` parameters of viewed ``/search`` urls.
+
+    Also registers the table function ``url_parameters``, for own questions about query strings in SQL.
+    """
+    register_url_parameters(spark)
+    searches = page_views(spark, data_dir).where(F.col("url").startswith("/search?"))
+    asked = F.filter(F.expr(QUERY_PARAMETERS), lambda p: (p["name"] == "q") & p["value"].isNotNull())
+    words = F.flatten(F.transform(asked, lambda p: F.split(F.lower(decoded_value(p["value"])), " ")))
+    terms = searches.select("user_name", F.explode(F.array_distinct(words)).alias("term")).where(F.col("term") != "")
+    return terms.groupBy("term", "user_name").agg(F.count(F.lit(1)).alias("n")).groupBy("term").agg(
+        F.sum("n").alias("searches"), F.count("user_name").alias("users"))
+
+
 def tag_hourly_lateness(views: DataFrame, delay_ms: int = 600_000) -> DataFrame:
     """Views with their hourly window and a ``late`` flag (window closed on arrival)."""
     timed = views.where(F.col("ts").isNotNull()).select("seq", "ts")
@@ -181,3 +217,22 @@ FROM (SELECT seq, ts, ts - ts % 3600000 AS ws,
       FROM page_views WHERE ts IS NOT NULL) v
 WHERE coalesce(ws + 3600000 - 1 <= wm, false)
 """
+
+VIEW_SESSIONS_SQL = """
+WITH o AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) AS pause
+           FROM page_views WHERE ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800000)
+                OVER (PARTITION BY user_name ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT user_name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS views,
+       list(url ORDER BY ts, seq)[1] AS entry_url, list(url ORDER BY ts, seq)[-1] AS exit_url
+FROM v GROUP BY user_name, visit
+"""
+
+# Searches with well-formed escapes only, as DuckDB has no strict decoder of its own.
+SEARCH_TERM_COUNTS_SQL = """
+WITH p AS (SELECT seq, user_name, unnest(string_split(substr(url, 9), '&')) AS p
+           FROM page_views WHERE starts_with(url, '/search?')),
+t AS (SELECT seq, user_name, unnest(string_split(lower(url_decode(replace(substr(p, 3), '+', ' '))), ' ')) AS term
+      FROM p WHERE starts_with(p, 'q='))
+SELECT term, count(DISTINCT seq) AS searches, count(DISTINCT user_name) AS users FROM t WHERE term <> '' GROUP BY term
+"""

@@ -10,9 +10,12 @@ followed by an event with an earlier time, but never by one at or before
 3. releases buffered events whose time is at or before ``max_seen - delay``
    (their neighbours can no longer change), in time order per account,
 4. pairs each released event with the account's previous released event,
-   carried from earlier batches, and stores matches, buffer, last event and
+   carried from the batch before, and stores matches, buffer, last events and
    mark under its batch id.
 
+A batch reads only what the batch before it stored: the mark, the buffer, and
+of each account the last event that a later one can still pair with.
+
 :meth:`ConsecutiveFailures.flush` releases what is left once the input has
 ended.  Replaying a batch rewrites the same outputs.
 """
@@ -30,6 +33,7 @@ from tidepool.sinks.keyed import latest_per_key
 from tidepool.streaming.lateness import read_if_present, write_batch
 
 EVENT_COLUMNS = ["line_no", "id", "state", "date"]
+MATCHES_SCHEMA = "id string, first_date bigint, second_date bigint, first_line_no bigint, second_line_no bigint"
 
 
 class ConsecutiveFailures:
@@ -44,15 +48,15 @@ class ConsecutiveFailures:
     def _dir(self, name: str) -> str:
         return os.path.join(self.state_dir, name)
 
-    def _before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        table = read_if_present(spark, self._dir(name))
-        return None if table is None else table.where(F.col("batch_id") < batch_id)
+    def _carried(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """What the batch before this one stored; None if it stored no rows."""
+        return read_if_present(spark, os.path.join(self._dir(name), f"batch_id={batch_id - 1}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         logins = parse_logins(batch).select(*EVENT_COLUMNS)
-        marks = self._before(spark, "marks", batch_id)
-        prior = None if marks is None else marks.agg(F.max("mark").alias("m")).first()["m"]
+        marks = self._carried(spark, "marks", batch_id)
+        prior = None if marks is None else marks.first()["mark"]
         scanned = prefix_max(logins, "date", ["line_no"], "_seen")
         seen = F.col("_seen") if prior is None else F.greatest(F.col("_seen"), F.lit(prior).cast("bigint"))
         accepted = scanned.where(~F.coalesce(F.col("date") <= seen - F.lit(self.delay), F.lit(False)))
@@ -62,17 +66,14 @@ class ConsecutiveFailures:
         write_batch(spark.createDataFrame([(mark,)], "mark bigint"), self._dir("marks"), batch_id)
 
     def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Release every buffered event; call once after the input has ended, with an unused batch id."""
+        """Release every buffered event; call once after the input has ended, with the next batch id."""
         self._step(spark, None, batch_id, None)
 
     def _step(self, spark: SparkSession, accepted: DataFrame | None, batch_id: int, release_upto) -> None:
-        buffers = self._before(spark, "buffer", batch_id)
+        kept = self._carried(spark, "buffer", batch_id)
         pool = accepted
-        if buffers is not None:
-            last_id = buffers.agg(F.max("batch_id").alias("b")).first()["b"]
-            if last_id is not None:
-                kept = buffers.where(F.col("batch_id") == last_id).select(*EVENT_COLUMNS)
-                pool = kept if pool is None else pool.unionByName(kept)
+        if kept is not None:
+            pool = kept if pool is None else pool.unionByName(kept)
         if pool is None:
             return
         pool = pool.persist()
@@ -83,16 +84,15 @@ class ConsecutiveFailures:
             else:
                 released = pool.where(F.col("date") <= F.lit(release_upto))
                 remaining = pool.where(F.col("date") > F.lit(release_upto))
-            self._pair(spark, released, batch_id)
+            self._pair(spark, released, batch_id, release_upto)
             write_batch(remaining, self._dir("buffer"), batch_id)
         finally:
             pool.unpersist()
 
-    def _pair(self, spark: SparkSession, released: DataFrame, batch_id: int) -> None:
-        lasts = self._before(spark, "last", batch_id)
+    def _pair(self, spark: SparkSession, released: DataFrame, batch_id: int, release_upto) -> None:
+        previous = self._carried(spark, "last", batch_id)
         rows = released.withColumn("_context", F.lit(False))
-        if lasts is not None:
-            previous = latest_per_key(lasts.drop("batch_id"), ["id"], F.struct("date", "line_no"))
+        if previous is not None:
             rows = rows.unionByName(previous.select(*EVENT_COLUMNS).withColumn("_context", F.lit(True)))
         paired = keyed_previous(rows, ["id"], ["date", "line_no"], ["date", "line_no", "state"], "date",
                                 lookback=self.within - 1, bucket_size=self.bucket_seconds, prefix="_prev_")
@@ -101,8 +101,10 @@ class ConsecutiveFailures:
         write_batch(matches.select("id", F.col("_prev_date").alias("first_date"), F.col("date").alias("second_date"),
                                    F.col("_prev_line_no").alias("first_line_no"),
                                    F.col("line_no").alias("second_line_no")), self._dir("matches"), batch_id)
-        newest = latest_per_key(released, ["id"], F.struct("date", "line_no"))
-        write_batch(newest.select(*EVENT_COLUMNS), self._dir("last"), batch_id)
+        if release_upto is not None:
+            near = rows.select(*EVENT_COLUMNS).where(F.col("date") > release_upto - self.within)
+            newest = latest_per_key(near, ["id"], F.struct("date", "line_no"))
+            write_batch(newest.select(*EVENT_COLUMNS), self._dir("last"), batch_id)
 
     def matches(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._dir("matches")).drop("batch_id")
+        return spark.read.schema(MATCHES_SCHEMA).parquet(self._dir("matches"))
