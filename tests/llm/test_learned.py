@@ -54,6 +54,13 @@ def test_rules_and_ensemble_find_the_bad_corner(spark):
         assert 0 <= rows.select(quality_classifier.learn_rule_ensemble(few, ["x", "y"], "label").score()).first()[0] <= 1
 
 
+def test_ensemble_finds_a_rare_label(spark):
+    rows = spark.range(20_000).select((F.col("id") % 1000 / 1000).alias("x"), (F.col("id") % 7 / 7).alias("y")).withColumn(
+        "label", (F.col("x") < 0.997).cast("int"))
+    model = quality_classifier.learn_rule_ensemble(rows, ["x", "y"], "label")
+    assert rows.where((model.score() >= 0.5) != (F.col("label") == 1)).count() == 0
+
+
 def test_joined_words_are_split_and_the_longest_rule_wins(spark):
     words = {"cheap": -3.0, "pills": -3.0, "pill": -4.0, "s": -6.0, "heap": -5.0}
     assert urls.split_words("cheappills", words) == ["cheap", "pills"]
