@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidepool.llm import language, quality_classifier, quality_rules, statistics, urls
+from tidepool.llm import jobs, language, quality_classifier, quality_rules, statistics, urls
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -72,3 +72,11 @@ def test_joined_words_are_split_and_the_longest_rule_wins(spark):
     got = [tuple(r) for r in rows.select("h", "p", *urls.longest_rule(rules, F.col("h"), F.col("p"))).collect()]
     assert got == [("a.example.net", "/en/1", "example.net/en/", "allow"), ("example.net", "/fr/", "net/", "block"), ("net", "", None, None),
                    ("badexample.net", "/en/", "net/", "block"), ("", "", None, None), ("", "", None, None), ("b", "", None, None)]
+
+
+def test_urls_with_an_unwanted_word_only_in_the_path_are_blocked(spark, tmp_path):
+    # Made-up pages.
+    pages = [(i, f"https://site.example.org/{'casino/poker' if i % 4 == 0 else 'garden/roses'}/{i}", "casino poker garden roses site") for i in range(40)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = jobs.url_verdicts(spark, str(tmp_path)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i in range(40) if i % 4 == 0}

@@ -121,6 +121,11 @@ def url_words(host: str, path: str, words: dict[str, float]) -> list[str]:
             + ["/" + w for name in PARTS.findall(path.lower()) for w in split_words(name, words)])
 
 
+def names_unwanted(words: Column) -> Column:
+    """Whether one of the ``url_words``, of host or path, is an unwanted word."""
+    return F.arrays_overlap(words, F.array(*(F.lit(mark + w) for w in UNWANTED_WORDS for mark in ("", "/"))))
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The log odds of "unwanted" that each word adds, and those of a url without words."""
