@@ -80,3 +80,13 @@ def test_urls_with_an_unwanted_word_only_in_the_path_are_blocked(spark, tmp_path
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = jobs.url_verdicts(spark, str(tmp_path)).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i in range(40) if i % 4 == 0}
+
+
+def test_rare_words_split_hosts_and_unwanted_words_stay_whole(spark):
+    # Made-up pages of 800,000 words, in which "garden" and "roses" occur once and "poker" only in a url.
+    pages = [("http://x.org/", "the of and to " * 199_000 + "p o k e r a d s " * 500), ("http://poker-room.org/gardenroses", "garden roses"),
+             ("http://pokergarden.org/ads", None), (None, "")]
+    rows = spark.createDataFrame(pages, "url string, html string")
+    got = {r.url: r.url_words for r in urls.with_url_words(rows.select("url"), urls.lexicon(rows)).collect()}
+    assert got == {"http://x.org/": ["x"], "http://poker-room.org/gardenroses": ["poker", "room", "/garden", "/roses"],
+                   "http://pokergarden.org/ads": ["poker", "garden", "/ads"], None: []}

@@ -39,7 +39,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "pages")
     words = urls.lexicon(pages)
     worded = saved(urls.with_url_words(pages.select("page_id", "url"), words), "url-words")
-    model = urls.learn_urls(worded.withColumn("unwanted", urls.names_unwanted(F.col("url_words"))), words)
+    model = urls.learn_urls(worded.withColumn("unwanted", urls.names_unwanted(F.col("url_words"))))
     return urls.with_verdicts(worded, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "unwanted_score")
 
 

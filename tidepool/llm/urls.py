@@ -26,6 +26,8 @@ ship_with_tasks(sys.modules[__name__])
 LONGEST_WORD = 24
 TAGS = re.compile(r"<(script|style)\b.*?</\1>|<[^>]*>", re.S | re.I)
 PARTS = re.compile(r"[^\W\d_]+")
+# Parts with a hyphen or underscore beside them.
+WRITTEN_APART = re.compile(r"(?<![^\W\d_])(?:(?<=[-_])[^\W\d_]+|[^\W\d_]+(?=[-_]))")
 
 # Words that name unwanted sites; urls that hold one are the examples to learn from.
 UNWANTED_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "xxx"]
@@ -58,11 +60,11 @@ def longest_rule(rules: dict[str, str], host: Column, path: Column) -> tuple[Col
     return first(lambda r: r), first(rules.get)
 
 
-def lexicon(pages: DataFrame, html: str = "html", url: str = "url", least_share: float = 5e-6) -> dict[str, float]:
-    """Log frequencies of the words in all pages' texts and urls.
+def lexicon(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
+    """Every ``word`` of all pages' texts and urls with ``share``, its log frequency.
 
-    Only words with at least ``least_share`` of all occurrences are kept: at most 1 / least_share.
-    Url words count separately written parts, so that the parts of ``free-bets`` are known words.
+    From urls only words written apart count, such as those of ``free-bets``: a name like ``freebets``
+    would otherwise be a word because it is a name. Unwanted words count once more than they occur.
     """
 
     def count(batches):
@@ -75,18 +77,18 @@ def lexicon(pages: DataFrame, html: str = "html", url: str = "url", least_share:
 
         for batch in batches:
             for page, address in zip(batch.column(0), batch.column(1)):
-                text = TAGS.sub(" ", page.as_py() or "") + " " + (address.as_py() or "").partition("://")[2]
-                held.update(w for w in PARTS.findall(text.lower()) if len(w) <= LONGEST_WORD)
+                found = PARTS.findall(TAGS.sub(" ", page.as_py() or "").lower())
+                found += WRITTEN_APART.findall((address.as_py() or "").partition("://")[2].lower())
+                held.update(w for w in found if len(w) <= LONGEST_WORD)
                 if len(held) > 200_000:
                     yield out()
         yield out()
 
-    words = pages.select(html, url).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = saved(words, "url-words")
+    extra = pages.sparkSession.createDataFrame([(w, 1) for w in UNWANTED_WORDS], "word string, n long")
+    words = pages.select(html, url).mapInArrow(count, "word string, n long").unionAll(extra).groupBy("word").agg(F.sum("n").alias("n"))
+    words = saved(words, "words")
     total = words.agg(F.sum("n")).first()[0]
-    if not total:
-        return {}
-    return {r["word"]: math.log(r["n"] / total) for r in words.where(F.col("n") >= least_share * total).collect()}
+    return words.select("word", F.log(F.col("n") / F.lit(float(total))).alias("share"))
 
 
 def split_words(joined: str, words: dict[str, float], unknown: float = -16.0) -> list[str]:
@@ -114,11 +116,9 @@ def split_words(joined: str, words: dict[str, float], unknown: float = -16.0) ->
     return out[::-1]
 
 
-def url_words(host: str, path: str, words: dict[str, float]) -> list[str]:
-    """The words of a host (without its last part) and, marked with ``/``, of a path."""
-    names = PARTS.findall(host.rpartition(".")[0] or host)
-    return ([w for name in names for w in split_words(name, words)]
-            + ["/" + w for name in PARTS.findall(path.lower()) for w in split_words(name, words)])
+def url_names(host: str, path: str) -> list[str]:
+    """The runs of letters of a host (without its last part) and, marked with ``/``, of a path."""
+    return PARTS.findall(host.rpartition(".")[0] or host) + ["/" + name for name in PARTS.findall(path.lower())]
 
 
 def names_unwanted(words: Column) -> Column:
@@ -130,7 +130,6 @@ def names_unwanted(words: Column) -> Column:
 class UrlModel:
     """The log odds of "unwanted" that each word adds, and those of a url without words."""
 
-    words: dict[str, float]
     odds: dict[str, float]
     prior: float
 
@@ -139,21 +138,51 @@ class UrlModel:
         return 1 / (1 + math.exp(-max(min(total, 700), -700)))
 
 
-def with_url_words(pages: DataFrame, words: dict[str, float], url: str = "url") -> DataFrame:
-    """Add ``host``, ``path`` and their words ``url_words``."""
-    shared = pages.sparkSession.sparkContext.broadcast(words)
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``parts``: the words that it joins.
+
+    Each name meets only those words that occur in it, so no task needs the whole lexicon.
+    """
+
+    @F.pandas_udf("array<string>")
+    def split(joined, known, shares):
+        import pandas as pd
+
+        return pd.Series([[n] if n in UNWANTED_WORDS else split_words(n, dict(zip(k, s))) for n, k, s in zip(joined, known, shares)], dtype=object)
+
+    def starting_at(i: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - i + 1)), lambda k: F.substring("name", i, k))
+
+    names = names.select("name").distinct()
+    pieces = names.select("name", F.explode(F.array_distinct(F.flatten(
+        F.transform(F.sequence(F.lit(1), F.length("name")), starting_at)))).alias("word"))
+    # The outer join keeps names in which no word occurs.
+    found = pieces.join(words, "word", "left").groupBy("name").agg(
+        F.collect_list(F.when(F.col("share").isNotNull(), F.struct("word", "share"))).alias("known"))
+    return found.select("name", split("name", "known.word", "known.share").alias("parts"))
+
+
+def with_url_words(pages: DataFrame, words: DataFrame, url: str = "url") -> DataFrame:
+    """Add ``host``, ``path`` and their words ``url_words``; those of the path are marked with ``/``."""
 
     @F.pandas_udf("array<string>")
-    def split(hosts, paths):
+    def names_of(hosts, paths):
         import pandas as pd
 
-        return pd.Series([url_words(h, p, shared.value) for h, p in zip(hosts, paths)], dtype=object)
+        return pd.Series([url_names(h, p) for h, p in zip(hosts, paths)], dtype=object)
 
     named = pages.withColumn("host", host_of(F.col(url))).withColumn("path", path_of(F.col(url)))
-    return named.withColumn("url_words", split("host", "path"))
+    named = saved(named.withColumn("_names", names_of("host", "path")).withColumn("_row", F.monotonically_increasing_id()), "url-names")
+    placed = named.select("_row", F.posexplode("_names").alias("_at", "_name")).select(
+        "_row", "_at", F.ltrim("_name", F.lit("/")).alias("name"), F.when(F.col("_name").startswith("/"), "/").otherwise("").alias("_mark"))
+    parts = saved(split_names(placed, words), "url-name-parts")
+    marked = F.transform("parts", lambda part: F.concat("_mark", part))
+    joined = placed.join(parts, "name").groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_at", marked.alias("words")))).alias("_words"))
+    return named.join(joined, "_row", "left").withColumn(
+        "url_words", F.coalesce(F.flatten("_words.words"), F.array().cast("array<string>"))).drop("_row", "_names", "_words")
 
 
-def learn_urls(examples: DataFrame, words: dict[str, float], label: str = "unwanted", smoothing: float = 0.5,
+def learn_urls(examples: DataFrame, label: str = "unwanted", smoothing: float = 0.5,
                least_share: float = 1e-5) -> UrlModel:
     """Multinomial naive Bayes over all ``examples`` with ``url_words`` and a boolean ``label``.
 
@@ -162,7 +191,7 @@ def learn_urls(examples: DataFrame, words: dict[str, float], label: str = "unwan
     """
     n = {r[label]: r["count"] for r in examples.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if len(n) < 2:
-        return UrlModel(words, {}, -10.0 if not n.get(True) else 10.0)
+        return UrlModel({}, -10.0 if not n.get(True) else 10.0)
     counts = examples.select(label, F.explode("url_words").alias("word")).groupBy("word").agg(
         F.count_if(F.col(label)).alias("bad"), F.count_if(~F.col(label)).alias("good"))
     counts = counts.persist()
@@ -171,7 +200,7 @@ def learn_urls(examples: DataFrame, words: dict[str, float], label: str = "unwan
     counts.unpersist()
     odds = {r["word"]: math.log((r["bad"] + smoothing) / ((bad or 0) + smoothing * kinds))
             - math.log((r["good"] + smoothing) / ((good or 0) + smoothing * kinds)) for r in kept}
-    return UrlModel(words, odds, math.log(n[True] / n[False]))
+    return UrlModel(odds, math.log(n[True] / n[False]))
 
 
 def with_verdicts(worded: DataFrame, rules: dict[str, str], model: UrlModel, least: float = 0.5) -> DataFrame:
@@ -181,7 +210,7 @@ def with_verdicts(worded: DataFrame, rules: dict[str, str], model: UrlModel, lea
     or malformed url has no words and gets what the model says of none.
     """
     # Plain values, which a worker can read without this package.
-    shared = worded.sparkSession.sparkContext.broadcast((model.words, model.odds, model.prior))
+    shared = worded.sparkSession.sparkContext.broadcast((model.odds, model.prior))
 
     @F.pandas_udf("double")
     def score(tokens):
