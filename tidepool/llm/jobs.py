@@ -5,6 +5,8 @@ Jobs that learn keep a third of the documents out, by a checksum of their id, to
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from tidepool.llm import (
     quality_rules,
     sharding,
     statistics,
+    token_counts,
     urls,
+    whitening,
 )
 from tidepool.llm.storage import saved
 from tidepool.tables import load
@@ -109,3 +113,33 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents repeated so that large sources weigh less, in random order."""
     docs = load(spark, data_dir, "documents")
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, "source", TEMPER))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and which ones exceed a context of 2,048.
+
+    Reads ``word_bpe_49k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.with_token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their eight widest axes, in standard deviations, one row per axis.
+
+    Entries count in steps of 1/1024. ``deviation`` is the squared distance from the mean, times
+    ``n`` squared; null where that exceeds a long. No row comes back if all vectors are equal.
+    """
+    vector = whitening.whole_numbers(F.col("embedding"), 1024, 100_000)
+    rows = saved(load(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector")).where("vector is not null"), "vectors")
+    model = whitening.learn_whitening(rows, "vector", 8)
+    if model is None or not model.explained:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    white = saved(whitening.with_whitened(rows, "vector", model), "whitened")
+    error = whitening.identity_error(white, "whitened", len(model.explained))
+    off = F.zip_with("vector", F.lit(model.sums).cast("array<long>"), lambda x, total: x * model.n - total)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda held, x: F.try_add(held, F.try_multiply(x, x)))
+    return white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained), F.col("axis")).alias("explained"), F.lit(error).alias("identity_error"))
