@@ -39,7 +39,8 @@ def test_counts_equal_those_of_whole_texts(spark, tokenizers):
 
 def test_frequent_words_come_from_all_texts(spark):
     docs = spark.createDataFrame([("b a",), ("a b",), ("a c " + "x" * 99 + " " + "x" * 99,), (None,)], "text string").repartition(2)
-    assert frequent_words(docs.coalesce(1), most=2) == [b"a", b"b"]
+    assert sorted(frequent_words(docs.coalesce(1), most=2)) == [b"a", b"b"]
+    assert frequent_words(docs.coalesce(1), most=1) == [b"a"]
 
 
 def test_forgotten_words_are_counted_again():

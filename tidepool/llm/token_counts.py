@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import saved
 from tidepool.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -65,10 +66,11 @@ def words_in(text: bytes) -> Iterator[list[bytes]]:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000) -> list[bytes]:
-    """Up to ``most`` of the most frequent words of at most ``LONGEST_WORD`` bytes, over all texts.
+    """The most frequent words of at most ``LONGEST_WORD`` bytes over all texts, ``most`` of them at most.
 
     A task that holds more than ``TALLIED_WORDS`` different words forgets the rarer half, and at
     its end sends the ``most`` most frequent ones that it met twice. So a rarer word may be missed.
+    Words of similar frequency are taken together or not at all, so that no others reach the driver.
     """
 
     def tally(batches):
@@ -83,8 +85,14 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000) -> l
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary"))
-    sums = texts.mapInArrow(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in sums.orderBy(F.desc("n"), "word").limit(most).collect()]
+    sums = texts.mapInArrow(tally, "word binary, n long").groupBy("word").agg(F.floor(16 * F.log2(F.sum("n"))).alias("level"))
+    words, least, taken = saved(sums, "frequent-words"), None, 0
+    for row in sorted(words.groupBy("level").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["level"]
+    return [bytes(r["word"]) for r in words.where(F.col("level") >= F.lit(least)).collect()]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", result: str = "n_tokens",
