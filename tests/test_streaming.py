@@ -43,6 +43,7 @@ def test_minute_sales_stream_survives_restart(spark, sf001, replays, tmp_path):
         query.awaitTermination(300)
     table = jobs.item_window_table(spark, job).select("item", "price", "window_start")
     assert same_rows(table.collect(), sales.minute_item_sales(spark, sf001).collect())
+    assert same_rows(jobs.corrected_item_windows(spark, job).collect(), sales.minute_item_sales_correction(spark, sf001).collect())
 
 
 def test_ten_second_sales_stream(spark, sf001, replays, tmp_path):
@@ -65,10 +66,10 @@ def test_replayed_batch_changes_nothing(spark, sf001, replays, tmp_path):
 
 
 def test_pairs_span_batches(spark, sf001, replays, tmp_path):
-    work = str(tmp_path / "work")
-    query = jobs.start_sale_pairs(spark, _source(tmp_path, replays["sale_msgs"], PARTS), work)
-    query.awaitTermination(300)
-    double, integer = jobs.pair_averages(spark, work)
+    for upto in (3, PARTS):
+        query, job = jobs.start_sale_pairs(spark, _source(tmp_path, replays["sale_msgs"], upto), str(tmp_path / "work"))
+        query.awaitTermination(300)
+    double, integer = jobs.pair_averages(spark, job)
     assert same_rows(double.collect(), sales.sale_count_window_avg(spark, sf001).collect())
     assert same_rows(integer.collect(), sales.sale_count_window_avg_int(spark, sf001).collect())
 
@@ -84,20 +85,20 @@ def test_running_word_count_stream(spark, sf001, replays, tmp_path):
 def test_checkpointed_word_count_restarts(spark, sf001, replays, tmp_path):
     work = str(tmp_path / "work")
     for upto in (1, 3, PARTS):
-        for query in jobs.start_checkpointed_word_count(spark, _source(tmp_path, replays["word_lines"], upto), work):
-            query.awaitTermination(300)
-    assert same_rows(jobs.word_count_table(spark, work).collect(), words.checkpointed_word_count(spark, sf001).collect())
+        query, table = jobs.start_checkpointed_word_count(spark, _source(tmp_path, replays["word_lines"], upto), work)
+        query.awaitTermination(300)
+    assert same_rows(table.rows(spark).collect(), words.checkpointed_word_count(spark, sf001).collect())
     faults = spark.read.parquet(os.path.join(work, "fault_lines"))
     expected = words.fault_lines(words.word_lines(spark, sf001))
     assert same_rows(faults.select("line_no", "line").collect(), expected.collect())
 
 
 def test_cdc_apply_stream(spark, sf001, replays, tmp_path):
-    work = str(tmp_path / "work")
-    query = jobs.start_cdc_apply(spark, _source(tmp_path, replays["change_msgs"], PARTS), work,
-                                 "goods", "goods_id", "string")
-    query.awaitTermination(300)
-    got = jobs.cdc_table(spark, work, "goods_id", changes.GOODS_COLUMNS)
+    for upto in (2, PARTS):
+        query, copy = jobs.start_cdc_apply(spark, _source(tmp_path, replays["change_msgs"], upto), str(tmp_path / "work"),
+                                           "goods", "goods_id", "string")
+        query.awaitTermination(300)
+    got = jobs.cdc_table(spark, copy, changes.GOODS_COLUMNS)
     assert same_rows(got.collect(), changes.goods_current_state(spark, sf001).collect())
 
 
@@ -132,13 +133,12 @@ def test_leader_lines_stream(spark, sf001, view_replays, tmp_path):
 def test_startup_and_repeat_counts_streams(spark, sf001, replays, tmp_path):
     from tidepool.plans.app_events import message_repeat_counts, startup_counts_by_os_new_user
     src = _source(tmp_path, replays["app_event_msgs"], PARTS)
-    jobs.start_startup_counts(spark, src, str(tmp_path / "startups")).awaitTermination(300)
-    jobs.start_message_repeat_counts(spark, src, str(tmp_path / "repeats")).awaitTermination(300)
-    startups = jobs.latest_table(spark, str(tmp_path / "startups" / "counts"), ["os", "nu"])
-    repeats = jobs.latest_table(spark, str(tmp_path / "repeats" / "counts"), ["value"])
-    assert same_rows(startups.select("os", "nu", "startup_events").collect(),
-                     startup_counts_by_os_new_user(spark, sf001).collect())
-    assert same_rows(repeats.select("value", "messages").collect(), message_repeat_counts(spark, sf001).collect())
+    query, startups = jobs.start_startup_counts(spark, src, str(tmp_path / "startups"))
+    query.awaitTermination(300)
+    query, repeats = jobs.start_message_repeat_counts(spark, src, str(tmp_path / "repeats"))
+    query.awaitTermination(300)
+    assert same_rows(startups.rows(spark).collect(), startup_counts_by_os_new_user(spark, sf001).collect())
+    assert same_rows(repeats.rows(spark).collect(), message_repeat_counts(spark, sf001).collect())
 
 
 def test_topic_read_and_envelopes_resume(spark, sf001, replays, tmp_path):
@@ -174,10 +174,17 @@ def test_order_detail_stream_join(spark, sf001, tmp_path):
 
 
 def test_sliding_url_counts_stream(spark, sf001, view_replays, tmp_path):
-    from tidepool.plans.views import url_view_counts_sliding
-    query, job = jobs.start_sliding_url_counts(spark, _source(tmp_path, view_replays, PARTS), str(tmp_path / "w"))
-    query.awaitTermination(300)
-    assert same_rows(jobs.sliding_url_table(spark, job).collect(), url_view_counts_sliding(spark, sf001).collect())
+    from tidepool.plans.views import url_top_n, url_view_counts_sliding
+    emitted = []
+    for upto in (2, PARTS):
+        query, job = jobs.start_sliding_url_counts(spark, _source(tmp_path, view_replays, upto), str(tmp_path / "w"))
+        query.awaitTermination(300)
+        emitted.append(jobs.closed_url_windows(spark, job)[0].count())
+    job.flush(spark, PARTS)
+    counts, best = (rows.collect() for rows in jobs.closed_url_windows(spark, job))
+    assert 0 < emitted[0] < emitted[1] < len(counts) == len({(r.url, r.window_start) for r in counts})
+    assert same_rows(counts, url_view_counts_sliding(spark, sf001).collect())
+    assert same_rows(best, url_top_n(spark, sf001).collect())
 
 
 def test_traffic_running_totals_stream_and_upsert(spark, sf001, tmp_path):
@@ -286,7 +293,8 @@ def test_a_lagging_partition_loses_no_message(spark, tmp_path):
     """Made-up topic: one partition is two hours behind the other, and some messages come twice."""
     import datetime
 
-    from tidepool.streaming.jobs import APP_MSGS_SCHEMA, once_per_offset
+    from tidepool.streaming.jobs import APP_MSGS_SCHEMA
+    from tidepool.streaming.offsets import once_per_offset
 
     start = datetime.datetime(2024, 3, 1, 12)
     for batch in range(4):
@@ -298,3 +306,5 @@ def test_a_lagging_partition_loses_no_message(spark, tmp_path):
         availableNow=True).start(str(tmp_path / "out"))
     query.awaitTermination()
     assert sorted(r.msg_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(8))
+    state = spark.read.format("statestore").load(str(tmp_path / "state")).select("value.groupState.taken").collect()
+    assert [r.taken for r in state] == [[0, 7]]

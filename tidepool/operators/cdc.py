@@ -96,8 +96,12 @@ def current_state(changes: DataFrame, key: str, columns: Mapping[str, str]) -> D
     image fields to their types.
     """
     last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"), "position").alias("_last"))
-    alive = last.where(F.col("_last.op") != F.lit("d")).select(
-        key, F.try_parse_json(F.col("_last.after")).alias("_image"))
+    return row_images(last.select(key, "_last.*"), key, columns)
+
+
+def row_images(last: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+    """The rows that each key's last change (``op`` and ``after``) leaves."""
+    alive = last.where(F.col("op") != F.lit("d")).select(key, F.try_parse_json("after").alias("_image"))
     return alive.select(*_image_columns(key, columns))
 
 

@@ -10,6 +10,7 @@ on a processing-time trigger.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,16 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tidepool.functions.time import cut_to_seconds
 from tidepool.operators.aggregates import truncating_div
-from tidepool.functions import json as J
-from tidepool.operators.cdc import changes_of
-from tidepool.operators.parsing import decode_app_events, parse_sales, tokens
+from tidepool.operators.cdc import changes_of, row_images
+from tidepool.operators.parsing import parse_app_events, parse_sales, tokens
+from tidepool.operators.windows import top_n
 from tidepool.plans.words import NN_MARKER
 from tidepool.sinks.files import one_line, rows_per_file
-from tidepool.sinks.keyed import latest_per_key
-from tidepool.streaming.lateness import LateAwareWindows, combine, read_if_present, write_batch
+from tidepool.streaming.lateness import ClosingWindows, LateAwareWindows
+from tidepool.streaming.offsets import once_per_offset
 from tidepool.streaming.replay import file_stream
-from tidepool.streaming.state import RunningKeyedTotals, RunningLeader, pair_stream
+from tidepool.streaming.state import RunningKeyedTotals, RunningLeader, RunningPairs
+from tidepool.streaming.tables import KeyedTable, write_batch
 
 SALE_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
 APP_MSGS_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp, value string"
@@ -53,26 +55,19 @@ def _start(df: DataFrame, work_dir: str, available_now: bool, trigger_interval:
     return writer.start()
 
 
-def once_per_offset(raw: DataFrame) -> DataFrame:
-    """Drop redelivered copies across micro-batches, however late either copy arrives.
-
-    Only the offsets are kept, eight bytes a message and for as long as the stream runs: a
-    time limit would also discard first deliveries from a partition that lags behind. For
-    long streams, keep this state in RocksDB.
-    """
-    return raw.dropDuplicates(["msg_offset"])
-
-
 # ----------------------------------------------------------- sales windows
 
 def item_window_job(work_dir: str, size_ms: int = 60_000, delay_ms: int = 5_000) -> LateAwareWindows:
-    """On-time sale totals per (item, window); event time is biz_time cut to seconds."""
-    def partials(on_time: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("biz_time"), F.struct(*ARRIVAL_ORDER))
-        return on_time.groupBy("item", "window_start_ms").agg(
-            F.sum("price").alias("price"), first.alias("first"),
-            F.min(F.struct(*ARRIVAL_ORDER)).alias("first_at"))
-    return LateAwareWindows(os.path.join(work_dir, "state"), "event_ms", ARRIVAL_ORDER, size_ms, delay_ms, partials)
+    """Sale totals per (item, window), on time and late; event time is biz_time cut to seconds."""
+    def totals(sold: DataFrame) -> DataFrame:
+        on_time = ~F.col("late")
+        first = F.struct(*ARRIVAL_ORDER, "biz_time")
+        return sold.groupBy("item", "window_start_ms").agg(
+            F.sum(F.when(on_time, F.col("price"))).alias("on_time_price"), F.sum("price").alias("price"),
+            F.count_if(~on_time).alias("late_sales"), F.min(F.when(on_time, first)).alias("first"))
+
+    return LateAwareWindows(os.path.join(work_dir, "state"), "event_ms", ARRIVAL_ORDER, size_ms, delay_ms, totals, ["item"], {
+        "on_time_price": F.sum("on_time_price"), "price": F.sum("price"), "late_sales": F.sum("late_sales"), "first": F.min("first")})
 
 
 def start_item_window_sales(spark: SparkSession, source_dir: str, work_dir: str, size_ms: int = 60_000,
@@ -90,24 +85,30 @@ def start_item_window_sales(spark: SparkSession, source_dir: str, work_dir: str,
 
 
 def item_window_table(spark: SparkSession, job: LateAwareWindows) -> DataFrame:
-    """The keyed table ``item, price, biz_time, window_start`` from everything the job wrote."""
-    merged = combine(job.partials(spark), ["item", "window_start_ms"], [
-        F.sum("price").alias("price"), F.min_by("first.biz_time", "first_at").alias("first_biz_time")])
-    return merged.select(
-        "item", F.col("price").cast("bigint").alias("price"),
-        F.date_format(F.timestamp_millis("first_biz_time"), "yyyy-MM-dd HH:mm").alias("biz_time"),
+    """The on-time totals kept by ``item`` and ``window_start``, with the minute of the first sale as ``biz_time``."""
+    return job.table.rows(spark).where(F.col("first").isNotNull()).select(
+        "item", F.col("on_time_price").alias("price"),
+        F.date_format(F.timestamp_millis("first.biz_time"), "yyyy-MM-dd HH:mm").alias("biz_time"),
         F.timestamp_millis("window_start_ms").alias("window_start"))
 
 
+def corrected_item_windows(spark: SparkSession, job: LateAwareWindows) -> DataFrame:
+    """The windows that lost late sales, with the on-time (``streamed_price``) and the complete total."""
+    return job.table.rows(spark).where(F.col("late_sales") > 0).select(
+        "item", F.timestamp_millis("window_start_ms").alias("window_start"), F.col("on_time_price").alias("streamed_price"),
+        "price", "late_sales")
+
+
 def start_five_second_sales(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
                             available_now: bool = True, trigger_interval: str = "5 seconds"
                             ) -> tuple[StreamingQuery, LateAwareWindows]:
     """Stream sales into 5 s on-time sums (2 s delay) with late rows as a second output."""
-    def partials(on_time: DataFrame) -> DataFrame:
-        return on_time.groupBy("item", "window_start_ms").agg(
-            F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("sales"))
+    def sums(sold: DataFrame) -> DataFrame:
+        return sold.where(~F.col("late")).groupBy("item", "window_start_ms").agg(
+            F.sum("price").alias("price_sum"), F.count("*").alias("sales"))
 
-    job = LateAwareWindows(os.path.join(work_dir, "state"), "biz_time", ARRIVAL_ORDER, 5_000, 2_000, partials)
+    job = LateAwareWindows(os.path.join(work_dir, "state"), "biz_time", ARRIVAL_ORDER, 5_000, 2_000, sums, ["item"],
+                           {"price_sum": F.sum("price_sum"), "sales": F.sum("sales")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sold = parse_sales(batch).where(
@@ -120,11 +121,9 @@ def start_five_second_sales(spark: SparkSession, source_dir: str, work_dir: str,
 
 def five_second_tables(spark: SparkSession, job: LateAwareWindows) -> tuple[DataFrame, DataFrame]:
     """``(on_time_sums, late_rows)`` from everything the 5 s job wrote."""
-    sums = combine(job.partials(spark), ["item", "window_start_ms"], [
-        F.sum("price_sum").alias("price_sum"), F.sum("sales").alias("sales")])
-    on_time = sums.select("item", F.timestamp_millis("window_start_ms").alias("window_start"),
-                          F.timestamp_millis(F.col("window_start_ms") + 5_000).alias("window_end"),
-                          F.col("price_sum").cast("bigint").alias("price_sum"), F.col("sales").cast("bigint"))
+    on_time = job.table.rows(spark).select(
+        "item", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + 5_000).alias("window_end"), "price_sum", "sales")
     late = job.late_rows(spark).select("msg_offset", "item", "price", "biz_time",
                                        F.timestamp_millis("window_start_ms").alias("window_start"))
     return on_time, late
@@ -133,24 +132,22 @@ def five_second_tables(spark: SparkSession, job: LateAwareWindows) -> tuple[Data
 # ------------------------------------------------------------ count windows
 
 def start_sale_pairs(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
-                     available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Stream per-item pairs of consecutive sales into ``work_dir/pairs`` (item, pair_no, pair_sum)."""
+                     available_now: bool = True, trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, RunningPairs]:
+    """Stream the sums of every two consecutive sales of an item."""
+    job = RunningPairs(os.path.join(work_dir, "state"), "item", ARRIVAL_ORDER, "price")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job(parse_sales(batch, F.col("item").isNotNull() & F.col("price").isNotNull()), batch_id)
+
     raw = once_per_offset(file_stream(spark, source_dir, SALE_MSGS_SCHEMA, files_per_trigger))
-    v = J.parse("value")
-    typed = raw.select("msg_offset", "arrival_ts", J.text(v, "item").alias("item"),
-                       J.truncated_int_or_digits(v, "price", "int").alias("price"),
-                       J.is_object(v).alias("_ok"))
-    kept = typed.where(F.col("_ok") & F.col("item").isNotNull() & F.col("price").isNotNull()).drop("_ok")
-    pairs = pair_stream(kept)
-    return _start(pairs, work_dir, available_now, trigger_interval, fmt="parquet",
-                  path=os.path.join(work_dir, "pairs"))
-
-
-def pair_averages(spark: SparkSession, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(double_means, integer_means)`` of the pairs written by :func:`start_sale_pairs`."""
-    pairs = spark.read.parquet(os.path.join(work_dir, "pairs"))
-    double = pairs.select("item", "pair_no", (F.col("pair_sum") / F.lit(2.0)).alias("avg_price"))
-    integer = pairs.select("item", "pair_no", truncating_div(F.col("pair_sum"), 2).alias("avg_price"))
+    return _start(raw, work_dir, available_now, trigger_interval, handler=handle), job
+
+
+def pair_averages(spark: SparkSession, job: RunningPairs) -> tuple[DataFrame, DataFrame]:
+    """``(double_means, integer_means)`` of the pairs found by :func:`start_sale_pairs`."""
+    pairs = job.pairs(spark).withColumnRenamed("group_no", "pair_no")
+    double = pairs.select("item", "pair_no", (F.col("group_sum") / F.lit(2.0)).alias("avg_price"))
+    integer = pairs.select("item", "pair_no", truncating_div(F.col("group_sum"), 2).alias("avg_price"))
     return double, integer
 
 
@@ -169,35 +166,28 @@ def start_running_word_count(spark: SparkSession, source_dir: str, work_dir: str
     return _start(lines, work_dir, available_now, trigger_interval, handler=handle), job
 
 
+def counts_table(work_dir: str, keys: Sequence[str], count: str = "count") -> KeyedTable:
+    """The table in which a stream keeps how often each ``keys`` occurred."""
+    return KeyedTable(os.path.join(work_dir, "counts"), keys, {count: F.sum(count)})
+
+
 def start_checkpointed_word_count(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
                                   available_now: bool = True, trigger_interval: str = "5 seconds"
-                                  ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Restartable lower-case word count; lines with ``NN`` go to a side output.
+                                  ) -> tuple[StreamingQuery, KeyedTable]:
+    """Restartable lower-case word count; lines with ``NN`` go to the side output ``work_dir/fault_lines``.
 
-    Returns ``(counts_query, fault_lines_query)``.  Counts are updated in
-    place per micro-batch and stored by batch id; read them with
-    :func:`word_count_table`.  Restart both on the same ``work_dir``.
+    Returns the query and the table of words and counts.  Start it again on the same ``work_dir``.
     """
-    lines = file_stream(spark, source_dir, LINES_SCHEMA, files_per_trigger)
-    faulty = F.coalesce(F.col("line").contains(NN_MARKER), F.lit(False))
-    clean = lines.where(~faulty).select("line_no", F.lower("line").alias("line"))
-    counts = tokens(clean, ",").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    counts_dir = os.path.join(work_dir, "counts")
+    table = counts_table(work_dir, ["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_dir, batch_id)
-
-    counts_query = _start(counts, os.path.join(work_dir, "counts_job"), available_now, trigger_interval,
-                          handler=handle, output_mode="update")
-    faults_query = _start(lines.where(faulty), os.path.join(work_dir, "faults_job"), available_now,
-                          trigger_interval, fmt="parquet", path=os.path.join(work_dir, "fault_lines"))
-    return counts_query, faults_query
+        faulty = F.coalesce(F.col("line").contains(NN_MARKER), F.lit(False))
+        clean = batch.where(~faulty).select("line_no", F.lower("line").alias("line"))
+        table.write(tokens(clean, ",").groupBy("word").agg(F.count("*").alias("count")), batch_id)
+        write_batch(batch.where(faulty), os.path.join(work_dir, "fault_lines"), batch_id)
 
-
-def word_count_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Latest count of every word written by :func:`start_checkpointed_word_count`."""
-    updates = spark.read.parquet(os.path.join(work_dir, "counts"))
-    return latest_per_key(updates, ["word"], F.col("batch_id")).select("word", "count")
+    lines = file_stream(spark, source_dir, LINES_SCHEMA, files_per_trigger)
+    return _start(lines, work_dir, available_now, trigger_interval, handler=handle), table
 
 
 # ---------------------------------------------------------------- archives
@@ -238,79 +228,58 @@ def start_cdc_envelopes(spark: SparkSession, source_dir: str, work_dir: str,
     table = F.try_variant_get(v, "$.source.table", "string")
     kept = raw.where(F.col("value").isNotNull() & db.isin(*databases)
                      & F.concat(db, F.lit("."), table).isin(*tables)).select("msg_offset", "value")
-    return _start(kept.dropDuplicates(["msg_offset"]), work_dir, available_now, trigger_interval,
+    return _start(once_per_offset(kept), work_dir, available_now, trigger_interval,
                   fmt="parquet", path=os.path.join(work_dir, "envelopes"))
 
 
 def start_cdc_apply(spark: SparkSession, source_dir: str, work_dir: str, table: str, key: str, key_type: str,
                     files_per_trigger: int = 1, available_now: bool = True,
-                    trigger_interval: str = "3 seconds") -> StreamingQuery:
-    """Merge a table's changes into a keyed copy: per batch, the last change per key wins.
+                    trigger_interval: str = "3 seconds") -> tuple[StreamingQuery, KeyedTable]:
+    """Merge a table's changes into a copy with one row per key: the last change in binlog order wins.
 
-    Each batch writes, per key, its last change (with binlog position) under
-    its batch id; the current table is the last change per key over all
-    batches, minus deletes (:func:`cdc_table`).  Replaying a batch rewrites
-    the same rows.
+    Deleted rows keep their position, so that an older change delivered later doesn't bring them
+    back; :func:`cdc_table` leaves them out.
     """
-    changes_dir = os.path.join(work_dir, "changes")
+    copy = KeyedTable(os.path.join(work_dir, "copy"), [key], {"change": F.max_by("change", "position"), "position": F.max("position")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = changes_of(batch, table, key, key_type)
-        last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"),
-                                                 "position").alias("c"), F.max("position").alias("position"))
-        write_batch(last.select(key, "c.op", "c.after", "position"), changes_dir, batch_id)
+        copy.write(changes_of(batch, table, key, key_type).select(key, F.struct("op", "after").alias("change"), "position"), batch_id)
 
     raw = file_stream(spark, source_dir, CHANGE_MSGS_SCHEMA, files_per_trigger)
-    return _start(raw, work_dir, available_now, trigger_interval, handler=handle)
-
+    return _start(raw, work_dir, available_now, trigger_interval, handler=handle), copy
 
-def cdc_table(spark: SparkSession, work_dir: str, key: str, columns: dict[str, str]) -> DataFrame:
-    """The keyed copy kept by :func:`start_cdc_apply`."""
-    changes = read_if_present(spark, os.path.join(work_dir, "changes"))
-    last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"), "position").alias("c"))
-    alive = last.where(F.col("c.op") != F.lit("d"))
-    image = F.try_parse_json(F.col("c.after"))
-    return alive.select(*[(F.col(key) if name == key else F.try_variant_get(image, f"$.{name}", dtype))
-                          .cast(dtype).alias(name) for name, dtype in columns.items()])
 
+def cdc_table(spark: SparkSession, copy: KeyedTable, columns: dict[str, str]) -> DataFrame:
+    """The rows that the changes merged by :func:`start_cdc_apply` leave, as ``columns`` with their types."""
+    return row_images(copy.rows(spark).select(*copy.keys, "change.*"), copy.keys[0], columns)
 
 
 # ------------------------------------------------------- app event counts
 
-def _keyed_table_handler(path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-    return handle
-
-
-def latest_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Latest value per key of an updating aggregate stored by batch id."""
-    updates = spark.read.parquet(path)
-    return latest_per_key(updates, keys, F.col("batch_id")).drop("batch_id")
-
-
-def start_startup_counts(spark: SparkSession, source_dir: str, work_dir: str, keys: tuple[str, ...] = ("os", "nu"),
+def start_startup_counts(spark: SparkSession, source_dir: str, work_dir: str, keys: Sequence[str] = ("os", "nu"),
                          files_per_trigger: int = 1, available_now: bool = True,
-                         trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Keep start-up event counts per ``keys`` updated as events arrive.
+                         trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, KeyedTable]:
+    """Keep the number of start-up events per ``keys``, as ``startup_events`` in the table returned."""
+    table = counts_table(work_dir, keys, "startup_events")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        started = parse_app_events(batch, columns=keys, where=F.col("event").eqNullSafe(F.lit("startup")))
+        table.write(started.groupBy(*keys).agg(F.count("*").alias("startup_events")), batch_id)
 
-    Each micro-batch emits the changed counts (update mode), stored by batch
-    id under ``work_dir/counts``; :func:`latest_table` gives the current counts.
-    """
     raw = once_per_offset(file_stream(spark, source_dir, APP_MSGS_SCHEMA, files_per_trigger))
-    events = decode_app_events(raw).where(F.col("_ok") & F.col("event").eqNullSafe(F.lit("startup")))
-    counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("startup_events"))
-    return _start(counts, work_dir, available_now, trigger_interval,
-                  handler=_keyed_table_handler(os.path.join(work_dir, "counts")), output_mode="update")
+    return _start(raw, work_dir, available_now, trigger_interval, handler=handle), table
 
 
 def start_message_repeat_counts(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
-                                available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
-    """Keep a running count of messages per raw value (update mode, stored by batch id)."""
+                                available_now: bool = True, trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, KeyedTable]:
+    """Keep the number of messages per raw value, as ``messages`` in the table returned."""
+    table = counts_table(work_dir, ["value"], "messages")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.where(F.col("value").isNotNull()).groupBy("value").agg(F.count("*").alias("messages")), batch_id)
+
     raw = once_per_offset(file_stream(spark, source_dir, APP_MSGS_SCHEMA, files_per_trigger))
-    counts = raw.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("messages"))
-    return _start(counts, work_dir, available_now, trigger_interval,
-                  handler=_keyed_table_handler(os.path.join(work_dir, "counts")), output_mode="update")
+    return _start(raw, work_dir, available_now, trigger_interval, handler=handle), table
 
 
 # ------------------------------------------------------------ click stream
@@ -397,14 +366,20 @@ def order_wide_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str, size_ms: int = 10_000,
-                             slide_ms: int = 5_000, files_per_trigger: int = 1, available_now: bool = True,
-                             trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, LateAwareWindows]:
-    """Views per URL in sliding windows; a (view, window) pair is dropped once that window has closed."""
-    def partials(on_time: DataFrame) -> DataFrame:
-        return on_time.groupBy("url", "window_start_ms").agg(F.count(F.lit(1)).alias("views"))
+                             slide_ms: int = 5_000, best: int = 3, files_per_trigger: int = 1, available_now: bool = True,
+                             trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, ClosingWindows]:
+    """Views per URL in sliding windows, and the ``best`` URLs of each, emitted once when a window closes.
+
+    Read them with :func:`closed_url_windows`.  After the input has ended, ``job.flush(spark, id)``
+    with a batch id after the last one closes the windows that are left.
+    """
+    def views_by_url(views: DataFrame) -> DataFrame:
+        return views.where(~F.col("late")).groupBy("url", "window_start_ms").agg(F.count("*").alias("views"))
 
-    job = LateAwareWindows(os.path.join(work_dir, "state"), "ts", ["seq"], size_ms, 0, partials,
-                           slide_ms=slide_ms, minus_ms=1)
+    job = ClosingWindows(
+        os.path.join(work_dir, "state"), "ts", ["seq"], size_ms, 0, views_by_url, ["url"], {"views": F.sum("views")},
+        slide_ms=slide_ms, minus_ms=1,
+        outputs={"counts": lambda closed: closed, "best": lambda closed: top_n(closed, ["window_start_ms"], [F.desc("views"), F.asc("url")], best)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         job(batch.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select("seq", "url", "ts"), batch_id)
@@ -413,11 +388,11 @@ def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str
     return _start(views, work_dir, available_now, trigger_interval, handler=handle), job
 
 
-def sliding_url_table(spark: SparkSession, job: LateAwareWindows, size_ms: int = 10_000) -> DataFrame:
-    """``url, views, window_start, window_end`` (epoch ms) from everything the job wrote."""
-    counts = combine(job.partials(spark), ["url", "window_start_ms"], [F.sum("views").alias("views")])
-    return counts.select("url", F.col("views").cast("bigint"), F.col("window_start_ms").alias("window_start"),
-                         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"))
+def closed_url_windows(spark: SparkSession, job: ClosingWindows) -> tuple[DataFrame, DataFrame]:
+    """``(views per url, best urls with their rank)`` of the windows closed so far; bounds in epoch ms."""
+    bounds = [F.col("window_start_ms").alias("window_start"), (F.col("window_start_ms") + F.lit(job.size_ms)).alias("window_end")]
+    return (job.emitted(spark, "counts").select("url", "views", *bounds),
+            job.emitted(spark, "best").select(*bounds, "rank", "url", "views"))
 
 
 # ----------------------------------------------------------------- traffic
@@ -432,7 +407,7 @@ def start_traffic_running_totals(spark: SparkSession, source_dir: str, work_dir:
     stored value is replaced, so a replayed batch leaves the table unchanged.
     """
     from tidepool.operators.parsing import parse_traffic
-    from tidepool.sinks.keyed import jdbc_upsert
+    from tidepool.sinks.keyed import jdbc_upsert, latest_per_key
     job = RunningKeyedTotals(os.path.join(work_dir, "state"), "domain", ["line_no"], out="traffic_total",
                              value="traffic", first_of={"first_time": "time"})
 

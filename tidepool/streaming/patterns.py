@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.ordering import keyed_previous, prefix_max
 from tidepool.operators.parsing import parse_logins
 from tidepool.sinks.keyed import latest_per_key
-from tidepool.streaming.lateness import read_if_present, write_batch
+from tidepool.streaming.tables import carried, write_batch
 
 EVENT_COLUMNS = ["line_no", "id", "state", "date"]
 MATCHES_SCHEMA = "id string, first_date bigint, second_date bigint, first_line_no bigint, second_line_no bigint"
@@ -48,14 +48,10 @@ class ConsecutiveFailures:
     def _dir(self, name: str) -> str:
         return os.path.join(self.state_dir, name)
 
-    def _carried(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        """What the batch before this one stored; None if it stored no rows."""
-        return read_if_present(spark, os.path.join(self._dir(name), f"batch_id={batch_id - 1}"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         logins = parse_logins(batch).select(*EVENT_COLUMNS)
-        marks = self._carried(spark, "marks", batch_id)
+        marks = carried(spark, self._dir("marks"), batch_id)
         prior = None if marks is None else marks.first()["mark"]
         scanned = prefix_max(logins, "date", ["line_no"], "_seen")
         seen = F.col("_seen") if prior is None else F.greatest(F.col("_seen"), F.lit(prior).cast("bigint"))
@@ -70,7 +66,7 @@ class ConsecutiveFailures:
         self._step(spark, None, batch_id, None)
 
     def _step(self, spark: SparkSession, accepted: DataFrame | None, batch_id: int, release_upto) -> None:
-        kept = self._carried(spark, "buffer", batch_id)
+        kept = carried(spark, self._dir("buffer"), batch_id)
         pool = accepted
         if kept is not None:
             pool = kept if pool is None else pool.unionByName(kept)
@@ -90,7 +86,7 @@ class ConsecutiveFailures:
             pool.unpersist()
 
     def _pair(self, spark: SparkSession, released: DataFrame, batch_id: int, release_upto) -> None:
-        previous = self._carried(spark, "last", batch_id)
+        previous = carried(spark, self._dir("last"), batch_id)
         rows = released.withColumn("_context", F.lit(False))
         if previous is not None:
             rows = rows.unionByName(previous.select(*EVENT_COLUMNS).withColumn("_context", F.lit(True)))
