@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.streaming.offsets import is_taken, with_taken
 from tidepool.streaming.state import RunningKeyedTotals
-from tidepool.streaming.tables import KeyedTable, finished_batches
+from tidepool.sinks.tables import KeyedTable, finished_batches
 
 CHANGES = "k string, at int, name string, gone boolean"
 

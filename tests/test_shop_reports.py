@@ -78,4 +78,9 @@ def test_stored_usage_shows_the_last_run_of_each_day(spark, tmp_path):
     app_events.store_daily_usage(spark, str(tmp_path), out, days=["1970-01-01"])
     got = sorted((str(r.day), r.events, r.payments, r.active_users, r.new_users) for r in app_events.stored_daily_usage(spark, out).collect())
     assert got == [("1970-01-01", 2, 2, 1, 1), ("1970-01-02", 1, 1, 0, 0)]
-    assert sorted(r.msg_offset for r in app_events.unusable_app_messages(spark, str(tmp_path)).collect()) == [4, 5]
+    assert sorted(r.msg_offset for r in app_events.stored_unusable_messages(spark, out).collect()) == [4, 5]
+    # A later run without events of the second day removes its rows.
+    stored([event(1, 0)], "msg_offset long, topic_partition int, arrival_ts timestamp, value string", spark, tmp_path / "later", "app_event_msgs")
+    stored([(1, 0, 1, "p", None)], "range_id long, ip_from long, ip_to long, province string, city string", spark, tmp_path / "later", "ip_ranges")
+    app_events.store_daily_usage(spark, str(tmp_path / "later"), out, days=["1970-01-02"])
+    assert {(str(r.day), r.events) for r in app_events.stored_daily_usage(spark, out).collect()} == {("1970-01-01", 2)}

@@ -25,6 +25,14 @@ def test_upsert_replaces_and_replay_changes_nothing(spark):
     assert got == [("a.com", 2999.0), ("b.com", 3311.0), ("v.com", 3331.0)]
 
 
+def test_upsert_matches_null_keys_and_deletes(spark):
+    url = _url()
+    batches = [[(1, 1.0, False), (None, 2.0, False)], [(None, 3.0, False), (1, None, True), (2, None, True)]]
+    for rows in (batches[0], batches[1], batches[1]):
+        jdbc_upsert(spark.createDataFrame(rows, "k int, v double, gone boolean"), url, "T", ["k"], deleted="gone")
+    assert [tuple(r) for r in spark.read.jdbc(url, "T").collect()] == [(None, 3.0)]
+
+
 def test_latest_per_key(spark):
     df = spark.createDataFrame([("a", 1, 10.0), ("a", 3, 30.0), ("b", 2, 5.0)], "k string, seq int, v double")
     got = sorted(tuple(r) for r in latest_per_key(df, ["k"], F.col("seq")).collect())
@@ -66,9 +74,11 @@ def test_bucketed_archive_round_trip(spark, tmp_path):
 
 
 def test_rolling_lines_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([(f"(/u{i},{i})",) for i in range(50)], "line string")
+    df = spark.createDataFrame([("é" * (i * 37 % 90),) for i in range(200)], "line string").repartition(2)
     path = str(tmp_path / "lines")
-    write_lines(df, path, avg_line_bytes=10, roll_bytes=100)
+    write_lines(df, path, roll_bytes=1000)
+    sizes = [file.stat().st_size for file in (tmp_path / "lines").rglob("part-*.txt")]
+    assert max(sizes) < 1000 + 2 * 90 + 1 and sum(size < 1000 - 2 * 90 for size in sizes) <= 2
     assert sorted(r.line for r in read_lines(spark, path).collect()) == sorted(r.line for r in df.collect())
 
 

@@ -48,13 +48,27 @@ def test_minute_label_is_sql_callable(spark):
     assert (row.a, row.b, row.c) == ("2022-04-17 12:47", None, None)
 
 
+def test_a_long_window_comes_in_parts_and_in_order(spark):
+    rows = spark.range(30_000).select(F.lit("k").alias("key"), F.timestamp_millis((F.col("id") * 7919) % 30_000).alias("ts"))
+
+    def parts_seen(key, parts):
+        last = pd.Timestamp(0)
+        for part in parts:
+            assert part["ts"].is_monotonic_increasing and part["ts"].iloc[0] >= last
+            last = part["ts"].iloc[-1]
+            yield pd.DataFrame({"n": [len(part)]})
+
+    got = [r.n for r in process_windows(rows.repartition(5), ["key"], "ts", "1 minute", parts_seen, "n long").collect()]
+    assert len(got) > 1 and sum(got) == 30_000
+
+
 def test_process_windows_and_setup(spark):
     t0 = datetime.datetime(2024, 3, 1)
     df = spark.createDataFrame([("k", t0 + datetime.timedelta(seconds=s), v) for s, v in [(1, 3.0), (2, 9.0), (6, 4.0)]],
                                "key string, ts timestamp, v double")
 
-    def largest(key, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": [key[0]], "window_start": [key[1]], "top": [rows["v"].max()]})
+    def largest(key, parts):
+        yield pd.DataFrame({"key": [key[0]], "window_start": [key[1]], "top": [max(rows["v"].max() for rows in parts)]})
 
     out = process_windows(df, ["key"], "ts", "5 seconds", largest, "key string, window_start timestamp, top double")
     assert sorted((r.window_start.second, r.top) for r in out.collect()) == [(0, 9.0), (5, 4.0)]

@@ -102,6 +102,15 @@ def test_cdc_apply_stream(spark, sf001, replays, tmp_path):
     assert same_rows(got.collect(), changes.goods_current_state(spark, sf001).collect())
 
 
+def test_history_closes_former_versions(spark, sf001, replays, tmp_path):
+    for upto in (1, 3, PARTS):
+        query, history = jobs.start_row_history(spark, _source(tmp_path, replays["change_msgs"], upto), str(tmp_path / "work"),
+                                                "goods", "goods_id", changes.GOODS_COLUMNS)
+        query.awaitTermination(300)
+    expected = changes.goods_history(spark, sf001)
+    assert same_rows(history.rows(spark).select(*expected.columns).collect(), expected.collect())
+
+
 def test_archive_stream(spark, sf001, replays, tmp_path):
     work = str(tmp_path / "work")
     for upto in (2, PARTS):
@@ -168,9 +177,10 @@ def test_order_detail_stream_join(spark, sf001, tmp_path):
     # The second start finds the earlier half of the orders, a day behind what the first has read.
     for orders_now, lines_now in ((o_parts[2:], l_parts[:2]), (o_parts[:2], l_parts[2:])):
         sources = [_source(tmp_path / "orders", orders_now, PARTS), _source(tmp_path / "lines", lines_now, PARTS)]
-        jobs.start_order_detail_join(spark, *sources, work).awaitTermination(300)
+        query, wide = jobs.start_order_detail_join(spark, *sources, work)
+        query.awaitTermination(300)
     assert same_rows(jobs.order_join_table(spark, work).collect(), order_detail_interval_join(spark, sf001).collect())
-    assert same_rows(jobs.order_wide_table(spark, work).collect(), order_wide_upsert(spark, sf001).collect())
+    assert same_rows(jobs.order_wide_table(spark, wide).collect(), order_wide_upsert(spark, sf001).collect())
 
 
 def test_sliding_url_counts_stream(spark, sf001, view_replays, tmp_path):
@@ -180,7 +190,7 @@ def test_sliding_url_counts_stream(spark, sf001, view_replays, tmp_path):
         query, job = jobs.start_sliding_url_counts(spark, _source(tmp_path, view_replays, upto), str(tmp_path / "w"))
         query.awaitTermination(300)
         emitted.append(jobs.closed_url_windows(spark, job)[0].count())
-    job.flush(spark, PARTS)
+    job.flush(spark)
     counts, best = (rows.collect() for rows in jobs.closed_url_windows(spark, job))
     assert 0 < emitted[0] < emitted[1] < len(counts) == len({(r.url, r.window_start) for r in counts})
     assert same_rows(counts, url_view_counts_sliding(spark, sf001).collect())
@@ -238,16 +248,16 @@ def test_sensor_append_stream(spark, sf001, tmp_path):
 
 def test_view_timers_stream(spark, sf001, tmp_path):
     from tidepool.plans.views import view_timers
-    views = load(spark, sf001, "page_views")
-    # A made-up view long after the feed ends: its arrival moves the watermark past every real timer.
-    sentinel = spark.createDataFrame([(10**9, "sentinel", "/", 0, "2030-01-01 00:00:00")],
-                                     "seq bigint, user_name string, url string, ts bigint, arrival_ts string") \
-        .selectExpr("seq", "user_name", "url", "ts", "to_timestamp(arrival_ts) AS arrival_ts")
-    parts = write_replay_files(views.unionByName(sentinel), ["arrival_ts", "seq"], PARTS, str(tmp_path / "v"))
-    work = str(tmp_path / "w")
-    jobs.start_view_timers(spark, _source(tmp_path, parts, PARTS), work).awaitTermination(600)
-    got = spark.read.parquet(os.path.join(work, "records")).where("user_name <> 'sentinel'")
-    assert same_rows(got.collect(), view_timers(spark, sf001).collect())
+    parts = write_replay_files(load(spark, sf001, "page_views"), ["arrival_ts", "seq"], PARTS, str(tmp_path / "v"))
+    # The second start finds the earliest arrivals, many hours behind the others.
+    for upto in (parts[1:3], parts):
+        query, job = jobs.start_view_timers(spark, _source(tmp_path, upto, PARTS), str(tmp_path / "w"))
+        query.awaitTermination(600)
+    waiting = job.records(spark).where("kind = 'timer'").count()
+    job.flush(spark)
+    expected = view_timers(spark, sf001).collect()
+    assert waiting < sum(r.kind == "timer" for r in expected)
+    assert same_rows(job.records(spark).collect(), expected)
 
 
 def test_consecutive_failures_stream(spark, sf001, tmp_path):
@@ -257,7 +267,7 @@ def test_consecutive_failures_stream(spark, sf001, tmp_path):
     for upto in (2, PARTS):
         query, job = jobs.start_consecutive_failures(spark, _source(tmp_path, parts, upto), work)
         query.awaitTermination(300)
-    job.flush(spark, 10_000)
+    job.flush(spark)
     assert same_rows(job.matches(spark).collect(), consecutive_login_failures(spark, sf001).collect())
 
 
@@ -271,7 +281,7 @@ def test_consecutive_failures_waits_for_disorder(spark, tmp_path):
     job = ConsecutiveFailures(str(tmp_path / "state"))
     for i, rows in enumerate(batches):
         job(spark.createDataFrame(rows, "line_no bigint, line string"), i)
-    job.flush(spark, len(batches))
+    job.flush(spark)
     everything = spark.createDataFrame([r for rows in batches for r in rows], "line_no bigint, line string")
     expected = consecutive_failures(on_time_logins(everything)).collect()
     got = job.matches(spark).collect()

@@ -19,7 +19,7 @@ def messages(spark, *values):
 
 
 def test_only_single_json_objects_are_events(spark):
-    msgs = messages(spark, '{"nu":1}', '{"nu":1} trailing', '{"nu":1}{"x":2}', '{"nu":1},{"x":2}', '[{"nu":1}]', "", None, ' {"nu":0}\n')
+    msgs = messages(spark, '{"nu":1}', '{"nu":1} trailing', '{"nu":1}{"x":2}', '{"nu":1},{"x":2}', '[{"nu":1}]', "", None, ' {"nu":0}\n', '{"nu":1}] x', '{"nu":1},0] x')
     assert sorted(r.msg_offset for r in parse_app_events(msgs).collect()) == [0, 7]
 
 

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Follows the message in the parsed array; a message that holds it as a value of its own would be taken for complete.
+_END = "\u2404"
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -19,17 +22,19 @@ def parse(value: Column | str) -> Column:
     """The message as a variant for the functions below, null when it is not JSON.
 
     The parser stops at the end of the first value. The message is therefore read as
-    the first element of an array that ends with a 0, so that text after it shows.
+    the first element of an array with an end mark behind it. Text after the message then
+    adds elements, or closes the array before the mark.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
 
 
 def is_object(v: Column) -> Column:
     """True when the message is one JSON object and nothing else (false for null)."""
     first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+    ended = F.try_variant_get(v, "$[1]", "string") == _END
     alone = F.try_variant_get(v, "$[2]", "variant").isNull()
-    return F.coalesce(first & alone, F.lit(False))
+    return F.coalesce(first & ended & alone, F.lit(False))
 
 
 def _path(name: str) -> str:

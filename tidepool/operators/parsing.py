@@ -140,10 +140,14 @@ def decode_orders(msgs: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("msg_offset", "order_offset")
 
 
-def parse_orders(msgs: DataFrame) -> DataFrame:
-    """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped."""
+def parse_orders(msgs: DataFrame, once: bool = True) -> DataFrame:
+    """Orders as ``order_offset, uid, order_id, add_time_ms``; rows lacking id or time are dropped.
+
+    ``once=False`` keeps redelivered copies, for streams that drop them later.
+    """
     decoded = decode_orders(msgs)
-    return rows_where(decoded, F.col("_ok"), *decoded.drop("_ok").columns).distinct()
+    rows = rows_where(decoded, F.col("_ok"), *decoded.drop("_ok").columns)
+    return rows.distinct() if once else rows
 
 
 def decode_order_details(msgs: DataFrame) -> DataFrame:
@@ -167,18 +171,19 @@ def decode_order_details(msgs: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("msg_offset", "detail_offset")
 
 
-def parse_order_details(msgs: DataFrame, columns: tuple[str, ...] = (), where=None) -> DataFrame:
+def parse_order_details(msgs: DataFrame, columns: tuple[str, ...] = (), where=None, once: bool = True) -> DataFrame:
     """Order lines as ``detail_offset, detail_ts, order_id, goods_id, name, price, num``.
 
     ``columns`` narrows the result and ``where`` (a column over the decoded
-    fields) its rows, both before redeliveries are dropped.
+    fields) its rows, both before redeliveries are dropped, unless ``once`` is false.
 
     ``price`` comes from the ``prince`` field (the unit price); mistyped
     numbers are null.  The detail's only time is its arrival time.
     """
     decoded = decode_order_details(msgs)
     ok = F.col("_ok") if where is None else F.col("_ok") & where
-    return rows_where(decoded, ok, *(columns or decoded.drop("_ok").columns)).distinct()
+    rows = rows_where(decoded, ok, *(columns or decoded.drop("_ok").columns))
+    return rows.distinct() if once else rows
 
 
 # ---------------------------------------------------------------------- bids
@@ -226,16 +231,19 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     is not a number fails the job.
     """
     parts = java_split(F.col("line"), ",")
-    staged = lines.select("line_no", parts.alias("_p")).where(F.size("_p") == 3)
+    staged = lines.select("line_no", parts.alias("_p"))
     time_text = java_trim(field_at(F.col("_p"), 1))
     domain = java_trim(field_at(F.col("_p"), 2))
     traffic_text = java_trim(field_at(F.col("_p"), 3))
     time_value = F.when(is_integer_text(time_text), time_text.try_cast("bigint"))
     traffic_value = F.nullif(traffic_text.try_cast("double"), F.lit(float("nan")))
     fail = F.raise_error(F.concat(F.lit("unparseable traffic line "), F.col("line_no").cast("string")))
-    # As a filter the check holds for every line, whichever columns are asked for.
-    checked = staged.where(F.when(time_value.isNull() | traffic_value.isNull(), fail.cast("boolean")).otherwise(True))
-    return checked.select("line_no", time_value.alias("time"), domain.alias("domain"), traffic_value.alias("traffic"))
+    fields = staged.select("line_no", F.size("_p").alias("_n"), time_value.alias("time"), domain.alias("domain"),
+                           traffic_value.alias("traffic"))
+    # The check decides whether a line gives a row, so it holds for every line, whichever columns are asked for.
+    broken = F.col("time").isNull() | F.col("traffic").isNull()
+    return rows_where(fields, F.when(F.col("_n") == 3, F.when(broken, fail.cast("boolean")).otherwise(True)),
+                      "line_no", "time", "domain", "traffic")
 
 
 def split_sensor_lines(lines: DataFrame) -> DataFrame:
@@ -261,13 +269,12 @@ def split_sensor_lines(lines: DataFrame) -> DataFrame:
 
 def parse_sensors(lines: DataFrame) -> DataFrame:
     """Accepted sensor readings: ``line_no, arrival_ts, id, timestamp, temperature``."""
-    return (split_sensor_lines(lines).where("accepted")
-            .select("line_no", "arrival_ts", "id", "timestamp", "temperature"))
+    return rows_where(split_sensor_lines(lines), F.col("accepted"), "line_no", "arrival_ts", "id", "timestamp", "temperature")
 
 
 def rejected_sensor_lines(lines: DataFrame) -> DataFrame:
     """Sensor lines that could not be parsed: ``line_no, line``."""
-    return split_sensor_lines(lines).where(~F.col("accepted")).select("line_no", "line")
+    return rows_where(split_sensor_lines(lines), ~F.col("accepted"), "line_no", "line")
 
 
 def parse_logins(lines: DataFrame) -> DataFrame:
@@ -277,16 +284,17 @@ def parse_logins(lines: DataFrame) -> DataFrame:
     not an integer, are dropped.  ``id`` and ``state`` are kept as written.
     """
     parts = java_split(F.col("line"), ",")
-    staged = lines.select("line_no", parts.alias("_p")).where(F.size("_p") >= 4)
+    staged = lines.select("line_no", parts.alias("_p"))
     date_text = java_trim(field_at(F.col("_p"), 4))
     date = F.when(is_integer_text(date_text), date_text.try_cast("bigint"))
-    return staged.select(
+    fields = staged.select(
         "line_no",
         field_at(F.col("_p"), 1).alias("id"),
         field_at(F.col("_p"), 2).alias("ip"),
         field_at(F.col("_p"), 3).alias("state"),
         date.alias("date"),
-    ).where(F.col("date").isNotNull())
+    )
+    return rows_where(fields, F.col("date").isNotNull(), *fields.columns)
 
 
 def tokens(lines: DataFrame, sep: str, keep_position: bool = False) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordering import order_boundaries, prefix_max
+from tidepool.operators.ordering import prefix_max
 from tidepool.operators.parsing import parse_logins
 from tidepool.operators.patterns import adjacent_pairs
 from tidepool.session import fresh_dir
-from tidepool.streaming.patterns import ConsecutiveFailures
 from tidepool.tables import load
 
 DELAY_SECONDS = 5
@@ -38,17 +37,18 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """The same matches, found while the log is taken in as consecutive micro-batches.
+    """The same matches, found by the stream while it takes the log in as ``batches`` micro-batches.
 
-    Each batch goes through the handler that a running stream calls; matches may span batches.
+    The log is cut into files in line order below the shared folder; matches may span them.
     """
-    lines = load(spark, data_dir, "login_lines")
-    job = ConsecutiveFailures(fresh_dir(spark, "login-failures"), DELAY_SECONDS, WITHIN_SECONDS)
-    cuts = [None, *order_boundaries(lines, "line_no", batches), None]
-    for number, (first, end) in enumerate(zip(cuts, cuts[1:])):
-        after = F.lit(True) if first is None else F.col("line_no") >= first
-        job(lines.where(after if end is None else after & (F.col("line_no") < end)), number)
-    job.flush(spark, len(cuts) - 1)
+    from tidepool.streaming.jobs import start_consecutive_failures
+    from tidepool.streaming.replay import write_replay_files
+
+    landed, work = fresh_dir(spark, "login-files"), fresh_dir(spark, "login-failures")
+    write_replay_files(load(spark, data_dir, "login_lines"), ["line_no"], batches, landed)
+    query, job = start_consecutive_failures(spark, landed, work)
+    query.awaitTermination()
+    job.flush(spark)
     return job.matches(spark)
 
 

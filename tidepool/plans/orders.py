@@ -17,14 +17,14 @@ JOIN_RANGE = timedelta(minutes=10)
 DETAIL_COLUMNS = ("detail_offset", "name", "goods_id", "price", "num")
 
 
-def placed_orders(msgs: DataFrame) -> DataFrame:
+def placed_orders(msgs: DataFrame, once: bool = True) -> DataFrame:
     """Parsed orders with ``order_ts``: ``add_time`` cut to whole seconds."""
-    return parse_orders(msgs).withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms"))))
+    return parse_orders(msgs, once).withColumn("order_ts", F.timestamp_millis(cut_to_seconds(F.col("add_time_ms"))))
 
 
-def order_lines(msgs: DataFrame, *columns: str) -> DataFrame:
+def order_lines(msgs: DataFrame, *columns: str, once: bool = True) -> DataFrame:
     """Parsed order lines that name an order; others can't match any."""
-    return parse_order_details(msgs, columns, F.col("order_id").isNotNull())
+    return parse_order_details(msgs, columns, F.col("order_id").isNotNull(), once)
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.parsing import parse_sensors, rejected_sensor_lines
-from tidepool.session import bucket_count
+from tidepool.operators.udfs import WindowFunction, process_windows
+from tidepool.session import bucket_count, fresh_dir, ship_with_tasks
 from tidepool.sources.jdbc import append, read_partitioned
 from tidepool.tables import load
 
+ship_with_tasks(sys.modules[__name__])
+
 SENSOR_SCHEMA = "id string, timestamp bigint, temperature double"
 
 
@@ -34,10 +39,13 @@ def sensor_rows_append(spark: SparkSession, data_dir: str, url: str | None = Non
                        table: str = "SENSOR_READINGS", batch_size: int = 2) -> DataFrame:
     """Insert every reading into a relational table in small batches, then read it back.
 
-    Without ``url`` an in-process database private to this session is used.
+    Without ``url`` the table is a folder of files below the shared folder.
     """
-    url = url or f"jdbc:derby:memory:sensors_{uuid.uuid4().hex[:12]};create=true"
     rows = sensors(spark, data_dir).select("line_no", "id", "timestamp", "temperature")
+    if not url:
+        path = fresh_dir(spark, "sensor-readings")
+        rows.write.mode("append").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
     append(rows, url, table, batch_size=batch_size, column_types="id VARCHAR(32672)")
     return read_partitioned(spark, url, table, "line_no", bucket_count(spark)).select("line_no", "id", "timestamp", "temperature")
 
@@ -70,6 +78,36 @@ def sensor_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "max_temperature")
 
 
+LEVEL_SCHEMA = "id string, window_start timestamp, readings bigint, mean_temperature double, largest_step double"
+
+
+def level_over_time(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A window's mean over time, the temperature changing in a straight line from reading to reading."""
+    before, first, n, area, step, low, high = None, None, 0, 0.0, None, float("inf"), float("-inf")
+    for part in parts:
+        for at, temperature in zip(part["timestamp"], part["temperature"]):
+            if before is None:
+                first = at
+            else:
+                area += (at - before[0]) * (temperature + before[1]) / 2
+                step = max(step or 0.0, abs(temperature - before[1]))
+            before, n, low, high = (at, temperature), n + 1, min(low, temperature), max(high, temperature)
+    mean = min(max(area / (before[0] - first), low), high) if n > 1 else before[1]
+    yield pd.DataFrame({"id": [key[0]], "window_start": [key[1]], "readings": [n], "mean_temperature": [mean], "largest_step": [step]})
+
+
+def sensor_hourly_levels(spark: SparkSession, data_dir: str, function: WindowFunction = level_over_time,
+                         schema: str = LEVEL_SCHEMA) -> DataFrame:
+    """Hourly temperature per sensor that doesn't favour times with many readings.
+
+    ``function(key, parts)`` works out a window's rows of ``schema``: it gets the sensor with the
+    window's start and end, and the readings (``id, timestamp, temperature, at``) in time order, part by part.
+    Of readings resent for one time, the last line counts.
+    """
+    once = sensors(spark, data_dir).groupBy("id", "timestamp").agg(F.max_by("temperature", "line_no").alias("temperature"))
+    return process_windows(once.withColumn("at", F.timestamp_seconds("timestamp")), ["id"], "at", "1 hour", function, schema)
+
+
 # Accepted sensor readings restated in DuckDB SQL over a table named sensor_lines.
 PARSED_SENSORS_SQL = r"""
 WITH p AS (
@@ -114,3 +152,11 @@ SENSOR_WINDOW_MAX_SQL = (
 SENSOR_REJECTS_SQL = (
     "SELECT line_no, line FROM sensor_lines WHERE line_no NOT IN (SELECT line_no FROM ("
     + PARSED_SENSORS_SQL + ") s)")
+
+SENSOR_HOURLY_LEVELS_SQL = (
+    "WITH r AS (SELECT id, timestamp AS ts, arg_max(temperature, line_no) AS t FROM (" + PARSED_SENSORS_SQL + ") s GROUP BY 1, 2), "
+    "h AS (SELECT *, make_timestamp(ts // 3600 * 3600000000) AS window_start FROM r), "
+    "p AS (SELECT *, lag(ts) OVER w AS ts0, lag(t) OVER w AS t0 FROM h WINDOW w AS (PARTITION BY id, window_start ORDER BY ts)) "
+    "SELECT id, window_start, count(*) AS readings, "
+    "coalesce(sum((ts - ts0) * (t + t0) / 2) / (max(ts) - min(ts)), max(t)) AS mean_temperature, max(abs(t - t0)) AS largest_step "
+    "FROM p GROUP BY 1, 2")

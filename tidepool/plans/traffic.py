@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tidepool.functions.numbers import double_text
 from tidepool.operators.ordering import keyed_running_sum, range_bucketed
 from tidepool.operators.parsing import parse_traffic
+from tidepool.session import fresh_dir
 from tidepool.sinks.keyed import jdbc_upsert
+from tidepool.sinks.kv import write_hash_fields
+from tidepool.sinks.tables import KeyedTable
 from tidepool.tables import load
 
 
@@ -51,11 +54,15 @@ def traffic_totals_upsert(spark: SparkSession, data_dir: str, url: str | None =
                           table: str = "DOMAIN_TRAFFIC") -> DataFrame:
     """Upsert each domain's total into a table keyed by domain, then read the table back.
 
-    Without ``url`` an in-process database private to this session is used.
+    With ``url`` this is a relational table, else one below the shared folder.
     """
-    url = url or f"jdbc:derby:memory:traffic_{uuid.uuid4().hex[:12]};create=true"
-    jdbc_upsert(domain_totals(traffic(spark, data_dir)), url, table, ["domain"], column_types="domain VARCHAR(32672)")
-    return spark.read.jdbc(url, table).select("domain", "traffic")
+    totals = domain_totals(traffic(spark, data_dir))
+    if url:
+        jdbc_upsert(totals, url, table, ["domain"], column_types="domain VARCHAR(32672)")
+        return spark.read.jdbc(url, table).select("domain", "traffic")
+    stored = KeyedTable(fresh_dir(spark, "domain-traffic"), ["domain"], {"traffic": F.max("traffic")})
+    stored.write(totals, 0)
+    return stored.rows(spark)
 
 
 ACCESS_HASH = "access"
@@ -67,13 +74,16 @@ def hash_records(totals: DataFrame, hash_name: str = ACCESS_HASH) -> DataFrame:
                          double_text(F.col("traffic")).alias("value"))
 
 
-def traffic_totals_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_totals_hash(spark: SparkSession, data_dir: str, client_factory: Callable[[], object] | None = None) -> DataFrame:
     """The fields of hash ``access``: domain to total traffic as text.
 
-    :func:`tidepool.sinks.kv.write_hash_fields` stores these rows in a
-    key-value store.
+    With ``client_factory`` (see :func:`tidepool.sinks.kv.write_hash_fields`) they are also
+    written to its key-value store.
     """
-    return hash_records(domain_totals(traffic(spark, data_dir)))
+    records = hash_records(domain_totals(traffic(spark, data_dir)))
+    if client_factory:
+        write_hash_fields(records, client_factory)
+    return records
 
 
 def route_partitions(parsed: DataFrame, first: str, second: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """Text-file sinks: bucketed archives and rolling part files.
 
-Spark's file writers roll part files by row count, not bytes or age; the
-byte limits of the original jobs are turned into a row limit from the
-average line size.  Streaming writes commit files through the sink's
-metadata log at each micro-batch, so a restart neither loses nor repeats
-lines.
+Spark's file writers roll part files by row count.  Lines that are to roll by
+size are numbered by file first.  In archives, with a folder for each minute, a
+row limit from the average line size keeps files small.  Streaming writes finish
+their files with the micro-batch, so the trigger interval bounds a file's age and a
+restart neither loses nor repeats lines.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import bucket_count
+from tidepool.session import bucket_count, ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
 
 ROLL_BYTES = 4 * 1024 * 1024
 ESCAPE = "\x1b"
@@ -68,13 +76,26 @@ def read_bucketed_text(spark: SparkSession, path: str, bucket_col: str = "bucket
     return df.select(bucket_col, from_one_line(F.col("value")).alias("value"))
 
 
-def write_lines(lines: DataFrame, path: str, line_col: str = "line", avg_line_bytes: float = 24.0,
-                roll_bytes: int = 1024 * 1024) -> None:
-    """Write one text line per row into part files of roughly ``roll_bytes``."""
-    (lines.select(one_line(F.col(line_col)).alias("value"))
-     .write.mode("errorifexists").option("lineSep", "\n")
-     .option("maxRecordsPerFile", rows_per_file(avg_line_bytes, roll_bytes))
-     .text(path))
+def in_files(lines: DataFrame, roll_bytes: int = 1024 * 1024) -> DataFrame:
+    """``value`` and the number ``file`` of the file, among those of its task, that each line belongs in.
+
+    A task's next file begins with the first line after each multiple of ``roll_bytes``.  Write the result with ``partitionBy("file")``.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            ends = written + np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((ends - sizes) // roll_bytes)], ["value", "file"])
+            written = int(ends[-1]) if len(ends) else written
+
+    return lines.select("value").mapInArrow(number, "value string, file long")
+
+
+def write_lines(lines: DataFrame, path: str, line_col: str = "line", roll_bytes: int = 1024 * 1024) -> None:
+    """Write one text line per row into part files that exceed ``roll_bytes`` by less than a line."""
+    (in_files(lines.select(one_line(F.col(line_col)).alias("value")), roll_bytes)
+     .write.mode("errorifexists").option("lineSep", "\n").partitionBy("file").text(path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -47,14 +47,20 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
 
 
-def finished_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the batches completely stored below ``path`` by :class:`KeyedTable`, in order."""
+def stored_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches with a folder below ``path``, in order."""
     files, folder = _file_system(spark, path)
     if not files.exists(folder):
         return []
     names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")
-                  and files.exists(_file_system(spark, os.path.join(path, name, "_SUCCESS"))[1]))
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch_id="))
+
+
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches that :class:`KeyedTable` has stored completely below ``path``, in order."""
+    files, _ = _file_system(spark, path)
+    done = lambda i: files.exists(_file_system(spark, os.path.join(batch_dir(path, i), "_SUCCESS"))[1])
+    return [i for i in stored_batches(spark, path) if done(i)]
 
 
 class KeyedTable:

@@ -11,25 +11,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructType
 
 from tidepool.functions.time import cut_to_seconds
 from tidepool.operators.aggregates import truncating_div
-from tidepool.operators.cdc import changes_of, row_images
+from tidepool.operators.cdc import changes_of, row_images, versions
 from tidepool.operators.parsing import parse_app_events, parse_sales, tokens
 from tidepool.operators.windows import top_n
 from tidepool.plans.words import NN_MARKER
 from tidepool.sinks.files import one_line, rows_per_file
+from tidepool.sinks.tables import KeyedTable, write_batch
 from tidepool.streaming.lateness import ClosingWindows, LateAwareWindows
 from tidepool.streaming.offsets import once_per_offset
 from tidepool.streaming.replay import file_stream
-from tidepool.streaming.state import RunningKeyedTotals, RunningLeader, RunningPairs
-from tidepool.streaming.tables import KeyedTable, write_batch
+from tidepool.streaming.state import RunningKeyedTotals, RunningLeader, RunningPairs, with_earlier
+from tidepool.streaming.timers import ArrivalTimers
 
 SALE_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
 APP_MSGS_SCHEMA = "msg_offset bigint, topic_partition int, arrival_ts timestamp, value string"
@@ -254,6 +253,41 @@ def cdc_table(spark: SparkSession, copy: KeyedTable, columns: dict[str, str]) ->
     return row_images(copy.rows(spark).select(*copy.keys, "change.*"), copy.keys[0], columns)
 
 
+def start_row_history(spark: SparkSession, source_dir: str, work_dir: str, table: str, key: str, columns: dict[str, str],
+                      files_per_trigger: int = 1, available_now: bool = True,
+                      trigger_interval: str = "3 seconds") -> tuple[StreamingQuery, KeyedTable]:
+    """Keep every version of a table's rows with the time it was valid, in a table that each batch adds to.
+
+    A batch appends its versions and closes the former version of each row that it changes.  Changes
+    must come in binlog order, copies of earlier ones aside, which are dropped.
+    """
+    history = KeyedTable(os.path.join(work_dir, "history"), [key, "version"], {
+        "valid_from": F.min("valid_from"), "valid_to": F.min("valid_to")} | {c: F.max(c) for c in columns if c != key})
+    heads = KeyedTable(os.path.join(work_dir, "heads"), [key], {"_at": F.max("_at"), "_versions": F.sum("_versions")})
+    place = F.struct("position.file", "position.pos", "position.row")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = changes_of(batch, table, key, columns[key])
+        kind = changes.select(place.alias("p")).schema["p"].dataType.simpleString()
+        new = with_earlier(changes, heads, batch_id, {"_at": kind, "_versions": "bigint"}).where(
+            F.col("_at").isNull() | (place > F.col("_at"))).persist()
+        try:
+            first = new.groupBy(key).agg(F.min_by("changed_ms", place).alias("changed_ms"), F.max("_versions").alias("version"))
+            closed = first.where("version > 0").select(key, "version", F.timestamp_millis("changed_ms").alias("valid_to"))
+            added = versions(new.drop("_at", "_versions"), key, columns)
+            numbered = with_earlier(added, heads, batch_id, {"_versions": "bigint"}).withColumn(
+                "version", F.col("version") + F.coalesce("_versions", F.lit(0))).drop("_versions")
+            history.write(numbered.unionByName(closed, allowMissingColumns=True), batch_id)
+            counts = added.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_versions"))
+            last = new.groupBy(key).agg(F.max(place).alias("_at")).join(counts, F.col(key).eqNullSafe(F.col("_key")), "left")
+            heads.write(last.select(key, "_at", F.coalesce("_versions", F.lit(0)).alias("_versions")), batch_id)
+        finally:
+            new.unpersist()
+
+    raw = file_stream(spark, source_dir, CHANGE_MSGS_SCHEMA, files_per_trigger)
+    return _start(raw, work_dir, available_now, trigger_interval, handler=handle), history
+
+
 # ------------------------------------------------------- app event counts
 
 def start_startup_counts(spark: SparkSession, source_dir: str, work_dir: str, keys: Sequence[str] = ("os", "nu"),
@@ -303,66 +337,55 @@ def start_leader_lines(spark: SparkSession, source_dir: str, work_dir: str, file
 # ------------------------------------------------------------------ orders
 
 ORDER_MSGS_SCHEMA = "msg_offset bigint, arrival_ts timestamp, value string"
-ORDER_PAIRS_SCHEMA = ("order_offset bigint, detail_offset bigint, uid string, order_id string, order_ts timestamp, "
-                      "detail_ts timestamp, name string, goods_id string, price double, num int")
+
+
+def wide_table(work_dir: str) -> KeyedTable:
+    """One row per order id: the order with its latest matching line, or without one until a line matches."""
+    rank = F.struct(F.col("detail_offset").isNotNull(), "detail_ts", "detail_offset", "order_offset")
+    columns = ("uid", "order_ts", "detail_ts", "detail_offset", "order_offset", "name", "goods_id", "price", "num")
+    return KeyedTable(os.path.join(work_dir, "wide"), ["order_id"], {c: F.max_by(c, rank) for c in columns})
 
 
 def start_order_detail_join(spark: SparkSession, orders_dir: str, details_dir: str, work_dir: str,
                             files_per_trigger: int = 1, available_now: bool = True,
-                            trigger_interval: str = "5 seconds") -> StreamingQuery:
+                            trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, KeyedTable]:
     """Interval join of the orders stream to the order-lines stream, however late either side arrives.
 
-    Each batch stores its orders and lines, then writes the pairs that it
-    completes: its orders with all lines so far, and its lines with earlier
-    orders.  Only stored rows near the batch's own times are read.  A
-    replayed batch rewrites the same rows.  :func:`order_join_table` adds the
-    orders that have no line yet.
+    Orders and lines wait in keyed state, so a batch looks only at the order ids that it holds.
+    Every pair is written once, below ``work_dir/pairs``, and every order once without a line;
+    :func:`order_join_table` reads them.  The table returned keeps one row per order id and takes
+    each batch's pairs as upserts.
     """
-    from tidepool.plans.orders import JOIN_RANGE, join_orders_details, order_lines, placed_orders
-
-    def stored(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = os.path.join(work_dir, name)
-        write_batch(rows, path, batch_id)
-        return spark.read.schema(StructType(rows.schema.fields).add("batch_id", IntegerType())).parquet(path)
-
-    def near(rows: DataFrame, at: str, others: DataFrame, others_at: str) -> DataFrame:
-        first, last = others.agg(F.min(F.unix_micros(others_at)), F.max(F.unix_micros(others_at))).first()
-        if first is None:
-            return rows.where(F.lit(False))
-        margin = JOIN_RANGE // timedelta(microseconds=1)
-        return rows.where(F.col(at).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))))
+    from tidepool.plans.orders import order_lines, placed_orders
+    from tidepool.streaming.matching import ORDER_COLUMNS, match_orders
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = stored(placed_orders(batch.where("topic = 'orders'")), "orders", batch_id)
-        lines = stored(order_lines(batch.where("topic = 'lines'")), "lines", batch_id)
-        new, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
-        new_orders, new_lines = placed.where(new), lines.where(new)
-        pairs = join_orders_details(new_orders, near(lines.where(new | earlier), "detail_ts", new_orders, "order_ts"), "inner").unionByName(
-            join_orders_details(near(placed.where(earlier), "order_ts", new_lines, "detail_ts"), new_lines, "inner"))
-        write_batch(pairs, os.path.join(work_dir, "pairs"), batch_id)
-
-    both = file_stream(spark, orders_dir, ORDER_MSGS_SCHEMA, files_per_trigger).withColumn("topic", F.lit("orders")).unionByName(
-        file_stream(spark, details_dir, ORDER_MSGS_SCHEMA, files_per_trigger).withColumn("topic", F.lit("lines")))
-    return _start(both, work_dir, available_now, trigger_interval, handler=handle)
+    wide = wide_table(work_dir)
 
+    def handle(pairs: DataFrame, batch_id: int) -> None:
+        pairs = pairs.persist()
+        try:
+            write_batch(pairs, os.path.join(work_dir, "pairs"), batch_id)
+            wide.write(pairs, batch_id)
+        finally:
+            pairs.unpersist()
 
-def order_pairs(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All pairs found by :func:`start_order_detail_join`, each once, and the orders without a line."""
-    placed = spark.read.parquet(os.path.join(work_dir, "orders")).drop("batch_id", "add_time_ms").distinct()
-    pairs = spark.read.schema(ORDER_PAIRS_SCHEMA).parquet(os.path.join(work_dir, "pairs")).distinct()
-    return pairs.unionByName(placed.join(pairs, "order_offset", "left_anti"), allowMissingColumns=True)
+    both = placed_orders(file_stream(spark, orders_dir, ORDER_MSGS_SCHEMA, files_per_trigger), once=False).unionByName(
+        order_lines(file_stream(spark, details_dir, ORDER_MSGS_SCHEMA, files_per_trigger), once=False), allowMissingColumns=True)
+    return _start(match_orders(both.select(*ORDER_COLUMNS)), work_dir, available_now, trigger_interval, handler=handle), wide
 
 
 def order_join_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The left interval join as far as both streams have been read."""
     from tidepool.plans.orders import joined_rows
-    return joined_rows(order_pairs(spark, work_dir))
+    found = spark.read.parquet(os.path.join(work_dir, "pairs")).drop("batch_id")
+    matched = found.where(F.col("detail_offset").isNotNull())
+    waiting = found.where(F.col("detail_offset").isNull()).join(matched, "order_offset", "left_anti")
+    return joined_rows(matched.unionByName(waiting))
 
 
-def order_wide_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """One row per ``order_id``, with its latest matching line, as far as both streams have been read."""
-    from tidepool.plans.orders import wide_orders
-    return wide_orders(order_pairs(spark, work_dir))
+def order_wide_table(spark: SparkSession, wide: KeyedTable) -> DataFrame:
+    """The wide order table as far as both streams have been read."""
+    return wide.rows(spark).select("uid", "order_id", F.col("order_ts").alias("add_time"), "name", "goods_id", "price", "num")
 
 
 def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str, size_ms: int = 10_000,
@@ -370,8 +393,8 @@ def start_sliding_url_counts(spark: SparkSession, source_dir: str, work_dir: str
                              trigger_interval: str = "5 seconds") -> tuple[StreamingQuery, ClosingWindows]:
     """Views per URL in sliding windows, and the ``best`` URLs of each, emitted once when a window closes.
 
-    Read them with :func:`closed_url_windows`.  After the input has ended, ``job.flush(spark, id)``
-    with a batch id after the last one closes the windows that are left.
+    Read them with :func:`closed_url_windows`.  After the input has ended, ``job.flush(spark)``
+    closes the windows that are left.
     """
     def views_by_url(views: DataFrame) -> DataFrame:
         return views.where(~F.col("late")).groupBy("url", "window_start_ms").agg(F.count("*").alias("views"))
@@ -475,21 +498,13 @@ def start_sensor_append(spark: SparkSession, source_dir: str, work_dir: str, url
 
 
 def start_view_timers(spark: SparkSession, source_dir: str, work_dir: str, delay_ms: int = 10_000,
-                      longest_lag: str = "1 day", files_per_trigger: int = 1, available_now: bool = True,
-                      trigger_interval: str = "1 second") -> StreamingQuery:
-    """Per user, an arrival record per view and a timer record ``delay_ms`` after each arrival.
-
-    Keyed state with timers needs the RocksDB state store, which is selected
-    for the session when another provider is set.  A file may lag behind the
-    others by ``longest_lag``; timers fire once no earlier arrival can follow.
-    """
-    from tidepool.streaming.timers import arrival_timers
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+                      files_per_trigger: int = 1, available_now: bool = True,
+                      trigger_interval: str = "1 second") -> tuple[StreamingQuery, ArrivalTimers]:
+    """Per user, an arrival record per view and a timer record ``delay_ms`` after each arrival."""
+    job = ArrivalTimers(os.path.join(work_dir, "state"), "user_name", delay_ms)
     views = file_stream(spark, source_dir, VIEWS_SCHEMA, files_per_trigger)
     stamped = views.select("user_name", F.date_trunc("millisecond", "arrival_ts").alias("at"))
-    return _start(arrival_timers(stamped, delay_ms, longest_lag), work_dir, available_now, trigger_interval, fmt="parquet",
-                  path=os.path.join(work_dir, "records"))
+    return _start(stamped, work_dir, available_now, trigger_interval, handler=job), job
 
 
 # ------------------------------------------------------------------ logins
@@ -498,8 +513,8 @@ def start_consecutive_failures(spark: SparkSession, source_dir: str, work_dir: s
                                available_now: bool = True, trigger_interval: str = "5 seconds"):
     """Stream the login log into matches of two adjacent failures within three seconds.
 
-    Returns ``(query, job)``; after the input ends call ``job.flush(spark, id)``
-    with a batch id beyond the last one to release the events still buffered.
+    Returns ``(query, job)``; after the input ends, ``job.flush(spark)`` releases the events
+    still buffered.
     """
     from tidepool.streaming.patterns import ConsecutiveFailures
     job = ConsecutiveFailures(os.path.join(work_dir, "state"))

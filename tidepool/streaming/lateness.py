@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.ordering import prefix_max
 from tidepool.operators.windows import late_flag, sliding, tumbling
-from tidepool.streaming.tables import KeyedTable, carried, write_batch
+from tidepool.sinks.tables import KeyedTable, carried, stored_batches, write_batch
 
 
 class LateAwareWindows:
@@ -103,8 +103,9 @@ class ClosingWindows(LateAwareWindows):
         both = windows if still_open is None else windows.unionByName(still_open)
         self._emit(self.table.merged(both), batch_id, late_flag(F.lit(watermark).cast("bigint"), F.col("window_start_ms") + self.size_ms))
 
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Emit the windows still open once the input has ended; ``batch_id`` is the id after the last batch's."""
+    def flush(self, spark: SparkSession) -> None:
+        """Emit the windows still open, once the input has ended.  If it goes on after all, the next batch takes this back."""
+        batch_id = max(stored_batches(spark, self.marks_dir), default=-1) + 1
         still_open = carried(spark, self.open_dir, batch_id)
         if still_open is not None:
             self._emit(still_open, batch_id, F.lit(True))

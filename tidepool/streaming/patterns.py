@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.ordering import keyed_previous, prefix_max
 from tidepool.operators.parsing import parse_logins
 from tidepool.sinks.keyed import latest_per_key
-from tidepool.streaming.tables import carried, write_batch
+from tidepool.sinks.tables import carried, stored_batches, write_batch
 
 EVENT_COLUMNS = ["line_no", "id", "state", "date"]
 MATCHES_SCHEMA = "id string, first_date bigint, second_date bigint, first_line_no bigint, second_line_no bigint"
@@ -61,9 +61,9 @@ class ConsecutiveFailures:
         self._step(spark, accepted.select(*EVENT_COLUMNS), batch_id, None if mark is None else mark - self.delay)
         write_batch(spark.createDataFrame([(mark,)], "mark bigint"), self._dir("marks"), batch_id)
 
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Release every buffered event; call once after the input has ended, with the next batch id."""
-        self._step(spark, None, batch_id, None)
+    def flush(self, spark: SparkSession) -> None:
+        """Release every buffered event, once the input has ended."""
+        self._step(spark, None, max(stored_batches(spark, self._dir("marks")), default=-1) + 1, None)
 
     def _step(self, spark: SparkSession, accepted: DataFrame | None, batch_id: int, release_upto) -> None:
         kept = carried(spark, self._dir("buffer"), batch_id)

@@ -1,7 +1,7 @@
 """Order-dependent jobs whose keyed state is carried across micro-batches.
 
 A batch reads one row per key of what earlier batches left (see
-:class:`~tidepool.streaming.tables.KeyedTable`), never their rows.
+:class:`~tidepool.sinks.tables.KeyedTable`), never their rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import count_window_pairs
 from tidepool.operators.ordering import keyed_running_sum, prefix_max, range_bucketed
-from tidepool.streaming.tables import KeyedTable, carried, write_batch
+from tidepool.sinks.files import in_files
+from tidepool.sinks.tables import KeyedTable, carried, write_batch
 
 
 def with_earlier(rows: DataFrame, table: KeyedTable, batch_id: int, types: dict[str, str]) -> DataFrame:
@@ -107,14 +108,14 @@ class RunningLeader:
     Each batch starts from the counts by key and the leader that earlier batches left; a keyed
     running count and a running maximum of ``(count, order, key)`` continue them, so ties go to
     the key that reached the count last.  Lines ``(key,count)`` are written as text under the
-    batch id, rolled by row count.
+    batch id, in files of about ``roll_bytes``.
     """
 
-    def __init__(self, state_dir: str, key: str, order_col: str, rows_per_file: int = 40_000):
+    def __init__(self, state_dir: str, key: str, order_col: str, roll_bytes: int = 1024 * 1024):
         self.state_dir = state_dir
         self.key = key
         self.order_col = order_col
-        self.rows_per_file = rows_per_file
+        self.roll_bytes = roll_bytes
         self.totals = KeyedTable(self._dir("totals"), [key], {"_total": F.sum("_total")})
 
     def _dir(self, name: str) -> str:
@@ -138,10 +139,9 @@ class RunningLeader:
             best = best.withColumn("_best", F.greatest("_best", before))
             leader = F.coalesce(leader, before)
         lines = best.select(F.concat(F.lit("("), F.col(f"_best.{self.key}"), F.lit(","),
-                                     F.col("_best.n").cast("string"), F.lit(")")).alias("value"),
-                            F.lit(batch_id).alias("batch_id"))
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", self.rows_per_file).partitionBy("batch_id").text(self._dir("lines")))
+                                     F.col("_best.n").cast("string"), F.lit(")")).alias("value"))
+        (in_files(lines, self.roll_bytes).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "file").text(self._dir("lines")))
         self.totals.write(rows.groupBy(self.key).agg(F.count("*").alias("_total")), batch_id)
         write_batch(best.agg(leader.alias("leader")), self._dir("leaders"), batch_id)
 

@@ -1,60 +1,54 @@
-"""Keyed timers on a stream: an arrival record per row and one timer record per key and fire time.
+"""Keyed timers on a stream: an arrival record per row, and a timer record once its time has come.
 
-Processing time is replayed from the recorded arrival time, so timers are
-event-time timers on ``arrival_ts`` and fire when the watermark (the latest
-arrival) passes them.  A timer is unique per key and fire time: registering
-the same time twice gives one firing.
+Processing time is replayed from the recorded arrival time: a timer fires once an arrival at or
+after its time has been seen.  Timers wait from batch to batch, and a timer is unique per key and
+time, so registering it again while it waits gives one firing.  An arrival that lags behind its own
+timer's time has it fire at once; none is left out, however late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidepool.session import ship_with_tasks
+from tidepool.sinks.tables import carried, stored_batches, write_batch
 
-ship_with_tasks(sys.modules[__name__])
 
-TIMER_OUTPUT = "user_name string, kind string, at timestamp"
+class ArrivalTimers:
+    """``foreachBatch`` handler for rows with ``key`` and ``at``, the arrival time in whole milliseconds."""
 
+    def __init__(self, state_dir: str, key: str, delay_ms: int = 10_000):
+        self.state_dir, self.key, self.delay_ms = state_dir, key, delay_ms
 
-class ArrivalTimers(StatefulProcessor):
-    """Emit ``arrival`` per row and register a timer ``delay_ms`` later; emit ``timer`` when it fires."""
+    def _dir(self, name: str) -> str:
+        return os.path.join(self.state_dir, name)
 
-    def __init__(self, delay_ms: int = 10_000):
-        self.delay_ms = delay_ms
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(self.key, "at").where(F.col("at").isNotNull())
+        marks = carried(spark, self._dir("marks"), batch_id)
+        seen = rows.agg(F.max(F.unix_millis("at"))).first()[0]
+        mark = max((m for m in (seen, marks and marks.first()["mark"]) if m is not None), default=None)
+        self._fire(rows, batch_id, F.unix_millis("at") <= F.lit(mark).cast("bigint"))
+        write_batch(spark.createDataFrame([(mark,)], "mark bigint"), self._dir("marks"), batch_id)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+    def flush(self, spark: SparkSession) -> None:
+        """Fire the timers that still wait, once the input has ended."""
+        nothing = spark.createDataFrame([], self.records(spark).select(self.key, "at").schema)
+        self._fire(nothing, max(stored_batches(spark, self._dir("marks")), default=-1) + 1, F.lit(True))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        for batch in rows:
-            at = pd.to_datetime(batch["at"])
-            millis = at.astype("datetime64[ms]").astype("int64")
-            for fire in sorted(set(int(m) + self.delay_ms for m in millis)):
-                self.handle.registerTimer(fire)
-            yield pd.DataFrame({"user_name": [user] * len(batch), "kind": ["arrival"] * len(batch), "at": at})
+    def _fire(self, arrivals: DataFrame, batch_id: int, due) -> None:
+        timers = arrivals.select(self.key, F.timestamp_millis(F.unix_millis("at") + self.delay_ms).alias("at"))
+        waiting = carried(arrivals.sparkSession, self._dir("waiting"), batch_id)
+        timers = (timers if waiting is None else timers.unionByName(waiting)).distinct().persist()
+        try:
+            fired = timers.where(due).select(self.key, F.lit("timer").alias("kind"), "at")
+            write_batch(arrivals.select(self.key, F.lit("arrival").alias("kind"), "at").unionByName(fired), self._dir("records"), batch_id)
+            write_batch(timers.where(~due), self._dir("waiting"), batch_id)
+        finally:
+            timers.unpersist()
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        fired = pd.to_datetime([expiredTimerInfo.getExpiryTimeInMs()], unit="ms")
-        yield pd.DataFrame({"user_name": [user], "kind": ["timer"], "at": fired})
-
-    def close(self) -> None:
-        pass
-
-
-def arrival_timers(views: DataFrame, delay_ms: int = 10_000, longest_lag: str = "1 day") -> DataFrame:
-    """Arrival and timer records per user of a stream of ``user_name, at`` (at = arrival time).
-
-    Rows that lag behind the latest arrival by more than ``longest_lag`` are left out.
-    """
-    watermarked = views.withWatermark("at", longest_lag)
-    return watermarked.groupBy("user_name").transformWithStateInPandas(
-        statefulProcessor=ArrivalTimers(delay_ms), outputStructType=TIMER_OUTPUT,
-        outputMode="Append", timeMode="EventTime")
+    def records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self._dir("records")).drop("batch_id")
