@@ -61,6 +61,14 @@ def test_ensemble_finds_a_rare_label(spark):
     assert rows.where((model.score() >= 0.5) != (F.col("label") == 1)).count() == 0
 
 
+def test_rules_find_rare_junk(spark):
+    for rare in (0.99, 0.997):
+        rows = spark.range(20_000).select("id", (F.col("id") % 1000 / 1000).alias("x"), (F.col("id") % 7 / 7).alias("y")).withColumn(
+            "label", (F.col("x") < rare).cast("int"))
+        rules = quality_rules.learn_decision_list(rows, ["x", "y"], "label", "id")
+        assert rows.where(quality_rules.first_rule(rules).isNull() != (F.col("label") == 1)).count() == 0
+
+
 def test_joined_words_are_split_and_the_longest_rule_wins(spark):
     words = {"cheap": -3.0, "pills": -3.0, "pill": -4.0, "s": -6.0, "heap": -5.0}
     assert urls.split_words("cheappills", words) == ["cheap", "pills"]

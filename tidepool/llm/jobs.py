@@ -86,8 +86,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = saved(statistics.with_shares(docs).drop("text"), "statistics")
     rules = quality_rules.learn_decision_list(_labelled(counted, load(spark, data_dir, "labels")), statistics.SHARES, "quality", "doc_id")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.select("doc_id", *statistics.BASE_COUNTS, failed.alias("base_failed"), quality_rules.first_rule(rules).alias("rule")).withColumn(
-        "kept", ~F.col("base_failed") & F.col("rule").isNull())
+    return counted.select("doc_id", *statistics.BASE_COUNTS, failed.alias("base_failed"), quality_rules.first_rule(rules).alias("rule")).select(
+        "doc_id", *statistics.BASE_COUNTS, "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32("text").alias("text_crc32"))
     placed = sharding.with_shards(rows.withColumn("law", F.lit("key")), SHARDS, ["doc_id"])
     grown = sharding.with_shards(placed, sharding.with_shard(SHARDS, 24), ["doc_id"], "grown_shard")
-    return sharding.with_slots(grown, "shard", [F.col("doc_id"), F.col("text_crc32")])
+    slotted = sharding.with_slots(grown, "shard", [F.col("doc_id"), F.col("text_crc32")])
+    return slotted.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

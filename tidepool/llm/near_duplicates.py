@@ -74,7 +74,7 @@ def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, doc: str, text: str, size: int, bands: int, rows: int) -> DataFrame:
-    """Per row of ``docs``: ``doc``, ``n_shingles``, ``set`` (128 bits of hash of the shingle set) and its ``bands``."""
+    """Per row of ``docs``: ``doc``, ``text_hash``, ``n_shingles``, ``set`` (128 bits of hash of the shingle set) and its ``bands``."""
 
     def describe(batches):
         memory = WordHashes()
@@ -91,11 +91,12 @@ def described(docs: DataFrame, doc: str, text: str, size: int, bands: int, rows:
                         keys[i] = xxhash.xxh3_128_digest(sets[i].tobytes())
                         found[i] = [xxhash.xxh3_64_intdigest(band.tobytes(), k) - 2**63 for k, band in enumerate(own)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(found, pa.list_(pa.int64()))], ["doc", "n_shingles", "set", "bands"])
+                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
+                     pa.array(found, pa.list_(pa.int64()))], ["doc", "text_hash", "n_shingles", "set", "bands"])
 
-    return docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).cast("binary").alias("text")).mapInArrow(
-        describe, "doc long, n_shingles long, set binary, bands array<long>")
+    return docs.select(F.col(f"`{doc}`").cast("long").alias("doc"), F.col(f"`{text}`").cast("binary").alias("text"),
+                       F.xxhash64(F.col(f"`{text}`")).alias("text_hash")).mapInArrow(
+        describe, "doc long, text_hash long, n_shingles long, set binary, bands array<long>")
 
 
 def linked(asking: list[np.ndarray], sets: list[np.ndarray], per_cent: int, groups: list[int] | None = None) -> list[tuple[int, int]]:
@@ -164,6 +165,12 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
     A candidate cluster of up to ``task_shingles`` shingles is confirmed in one task. A larger one is
     cut into pieces; pilots, and then all members outside its largest component, ask every piece.
     """
+    return _grouped(docs, doc, text, size, per_cent, bands, rows, task_shingles).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 5, per_cent: int = 80,
+             bands: int = BANDS, rows: int = ROWS, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """As :func:`near_duplicates`, with each row's ``text_hash``."""
     spark = docs.sparkSession
     told = saved(described(docs, doc, text, size, bands, rows), "signatures")
     classes = saved(told.where("set is not null and doc is not null").groupBy("set").agg(
@@ -206,7 +213,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
         components.withColumnRenamed("id", "first"), "first", "left").select("set", F.coalesce("component", "first").alias("found"))
     own = F.coalesce(F.col("found"), F.col("doc"))
     return told.join(named, "set", "left").select(
-        F.col("doc").alias("doc_id"), "n_shingles", own.alias("component_id"), (F.col("doc").eqNullSafe(own)).alias("kept"))
+        F.col("doc").alias("doc_id"), "n_shingles", own.alias("component_id"), (F.col("doc").eqNullSafe(own)).alias("kept"), "text_hash")
 
 
 def _tie_pieces(sets: DataFrame, links: DataFrame, per_cent: int, task_shingles: int) -> DataFrame:
@@ -240,8 +247,10 @@ def _tie_pieces(sets: DataFrame, links: DataFrame, per_cent: int, task_shingles:
 def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """One document of each group, the one of smallest id, with all its columns.
 
-    Documents without a word stay, as do rows without an id; of rows equal in id and text one stays.
+    Each row is judged by its own id and text. Documents without a word stay, and so do rows
+    without an id whose group has none; of rows equal in id and text one stays.
     """
-    kept = near_duplicates(docs, doc, text, **how).where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col(f"`{doc}`") == F.col("_kept"), "left").where(F.col("_kept").isNotNull() | F.col(f"`{doc}`").isNull())
-    return named.withColumn("_text", F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc, "_text"]).drop("_text", "_kept")
+    kept = _grouped(docs, doc, text, **how).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_kept_text")).distinct()
+    named = docs.withColumn("_text", F.xxhash64(F.col(f"`{text}`")))
+    same = F.col(f"`{doc}`").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
+    return named.join(kept, same, "left_semi").dropDuplicates([doc, "_text"]).drop("_text")

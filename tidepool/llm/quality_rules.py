@@ -48,10 +48,23 @@ def _bin(statistic: str, cuts: list[float]) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(statistic)))
 
 
-def _grow(rows: DataFrame, statistics: list[str], cuts: dict[str, list[float]], longest: int) -> Rule:
+def _cuts(rows: DataFrame, statistics: list[str], bins: int) -> dict[str, list[float]]:
+    """Thresholds to try: the quantiles, least and greatest values of the bad rows, and those of the others.
+
+    So a kind of junk is told apart however rare it is among all rows.
+    """
+    shares = [i / bins for i in range(bins + 1)]
+    asked = [F.percentile_approx(F.when(F.col("bad") == bad, F.col(s)), shares, 10_000) for s in statistics for bad in (0, 1)]
+    at = rows.agg(*asked).first()
+    return {s: sorted({*(at[2 * i] or []), *(at[2 * i + 1] or [])}) for i, s in enumerate(statistics)}
+
+
+def _grow(rows: DataFrame, statistics: list[str], bins: int, longest: int) -> Rule:
+    """Add the best condition among the rows covered so far, with thresholds placed anew among them each time."""
     rule: Rule = ()
     while len(rule) < longest:
         covered = rows.where(fits(rule))
+        cuts = _cuts(covered, statistics, bins)
         pairs = F.explode(F.array(*(F.struct(F.lit(s).alias("statistic"), _bin(s, cuts[s]).alias("bin")) for s in statistics)))
         table = covered.select(pairs.alias("p"), "bad").groupBy("p.statistic", "p.bin").agg(
             F.count("*").alias("n"), F.sum("bad").alias("bad")).collect()
@@ -94,15 +107,10 @@ def learn_decision_list(labelled: DataFrame, statistics: list[str], label: str,
         *(F.col(s).cast("double").alias(s) for s in statistics), (F.col(label) == 0).cast("long").alias("bad"),
         (F.pmod(F.xxhash64(F.col(key)), F.lit(3)) == 0).alias("judge")).persist()
     try:
-        shares = [i / bins for i in range(1, bins)]
-        at = rows.agg(*(F.percentile_approx(s, shares, 10_000).alias(s) for s in statistics)).first()
-        if at[statistics[0]] is None:
-            return []
-        cuts = {s: sorted(set(at[s])) for s in statistics}
         rules: list[Rule] = []
         left = rows
         while len(rules) < max_rules:
-            rule = _grow(left.where(~F.col("judge")), statistics, cuts, max_conditions)
+            rule = _grow(left.where(~F.col("judge")), statistics, bins, max_conditions)
             if not rule:
                 break
             rule, bad, good = _prune(left.where("judge"), rule)
