@@ -13,7 +13,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -250,7 +250,10 @@ def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "t
     Each row is judged by its own id and text. Documents without a word stay, and so do rows
     without an id whose group has none; of rows equal in id and text one stays.
     """
-    kept = _grouped(docs, doc, text, **how).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_kept_text")).distinct()
-    named = docs.withColumn("_text", F.xxhash64(F.col(f"`{text}`")))
-    same = F.col(f"`{doc}`").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
-    return named.join(kept, same, "left_semi").dropDuplicates([doc, "_text"]).drop("_text")
+    def named(id_: Column, text_hash: Column) -> Column:
+        return F.concat_ws(" ", F.coalesce(id_.cast("string"), F.lit("none")), text_hash.cast("string")).alias("_name")
+
+    # One key for both steps, so that the texts are shuffled once.
+    kept = _grouped(docs, doc, text, **how).where("kept").select(named(F.col("doc_id"), F.col("text_hash"))).distinct()
+    rows = docs.select("*", named(F.col(f"`{doc}`").cast("long"), F.xxhash64(F.col(f"`{text}`"))))
+    return rows.join(kept, "_name", "left_semi").dropDuplicates(["_name"]).drop("_name")
