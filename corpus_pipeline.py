@@ -19,8 +19,8 @@ from tidepool.tables import load
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the learned rule ensemble scores below one half."""
     # The row travels whole beside its statistics, so no column of its own can clash with them.
-    counted = saved(statistics.with_shares(docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))), "counted")
-    labelled = counted.where(~held_out()).select("doc_id", *statistics.SHARES).join(
+    counted = saved(statistics.with_shares(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")), "_row.text"), "counted")
+    labelled = counted.where(~held_out("_row.doc_id")).select("_row.doc_id", *statistics.SHARES).join(
         load(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
     model = quality_classifier.learn_rule_ensemble(labelled, statistics.SHARES, "quality")
     return counted.where(model.score() >= 0.5).select("_row.*")
