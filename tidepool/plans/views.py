@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import window_start_ms
 from tidepool.functions.urls import QUERY_PARAMETERS, decoded_value, register_url_parameters
-from tidepool.operators.ordering import keyed_running_sum, prefix_max, range_bucketed
+from tidepool.operators.ordering import keyed_previous, keyed_running_sum, prefix_max, range_bucketed
 from tidepool.operators.windows import late_flag, sliding, top_n, tumbling, with_watermark
 from tidepool.sinks.files import read_lines, write_lines
 from tidepool.session import fresh_dir
@@ -158,6 +158,25 @@ def leader_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_lines(spark, target)
 
 
+def page_transitions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """The pages viewed right after each page in the same visit, and how often the visit ends there (null).
+
+    A visit goes on until a pause of more than ``gap_ms``.  A user's views are looked at in spans of
+    six hours that overlap by the gap, so a busy user is spread over many tasks.
+    """
+    kept = page_views(spark, data_dir).where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select(
+        "user_name", "seq", "ts", F.substring_index("url", "?", 1).alias("page"))
+    followed = keyed_previous(kept, ["user_name"], ["ts", "seq"], ["page"], "ts", gap_ms, max(21_600_000, 2 * gap_ms), "from_")
+    steps = followed.where(F.col("from_page").isNotNull()).groupBy("from_page", F.col("page").alias("to_page")).agg(F.count("*").alias("transitions"))
+    views = kept.groupBy(F.col("page").alias("from_page")).agg(F.count("*").alias("views"))
+    went_on = steps.groupBy("from_page").agg(F.sum("transitions").alias("went_on"))
+    ends = views.join(went_on, "from_page", "left").select(
+        "from_page", F.lit(None).cast("string").alias("to_page"), (F.col("views") - F.coalesce("went_on", F.lit(0))).alias("transitions"))
+    return steps.unionByName(ends.where("transitions > 0")).join(views, "from_page").select(
+        "from_page", "to_page", "transitions", (F.col("transitions") / F.col("views")).alias("share"))
+
+
+
 # Click-stream results restated in DuckDB SQL over a table named page_views.
 _SLIDING_PAIRS_SQL = """
 WITH v AS (SELECT seq, url, ts,
@@ -236,3 +255,11 @@ t AS (SELECT seq, user_name, unnest(string_split(lower(url_decode(replace(substr
       FROM p WHERE starts_with(p, 'q='))
 SELECT term, count(DISTINCT seq) AS searches, count(DISTINCT user_name) AS users FROM t WHERE term <> '' GROUP BY term
 """
+
+PAGE_TRANSITIONS_SQL = """
+WITH k AS (SELECT user_name, seq, ts, string_split(url, '?')[1] AS page FROM page_views WHERE ts IS NOT NULL AND url IS NOT NULL),
+n AS (SELECT page, CASE WHEN lead(ts) OVER w - ts <= 1800000 THEN lead(page) OVER w END AS to_page
+      FROM k WINDOW w AS (PARTITION BY user_name ORDER BY ts, seq))
+SELECT page AS from_page, to_page, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM n GROUP BY 1, 2
+"""
