@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.near_duplicates import near_duplicates, signatures
+from tidepool.llm.near_duplicates import ShingleSets, joining_links, near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, n_shingles string"
 
@@ -68,6 +68,37 @@ def test_signatures_agree_as_often_as_sets_do():
     assert abs((one == two).mean() - 0.5) < 0.05
 
 
+@pytest.mark.parametrize("per_cent", [50, 80, 85, 100])
+def test_alike_sets_are_found_without_comparing_all(per_cent):
+    rng = np.random.default_rng(per_cent)
+    sets = [np.arange(5, dtype=np.uint64)] * 2
+    for _ in range(25):
+        base = rng.integers(0, 400, rng.integers(1, 60))
+        sets += [np.unique(np.r_[base[rng.integers(0, 4) :], rng.integers(0, 400, rng.integers(1, 6))]).astype(np.uint64) for _ in range(5)]
+
+    def alike(a, b):
+        shared = len(np.intersect1d(a, b))
+        return 100 * shared >= per_cent * (len(a) + len(b) - shared)
+
+    index = ShingleSets(sets[:80], per_cent)
+    for own in sets:  # also those that the index doesn't hold
+        assert index.alike(own).tolist() == [j for j, other in enumerate(sets[:80]) if alike(own, other)]
+    group = list(range(len(sets)))
+    for a, b in [(a, b) for a in range(len(sets)) for b in range(a) if alike(sets[a], sets[b])]:
+        group = [group[b] if g == group[a] else g for g in group]
+    links = joining_links(sets, per_cent)
+    assert all(alike(sets[a], sets[b]) for a, b in links)
+    assert all(group[a] == group[b] for a, b in links) and len(links) == len(sets) - len(set(group))
+
+
+def test_texts_that_share_a_template_are_no_candidates():
+    template = np.arange(300)
+    sets = [np.r_[template, 1000 + 100 * i + np.arange(100)].astype(np.uint64) for i in range(500)]  # 60 % alike
+    index = ShingleSets(sets, 80)
+    assert all(index.candidates(own).tolist() == [i] for i, own in enumerate(sets))
+    assert joining_links(sets, 80) == []
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}

@@ -9,6 +9,7 @@ to the other members of their candidate cluster, and links are confirmed on full
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -99,31 +100,83 @@ def described(docs: DataFrame, doc: str, text: str, size: int, bands: int, rows:
         describe, "doc long, text_hash long, n_shingles long, set binary, bands array<long>")
 
 
-def linked(asking: list[np.ndarray], sets: list[np.ndarray], per_cent: int, groups: list[int] | None = None) -> list[tuple[int, int]]:
-    """Links (i, j) of ``asking[i]`` and ``sets[j]``, confirmed on the full sets.
+class ShingleSets:
+    """Sets of hashes that can be asked which of them are alike to a given one, without comparing all.
 
-    With ``groups`` (labels of ``sets``, which are then ``asking`` as well), links that join what
-    earlier links have joined are left out, and it ends when all is joined.
+    A set that shares ``per_cent`` of all elements with another one holds at least as large a share of
+    its own there. So of each set's elements, rarest first, the part that may be missing and one more are
+    indexed: sets that are alike meet in one of these. Texts that only share a template don't meet,
+    because their rarest elements are their own.
     """
-    elements = np.concatenate(sets)
-    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    sizes = np.array([len(s) for s in sets])
-    universe, which = np.unique(elements, return_inverse=True)
-    label = np.array(groups) if groups is not None else None
-    links = []
-    for i, own in enumerate(asking):
-        if label is not None and (label == label[0]).all():
+
+    def __init__(self, sets: list[np.ndarray], per_cent: int):
+        self.per_cent = per_cent
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.elements, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.rank = np.empty(len(counts), np.int64)
+        self.rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        self.ranks = self.rank[which]
+        self.ranks = self.ranks[np.lexsort((self.ranks, owner))]
+        rare = np.arange(len(owner)) - self.starts[owner] < self._rare(self.sizes)[owner]
+        order = np.argsort(self.ranks[rare], kind="stable")
+        self.holders = owner[rare][order]
+        self.ends = np.searchsorted(self.ranks[rare][order], np.arange(len(counts) + 1))
+        self.asked = np.zeros(len(counts), bool)
+
+    def _rare(self, size):
+        return size + (-self.per_cent * size) // 100 + 1
+
+    def _known(self, own: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.elements, own), len(self.elements) - 1)
+        return np.sort(self.rank[at[self.elements[at] == own]])
+
+    def candidates(self, own: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """The sets that share one of the rarest elements of ``own``. Elements in no set are the rarest."""
+        known = self._known(own) if known is None else known
+        rare = known[: max(self._rare(len(own)) - (len(own) - len(known)), 0)]
+        return np.unique(np.concatenate([self.holders[:0], *(self.holders[self.ends[r] : self.ends[r + 1]] for r in rare)]))
+
+    def alike(self, own: np.ndarray, sought: Callable[[np.ndarray], np.ndarray] = lambda found: found) -> np.ndarray:
+        """The sets alike to ``own``, confirmed on all elements; ``sought`` picks the candidates to confirm."""
+        known = self._known(own)
+        found = sought(self.candidates(own, known))
+        if not len(found):
+            return found
+        sizes = self.sizes[found]
+        starts = np.cumsum(sizes) - sizes
+        self.asked[known] = True
+        shared = np.add.reduceat(self.asked[self.ranks[np.repeat(self.starts[found] - starts, sizes) + np.arange(sizes.sum())]], starts, dtype=np.int64)
+        self.asked[known] = False
+        return found[100 * shared >= self.per_cent * (sizes + len(own) - shared)]
+
+
+def joining_links(sets: list[np.ndarray], per_cent: int, pilots: int = 8) -> list[tuple[int, int]]:
+    """Links (i, j) between alike sets that join all that links between them can join.
+
+    After a few sets have asked, those of the largest group so far need not: they are joined
+    already, and the others ask for themselves.
+    """
+    index, links = ShingleSets(sets, per_cent), []
+    label, members = np.arange(len(sets)), {i: [i] for i in range(len(sets))}
+    joined = np.zeros(len(sets), bool)
+    for i, own in enumerate(sets):
+        if len(members) == 1:
             break
-        at = np.minimum(np.searchsorted(universe, own), len(universe) - 1)
-        held = np.zeros(len(universe), bool)
-        held[at[universe[at] == own]] = True
-        shared = np.add.reduceat(held[which], starts, dtype=np.int64)
-        for j in np.flatnonzero(100 * shared >= per_cent * (sizes + len(own) - shared)).tolist():
-            if label is None:
-                links.append((i, j))
-            elif label[i] != label[j]:
-                links.append((i, j))
-                label[label == label[j]] = label[i]
+        if i == pilots:
+            joined = label == max(members, key=lambda group: len(members[group]))
+        if joined[i]:
+            continue
+        for j in index.alike(own, lambda found: found[label[found] != label[i]]).tolist():
+            large, small = int(label[i]), int(label[j])
+            if large == small:
+                continue
+            links.append((i, j))
+            if len(members[large]) < len(members[small]):
+                large, small = small, large
+            label[members[small]] = large
+            members[large] += members.pop(small)
     return links
 
 
@@ -142,11 +195,10 @@ def _confirm(members: DataFrame, per_cent: int) -> DataFrame:
         for a, b in zip(ends, ends[1:]):
             own, asked, asking = ([i for i in range(a, b) if roles[i] == role] for role in (0, 1, 2))
             if len(own) > 1:
-                found = linked([sets[i] for i in own], [sets[i] for i in own], per_cent, list(range(len(own))))
-                out += [(docs[own[i]], docs[own[j]]) for i, j in found]
+                out += [(docs[own[i]], docs[own[j]]) for i, j in joining_links([sets[i] for i in own], per_cent)]
             if asked and asking:
-                found = linked([sets[i] for i in asking], [sets[i] for i in asked], per_cent)
-                out += [(docs[asking[i]], docs[asked[j]]) for i, j in found]
+                index = ShingleSets([sets[i] for i in asked], per_cent)
+                out += [(docs[i], docs[asked[j]]) for i in asking for j in index.alike(sets[i]).tolist()]
         return pa.table({"a": pa.array([int(x) for x, _ in out], pa.int64()), "b": pa.array([int(x) for _, x in out], pa.int64())})
 
     return members.groupBy("bin").applyInArrow(confirm, "a long, b long")
