@@ -71,3 +71,10 @@ def test_benchmark_items_are_found_from_four_fifths_on(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7, 9]
     assert contained_items(docs.limit(0), items).count() == 0 and without_items(docs, items.limit(0)).count() == 11
+
+
+def test_a_tiny_source_can_be_repeated_very_often(spark):
+    docs = spark.createDataFrame([(i, "t", "big") for i in range(50)] + [(99, "t", "tiny")], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("tiny", 1.0)], "source string, weight double")
+    n = mix_sources(docs, weights, size=4000).count()
+    assert abs(n - 51 * 4000) < 6 * math.sqrt(51 * 4000)

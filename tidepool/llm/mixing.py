@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
+
 
 def tempered_weights(docs: DataFrame, source: str, exponent: float) -> DataFrame:
     """Target weights in proportion to each source's row count to the power ``exponent``.
@@ -20,17 +29,15 @@ def poisson_distribution(rate: Column) -> Column:
     It ends where what is left is too small for a double. Terms are built in
     logarithms, so that a large rate doesn't underflow.
     """
-    last = F.ceil(rate + 16 * F.sqrt(rate) + 32).cast("int")
-    start = F.struct(F.lit(0.0).alias("log_factorial"), F.lit(0.0).alias("sum"),
-                     F.array().cast("array<double>").alias("sums"))
+    def sums(mean: float) -> np.ndarray:
+        k = np.arange(math.ceil(mean + 16 * math.sqrt(mean) + 32) + 1)
+        return np.cumsum(np.exp(k * math.log(mean) - mean - np.cumsum(np.log(np.maximum(k, 1)))))
 
-    def step(state: Column, k: Column) -> Column:
-        factorial = state["log_factorial"] + F.log(F.greatest(k, F.lit(1)).cast("double"))
-        total = state["sum"] + F.exp(k * F.log(rate) - rate - factorial)
-        return F.struct(factorial.alias("log_factorial"), total.alias("sum"),
-                        F.array_append(state["sums"], total).alias("sums"))
+    @F.pandas_udf("array<double>")
+    def table(means):
+        return pd.Series([sums(mean) for mean in means], dtype=object)
 
-    return F.aggregate(F.sequence(F.lit(0), last), start, step, lambda state: state["sums"])
+    return table(rate)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key: tuple[str, ...] = ("doc_id", "text"),
