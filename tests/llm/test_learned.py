@@ -90,6 +90,26 @@ def test_urls_with_an_unwanted_word_only_in_the_path_are_blocked(spark, tmp_path
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i in range(40) if i % 4 == 0}
 
 
+def test_urls_without_an_unwanted_word_are_judged_by_what_like_pages_speak_of(spark, tmp_path):
+    # Made-up pages. Those from 200 on have no text: only their urls' words can tell.
+    bad, good = "lucky reels jackpot bonus spins".split(), "garden roses lawn herbs seeds".split()
+    rng = random.Random(8)
+    pages = []
+    for i in range(300):
+        kind = bad if i % 5 == 0 else good
+        text = f"<p>{' '.join(rng.choices(kind, k=20))} {'casino poker' if kind is bad else 'no spam'}</p>" if i < 200 else None
+        pages.append((i, f"https://{''.join(rng.sample(kind, 2))}.example.org/{rng.choice(kind)}/{i}", text))
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if i % 5 == 0 else "allow" for i in range(300)}
+
+
+def test_visible_text_of_broken_pages():
+    assert urls.visible_text("a<b>c</b><SCRIPT x>var t='<p>';</script>d<style>e").split() == ["a", "c", "d", "e"]
+    assert urls.visible_text("1 < 2") == "1  < 2"
+    assert not urls.visible_text("<script>" * 300_000).strip() and urls.visible_text("<" * 300_000).strip()
+
+
 def test_rare_words_split_hosts_and_unwanted_words_stay_whole(spark):
     # Made-up pages of 800,000 words, in which "garden" and "roses" occur once and "poker" only in a url.
     pages = [("http://x.org/", "the of and to " * 199_000 + "p o k e r a d s " * 500), ("http://poker-room.org/gardenroses", "garden roses"),

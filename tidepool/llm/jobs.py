@@ -42,8 +42,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's url, by rule or by its words."""
     pages = load(spark, data_dir, "pages")
     words = urls.lexicon(pages)
-    worded = saved(urls.with_url_words(pages.select("page_id", "url"), words), "url-words")
-    model = urls.learn_urls(worded.withColumn("unwanted", urls.names_unwanted(F.col("url_words"))))
+    told = pages.select("page_id", "url", urls.speaks_of_unwanted(F.col("html"), F.col("url"), words).alias("told"))
+    worded = saved(urls.with_url_words(told, words), "url-words")
+    model = urls.learn_urls(worded.withColumn("unwanted", urls.names_unwanted(F.col("url_words")) | F.col("told")))
     return urls.with_verdicts(worded, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "unwanted_score")
 
 

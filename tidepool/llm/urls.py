@@ -24,12 +24,13 @@ from tidepool.session import ship_with_tasks
 ship_with_tasks(sys.modules[__name__])
 
 LONGEST_WORD = 24
-TAGS = re.compile(r"<(script|style)\b.*?</\1>|<[^>]*>", re.S | re.I)
+HIDDEN = re.compile(r"<(script|style)\b", re.I)
+HIDDEN_ENDS = {name: re.compile(f"</{name}>", re.I) for name in ("script", "style")}
 PARTS = re.compile(r"[^\W\d_]+")
 # Parts with a hyphen or underscore beside them.
 WRITTEN_APART = re.compile(r"(?<![^\W\d_])(?:(?<=[-_])[^\W\d_]+|[^\W\d_]+(?=[-_]))")
 
-# Words that name unwanted sites; urls that hold one are the examples to learn from.
+# Words that name unwanted sites. Urls that hold one, and those of pages that speak of several, are the examples to learn from.
 UNWANTED_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "xxx"]
 
 
@@ -60,6 +61,25 @@ def longest_rule(rules: dict[str, str], host: Column, path: Column) -> tuple[Col
     return first(lambda r: r), first(rules.get)
 
 
+def visible_text(html: str) -> str:
+    """A page without its tags, scripts and styles. One that never ends hides only its tag."""
+    parts, at, endless = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        parts.append(html[at:start])
+        hidden = HIDDEN.match(html, start)
+        name = hidden and hidden[1].lower()
+        if name and name not in endless:
+            if end := HIDDEN_ENDS[name].search(html, start):
+                at = end.end()
+                continue
+            endless.add(name)
+        at = html.find(">", start) + 1
+        if not at:
+            at = start
+            break
+    return " ".join([*parts, html[at:]])
+
+
 def lexicon(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """Every ``word`` of all pages' texts and urls with ``share``, its log frequency.
 
@@ -77,7 +97,7 @@ def lexicon(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame
 
         for batch in batches:
             for page, address in zip(batch.column(0), batch.column(1)):
-                found = PARTS.findall(TAGS.sub(" ", page.as_py() or "").lower())
+                found = PARTS.findall(visible_text(page.as_py() or "").lower())
                 found += WRITTEN_APART.findall((address.as_py() or "").partition("://")[2].lower())
                 held.update(w for w in found if len(w) <= LONGEST_WORD)
                 if len(held) > 200_000:
@@ -91,6 +111,30 @@ def lexicon(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame
     return words.select("word", F.log(F.col("n") / F.lit(float(total))).alias("share"))
 
 
+def speaks_of_unwanted(html: Column, url: Column, words: DataFrame) -> Column:
+    """Whether a page's visible text, without its own address, speaks of unwanted things.
+
+    It does if it holds two different unwanted words or more, and more of them than texts
+    usually do by the lexicon ``words``.
+    """
+    unwanted = set(UNWANTED_WORDS)
+    usual = words.where(F.col("word").isin(UNWANTED_WORDS)).agg(F.sum(F.exp("share"))).first()[0]
+
+    def speaks(page: str | None, address: str | None) -> bool:
+        text = visible_text(page or "")
+        found = PARTS.findall((text.replace(address, " ") if address else text).lower())
+        held = [word for word in found if word in unwanted]
+        return len(set(held)) > 1 and len(held) > usual * len(found)
+
+    @F.pandas_udf("boolean")
+    def judge(pages, urls):
+        import pandas as pd
+
+        return pd.Series([speaks(page, address) for page, address in zip(pages, urls)], dtype=bool)
+
+    return judge(html, url)
+
+
 def split_words(joined: str, words: dict[str, float], unknown: float = -16.0) -> list[str]:
     """The most probable split of a string without separators; unknown letters cost ``unknown`` each.
 
@@ -128,15 +172,11 @@ def names_unwanted(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log odds of "unwanted" that each word adds, and those of a url without words."""
+    """The log ``odds`` of "unwanted" that each ``word`` adds, as a table, and those of a url without words."""
 
-    odds: dict[str, float]
+    odds: DataFrame
     prior: float
 
-    def probability(self, tokens: list[str]) -> float:
-        total = self.prior + sum(self.odds.get(t, 0.0) for t in tokens)
-        return 1 / (1 + math.exp(-max(min(total, 700), -700)))
-
 
 def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """Each distinct ``name`` with its ``parts``: the words that it joins.
@@ -182,24 +222,22 @@ def with_url_words(pages: DataFrame, words: DataFrame, url: str = "url") -> Data
         "url_words", F.coalesce(F.flatten("_words.words"), F.array().cast("array<string>"))).drop("_row", "_names", "_words")
 
 
-def learn_urls(examples: DataFrame, label: str = "unwanted", smoothing: float = 0.5,
-               least_share: float = 1e-5) -> UrlModel:
+def learn_urls(examples: DataFrame, label: str = "unwanted", smoothing: float = 0.5) -> UrlModel:
     """Multinomial naive Bayes over all ``examples`` with ``url_words`` and a boolean ``label``.
 
-    Words with less than ``least_share`` of either class's count add nothing, so at most
-    2 / least_share are kept. With one class only, no word counts.
+    Every word counts, however rare, so the words stay in a table. With one class only, no word counts.
     """
     n = {r[label]: r["count"] for r in examples.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    if len(n) < 2:
-        return UrlModel({}, -10.0 if not n.get(True) else 10.0)
-    counts = examples.select(label, F.explode("url_words").alias("word")).groupBy("word").agg(
-        F.count_if(F.col(label)).alias("bad"), F.count_if(~F.col(label)).alias("good"))
-    counts = counts.persist()
+    counts = saved(examples.select(label, F.explode("url_words").alias("word")).groupBy("word").agg(
+        F.count_if(F.col(label)).alias("bad"), F.count_if(~F.col(label)).alias("good")), "url-word-counts")
     bad, good, kinds = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    kept = counts.where((F.col("bad") >= least_share * (bad or 0)) & (F.col("bad") > 0) | (F.col("good") >= least_share * (good or 0)) & (F.col("good") > 0)).collect()
-    counts.unpersist()
-    odds = {r["word"]: math.log((r["bad"] + smoothing) / ((bad or 0) + smoothing * kinds))
-            - math.log((r["good"] + smoothing) / ((good or 0) + smoothing * kinds)) for r in kept}
+
+    def share(count: str, total: int | None) -> Column:
+        return F.log((F.col(count) + smoothing) / F.lit((total or 0) + smoothing * kinds))
+
+    odds = counts.select("word", (share("bad", bad) - share("good", good)).alias("odds"))
+    if len(n) < 2:
+        return UrlModel(odds.limit(0), -10.0 if not n.get(True) else 10.0)
     return UrlModel(odds, math.log(n[True] / n[False]))
 
 
@@ -207,18 +245,13 @@ def with_verdicts(worded: DataFrame, rules: dict[str, str], model: UrlModel, lea
     """Add ``rule`` (the longest that fits, or null), ``unwanted_score`` and ``verdict`` (``allow`` or ``block``).
 
     A rule decides where one fits; elsewhere a url is blocked at a score of ``least`` or more. A null
-    or malformed url has no words and gets what the model says of none.
+    or malformed url has no words and gets what the model says of none. Urls of the same words are
+    scored once.
     """
-    # Plain values, which a worker can read without this package.
-    shared = worded.sparkSession.sparkContext.broadcast((model.odds, model.prior))
-
-    @F.pandas_udf("double")
-    def score(tokens):
-        import pandas as pd
-
-        learnt = UrlModel(*shared.value)
-        return pd.Series([learnt.probability(list(t)) for t in tokens], dtype="float64")
-
+    lists = worded.select(F.col("url_words").alias("_words")).distinct()
+    odds = lists.select("_words", F.explode("_words").alias("word")).join(model.odds, "word").groupBy("_words").agg(F.sum("odds").alias("_odds"))
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
-    return worded.withColumn("unwanted_score", score("url_words")).withColumn("rule", rule).withColumn(
-        "verdict", F.coalesce(verdict, F.when(F.col("unwanted_score") >= least, "block").otherwise("allow")))
+    total = F.lit(model.prior) + F.coalesce("_odds", F.lit(0.0))
+    return worded.join(odds, F.col("url_words") == F.col("_words"), "left").withColumn(
+        "unwanted_score", F.round(1 / (1 + F.exp(-total)), 9)).withColumn("rule", rule).withColumn(
+        "verdict", F.coalesce(verdict, F.when(F.col("unwanted_score") >= least, "block").otherwise("allow"))).drop("_words", "_odds")
