@@ -76,3 +76,42 @@ def test_process_windows_and_setup(spark):
     scaled = map_with_setup(df.select("v"), lambda: 10.0, lambda factor, b: b.assign(v=b["v"] * factor), "v double")
     assert sorted(r.v for r in scaled.collect()) == [30.0, 40.0, 90.0]
     assert stamp_ingestion(df).where(F.col("ingested_at").isNull()).count() == 0
+
+
+def test_windows_stay_apart_and_keep_null_keys(spark):
+    """Null ids make one sensor; large ids that differ only in their last digit stay two; clocks going back repeat no window."""
+    hour = [(None, 1), (None, 2), (2**60, 1), (2**60 + 1, 1), (2**60 + 1, 3601)]
+    rows = spark.createDataFrame(hour, "key long, s long").select("key", F.timestamp_seconds(F.col("s") + 1729987200).alias("ts"))
+
+    def rows_and_frames(key, parts):
+        n = sum(len(part) for part in parts)
+        yield n, None if n == 2 else 2**60 + n, key[1]
+        yield pd.DataFrame({"n": [n], "big": [-1], "start": [key[1]]})
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        found = process_windows(rows.coalesce(1), ["key"], "ts", "1 hour", rows_and_frames, "n long, big long, start timestamp")
+        got = [tuple(r) for r in found.select("n", "big").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(got, key=str) == sorted([(2, None), *[(1, 2**60 + 1)] * 3, (2, -1), *[(1, -1)] * 3], key=str)
+
+
+def test_a_function_may_leave_rows_of_its_window_unread(spark):
+    rows = spark.range(25_000).select((F.col("id") % 2).cast("string").alias("key"), F.timestamp_millis("id").alias("ts"))
+
+    def first_row(key, parts):
+        yield key[0], next(parts).loc[0, "ts"]
+
+    got = process_windows(rows, ["key"], "ts", "1 minute", first_row, "key string, ts timestamp")
+    assert sorted((r.key, r.ts.microsecond) for r in got.collect()) == [("0", 0), ("1", 1000)]
+
+
+def test_many_windows_share_one_stream(spark):
+    """No stream to Python is opened for each window, whose cost would exceed the work on a few rows."""
+    rows = spark.range(10).select(F.lit("k").alias("key"), F.timestamp_seconds("id").alias("ts"))
+    plan = process_windows(rows, ["key"], "ts", "1 second", lambda key, parts: iter([(len(next(parts)),)]), "n long")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in text and "FlatMapGroups" not in text
+    assert [r.n for r in plan.collect()] == [1] * 10

Hourly sensor levels: send a task's windows to Python in one stream

Symptom: sensor_hourly_levels spent nearly all its time in Python, about 3 ms for each window of some 16 readings.
Evidence: of 10,957 task seconds per input GB, 10,339 were Python CPU, in the stage that calls the window function; each window had its own Arrow stream and its own one-row result frame.
Fix: process_windows reads the sorted rows of a task as one stream, cuts them where a window ends, and gathers results that a function returns as plain rows. Functions still get key and parts as before and may still return DataFrames.
Effect: at 1 GB of input CPU 1479 -> 257 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 116 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 7668 -> 636 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 608 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1367 -> 233 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 106 -> 8 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -81,7 +81,7 @@ def sensor_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
 LEVEL_SCHEMA = "id string, window_start timestamp, readings bigint, mean_temperature double, largest_step double"
 
 
-def level_over_time(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def level_over_time(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     """A window's mean over time, the temperature changing in a straight line from reading to reading."""
     before, first, n, area, step, low, high = None, None, 0, 0.0, None, float("inf"), float("-inf")
     for part in parts:
@@ -93,7 +93,7 @@ def level_over_time(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.Da
                 step = max(step or 0.0, abs(temperature - before[1]))
             before, n, low, high = (at, temperature), n + 1, min(low, temperature), max(high, temperature)
     mean = min(max(area / (before[0] - first), low), high) if n > 1 else before[1]
-    yield pd.DataFrame({"id": [key[0]], "window_start": [key[1]], "readings": [n], "mean_temperature": [mean], "largest_step": [step]})
+    yield key[0], key[1], n, mean, step
 
 
 def sensor_hourly_levels(spark: SparkSession, data_dir: str, function: WindowFunction = level_over_time,
