@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -28,6 +29,29 @@ def test_statistics_match_plain_counts(spark):
     assert all(r[c] is not None for r in got for c in statistics.SHARES)
 
 
+def test_learnt_n_grams_are_those_of_all_words(spark):
+    """Short words, characters outside the basic plane, repeated and empty texts; a text or language that is null counts nowhere."""
+    docs = [("aa", "a ab abab ABAB 1 x_y"), ("aa", "a ab"), ("bb", "ñandú 𝒳𝒴𝒵𝒳 a"), ("bb", ""), ("cc", "5"), (None, "zz"), ("aa", None)]
+    model = language.learn_languages(spark.createDataFrame(docs, "lang string, text string").repartition(3))
+    counts = {n: {lang: Counter() for lang in ("aa", "bb")} for n in range(1, 5)}
+    for lang, text in docs:
+        for word in language.LETTERS.findall((text or "").lower()) if lang else []:
+            for n in counts:
+                counts[n][lang].update(f"<{word}>"[i:i + n] for i in range(len(word) + 3 - n))
+    want = {gram: [math.log(c[gram] / c.total()) if c[gram] else model.floor for c in by_lang.values()]
+            for by_lang in counts.values() for gram in set().union(*by_lang.values())}
+    assert model.languages == ["aa", "bb"] and model.grams == want
+
+
+def test_only_the_longest_n_grams_cut_words_at_every_place(spark):
+    words = spark.createDataFrame([("aa", "<abc>", 2), ("aa", "<a>", 1)], "language string, term string, n long")
+    longest = language._gram_counts(words, 4, None)
+    assert {(r.term, r.n) for r in longest.collect()} == {("<abc", 2), ("abc>", 2)}
+    shorter = language._gram_counts(words, 3, longest.localCheckpoint())
+    assert {(r.term, r.n) for r in shorter.collect()} == {("<ab", 2), ("abc", 2), ("bc>", 2), ("<a>", 1)}
+    assert "Generate" not in shorter._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(6)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"]}

@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import saved
@@ -96,9 +96,20 @@ def _frequent(counts: DataFrame, least_share: float) -> dict[tuple[str, str], fl
     return {(r["language"], r["term"]): math.log(r["share"]) for r in rows.where(F.col("share") >= least_share).collect()}
 
 
-def _grams(word: Column, n: int) -> Column:
-    starts = F.sequence(F.lit(1), F.length(word) + 1 - n)
-    return F.when(F.length(word) >= n, F.transform(starts, lambda at: F.substr(word, at, F.lit(n))))
+def _gram_counts(words: DataFrame, size: int, longer: DataFrame | None) -> DataFrame:
+    """How often each n-gram of ``size`` characters occurs in the terms of ``words``, in each language.
+
+    ``longer`` has the counts of n-grams with one character more: each of them begins with a shorter
+    one, so only the n-gram that ends a term is missing. Without it, terms are cut at every place.
+    """
+    long_enough = words.where(F.length("term") >= size)
+    if longer is None:
+        starts = long_enough.select("*", F.explode(F.sequence(F.lit(1), F.length("term") + 1 - size)).alias("at"))
+        found = starts.select("language", F.substr("term", "at", F.lit(size)).alias("term"), "n")
+    else:
+        ends = long_enough.select("language", F.right("term", F.lit(size)).alias("term"), "n")
+        found = longer.select("language", F.left("term", F.lit(size)).alias("term"), "n").union(ends)
+    return found.groupBy("language", "term").agg(F.sum("n").alias("n"))
 
 
 def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text", least_share: float = 2e-5) -> LanguageModel:
@@ -109,11 +120,11 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text",
     """
     counts = saved(word_counts(docs, language, text), "word-counts")
     words = _frequent(counts.withColumnRenamed("word", "term"), least_share)
-    marked = F.concat(F.lit("<"), "word", F.lit(">"))
-    grams = {}
-    for n in range(1, LONGEST + 1):
-        grams |= _frequent(counts.select("language", F.explode(_grams(marked, n)).alias("term"), "n").groupBy("language", "term").agg(
-            F.sum("n").alias("n")), least_share)
+    marked = counts.select("language", F.concat(F.lit("<"), "word", F.lit(">")).alias("term"), "n")
+    grams, counted = {}, None
+    for size in range(LONGEST, 0, -1):
+        counted = saved(_gram_counts(marked, size, counted), f"grams-{size}")
+        grams |= _frequent(counted, least_share)
     languages = sorted({k[0] for k in words} | {k[0] for k in grams})
     floor = math.log(least_share / 10)
 
